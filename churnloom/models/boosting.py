@@ -9,84 +9,51 @@ and successive trees overlap: a pass deepens every unfinished tree by a level an
 from __future__ import annotations
 
 import logging
-import math
+import threading
+from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import replace
 from functools import partial
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from churnloom.models.classifiers import FittedSettings, TreeEnsemble
-from churnloom.models.histograms import GRADIENT_UNITS, Cuts, Growth, add_trees, bin_rows, measure
+from churnloom.models.growing import BoostingSetting, GrowingEnsemble
+from churnloom.models.histograms import GRADIENT_UNITS, Cuts, add_trees, bin_rows, measure
 from churnloom.models.matrix import RowBlocks, TrainingMatrix
 from churnloom.operators.quantiles import equal_count_cuts
 
 log = logging.getLogger(__name__)
 
 BINS = 32
-MAX_DEPTH = 12
 
 # The most histogram cells one pass may gather. Models that need more are fitted in several turns.
-CELLS_PER_PASS = 1 << 24
+CELLS_PER_PASS = 1 << 25
 
 _PASSES_PER_MARGIN_UPDATE = 8
 
-
-@dataclass(frozen=True)
-class BoostingSetting:
-    """How to boost.
-
-    `overlap` is the number of trees started in each pass. They choose their upper splits before the
-    trees just ahead of them are complete, which matters little while `overlap * learning_rate` is
-    small. With 0, every tree waits for the one before it, at `trees * max_depth` passes.
-    """
-
-    trees: int
-    max_depth: int
-    learning_rate: float
-    max_leaves: int | None = None
-    row_share: float = 1.0
-    slot_share: float = 1.0
-    positive_weight: float = 1.0
-    min_child_weight: float = 1.0
-    min_gain: float = 0.0
-    l2: float = 0.0
-    overlap: int = 1
-
-    def __post_init__(self) -> None:
-        if self.trees < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
-            raise ValueError(f"At least one tree is needed, of depth 1 to {MAX_DEPTH}")
-        if not (0 < self.row_share <= 1 and 0 < self.slot_share <= 1):
-            raise ValueError("The shares of rows and slots must be above 0 and at most 1")
-        if self.min_child_weight <= 0:
-            raise ValueError("The minimum child weight must be above 0")
+# Fits in several threads take turns between passes; interleaving their many small steps is far slower.
+_choosing_splits = threading.Lock()
 
 
 def fit_boosting(matrix: TrainingMatrix, settings: Sequence[BoostingSetting]) -> FittedSettings:
-    """Fit all settings. Those that differ only in their number of trees share one ensemble."""
-    sizes: dict[BoostingSetting, set[int]] = {}
-    for setting in settings:
-        sizes.setdefault(_shape(setting), set()).add(setting.trees)
+    """Fit all settings. They share their trees for as long as their sizes and leaf caps allow."""
+    alike = defaultdict(list)
+    for setting in dict.fromkeys(settings):
+        alike[replace(setting, trees=1, max_leaves=None)].append(setting)
 
-    cuts = candidate_cuts(matrix, min(map(_fewest_rows_per_leaf, settings)))
-    boosters = [_Booster(replace(shape, trees=max(sizes[shape])), cuts, matrix) for shape in sizes]
-    for turn in _turns(boosters):
-        _grow(matrix, cuts, turn)
+    cuts = candidate_cuts(matrix, min(setting.min_term_rows for setting in settings))
+    seedlings = [GrowingEnsemble(group, cuts, matrix) for group in alike.values()]
+    grown = [ensemble for turn in _turns(seedlings) for ensemble in _grow(matrix, cuts, turn)]
 
-    outputs = [(shape, trees) for shape in sizes for trees in sorted(sizes[shape])]
-    places = {output: place for place, output in enumerate(outputs)}
-    return FittedSettings(
-        [booster.ensemble(sorted(trees)) for booster, trees in zip(boosters, sizes.values())],
-        [places[_shape(setting), setting.trees] for setting in settings],
-    )
+    in_output_order = (setting for ensemble in grown for setting in ensemble.settings)
+    outputs = {setting: output for output, setting in enumerate(in_output_order)}
+    return FittedSettings([ensemble.finish() for ensemble in grown], [outputs[each] for each in settings])
 
 
 def candidate_cuts(matrix: TrainingMatrix, min_rows: int) -> Cuts:
-    """Exact quantiles of numbers and token counts, and the presence of each term.
-
-    A term in fewer than `min_rows` rows could never fill a leaf, so leaving it out loses nothing.
-    """
+    """Exact quantiles of numbers and token counts, and the presence of each term in enough rows."""
     encoder, rows = matrix.encoder, matrix.rows
     values = rows.selectExpr("posexplode(numbers) AS (slot, threshold)")
     if lists := encoder.spec.names("list"):
@@ -107,185 +74,35 @@ def candidate_cuts(matrix: TrainingMatrix, min_rows: int) -> Cuts:
     return Cuts(table["slot"].to_numpy(), table["threshold"].to_numpy())
 
 
-def _shape(setting: BoostingSetting) -> BoostingSetting:
-    """What decides each tree: the setting without its length, or a cap that cannot be reached."""
-    most_leaves = 2**setting.max_depth
-    return replace(setting, trees=1, max_leaves=min(setting.max_leaves or most_leaves, most_leaves))
-
-
-def _fewest_rows_per_leaf(setting: BoostingSetting) -> int:
-    heaviest_row = max(setting.positive_weight, 1) / 4
-    return math.floor(setting.min_child_weight / heaviest_row)
-
-
-def _turns(boosters: Sequence[_Booster]) -> list[list[_Booster]]:
+def _turns(ensembles: Sequence[GrowingEnsemble]) -> list[list[GrowingEnsemble]]:
     turns, room = [], -1
-    for booster in boosters:
-        if booster.most_cells > room:
+    for ensemble in ensembles:
+        if ensemble.most_cells > room:
             turns.append([])
             room = CELLS_PER_PASS
-        turns[-1].append(booster)
-        room -= booster.most_cells
+        turns[-1].append(ensemble)
+        room -= ensemble.most_cells
     return turns
 
 
-def _grow(matrix: TrainingMatrix, cuts: Cuts, boosters: Sequence[_Booster]) -> None:
-    bases = np.array([booster.base for booster in boosters])
+def _grow(matrix: TrainingMatrix, cuts: Cuts, growing: list[GrowingEnsemble]) -> list[GrowingEnsemble]:
+    bases = np.array([ensemble.start(margin_row) for margin_row, ensemble in enumerate(growing)])
+    largest_sum = (matrix.negatives + matrix.positives) * GRADIENT_UNITS
+    dtype = np.int32 if largest_sum < 2**31 else np.int64
+    grown, passes = [], 0
     with RowBlocks(matrix, partial(bin_rows, cuts=cuts, bases=bases)) as blocks:
-        passes = 0
-        while active := {model: b for model, b in enumerate(boosters) if b.start_trees()}:
+        while growing:
             passes += 1
-            if passes % _PASSES_PER_MARGIN_UPDATE == 0:
-                finished = {model: booster.hand_over() for model, booster in active.items()}
-                blocks.update(partial(add_trees, cuts=cuts, growths=finished))
-            growths = {model: booster.growth() for model, booster in active.items()}
-            sums = blocks.sum(partial(measure, cuts=cuts, growths=growths), np.int64)
-            for booster in active.values():
-                sums = booster.deepen(sums)
-    log.info("Boosted %d ensembles over %d cuts in %d passes", len(boosters), len(cuts.slot), passes)
-
-
-class _Booster:
-    """One ensemble while it grows, as one heap per tree.
-
-    The trees before `handed_over` are in the blocks' margins, those before `finished` are complete,
-    and the rest of those before `started` are growing.
-    """
-
-    def __init__(self, setting: BoostingSetting, cuts: Cuts, matrix: TrainingMatrix) -> None:
-        self.setting, self.cuts = setting, cuts
-        self.random = np.random.default_rng(matrix.seed)
-        weighted_positives = setting.positive_weight * matrix.positives
-        self.base = math.log((weighted_positives or 0.5) / (matrix.negatives or 0.5))
-        self.unit = max(setting.positive_weight, 1) / GRADIENT_UNITS
-        self.slot_ends = np.searchsorted(cuts.slot, cuts.slot, side="right") - 1
-        self.slots, self.slot_of_cut = np.unique(cuts.slot, return_inverse=True)
-
-        heaps = (setting.trees, 2 << setting.max_depth)
-        self.cut = np.full(heaps, -1, np.int32)
-        self.value, self.gain, self.priority = np.zeros((3, *heaps))
-        self.open = np.zeros(heaps, bool)
-        self.open[:, 1] = True
-        self.draw = self.random.integers(2**64, size=setting.trees, dtype=np.uint64) | np.uint64(1)
-        self.handed_over = self.finished = self.started = 0
-
-    @property
-    def most_cells(self) -> int:
-        """A bound on the histogram cells that this ensemble asks for in one pass."""
-        return max(self.setting.overlap, 1) * 2**self.setting.max_depth * len(self.cuts.slot)
-
-    def start_trees(self) -> bool:
-        """Start the next pass's new trees, and tell whether there is anything left to grow."""
-        waiting_is_over = int(self.started == self.finished)
-        self.started = min(self.started + (self.setting.overlap or waiting_is_over), len(self.cut))
-        return self.finished < self.started
-
-    def growth(self) -> Growth:
-        """What tasks need in order to measure the growing trees."""
-        return self._trees_up_to(self.started)
-
-    def hand_over(self) -> Growth:
-        """The newly finished trees, which the caller must add to the blocks' margins."""
-        finished = self._trees_up_to(self.finished)
-        self.handed_over = self.finished
-        return finished
-
-    def deepen(self, sums: np.ndarray) -> np.ndarray:
-        """Split the open nodes by this ensemble's share of a pass's sums, and return the rest."""
-        growing = slice(self.finished, self.started)
-        cut, priority, is_open = self.cut[growing], self.priority[growing], self.open[growing]
-        tree, node = np.nonzero(is_open)
-        used = cut.size + len(node) * len(self.cuts.slot)
-        totals = _with_inner_nodes(sums[: cut.size].T.reshape(2, *cut.shape).astype(float))
-
-        if len(self.cuts.slot):
-            per_cut = sums[cut.size : used].T.reshape(2, len(node), len(self.cuts.slot))
-            best, gain, right = self._best_splits(totals[:, tree, node], per_cut)
-            cut[tree, node], self.gain[growing][tree, node] = best, gain
-            totals[:, tree, 2 * node] = totals[:, tree, node] - right
-            totals[:, tree, 2 * node + 1] = right
-            above = np.where(node > 1, priority[tree, node // 2], np.inf)
-            priority[tree, node] = np.minimum(gain, above)
-        self._cap_leaves(cut, priority)
-
-        hessian, gradient = totals * self.unit
-        step = -gradient / np.maximum(hessian + self.setting.l2, self.setting.min_child_weight)
-        self.value[growing] = self.setting.learning_rate * step
-
-        inner = cut.shape[1] // 2
-        just_split = np.repeat((is_open & (cut >= 0))[:, : inner // 2], 2, axis=1)
-        is_open[:, :inner] = just_split & (hessian[:, :inner] >= 2 * self.setting.min_child_weight)
-        while self.finished < self.started and not self.open[self.finished].any():
-            self.finished += 1
-        return sums[used:]
-
-    def ensemble(self, sizes: Sequence[int]) -> TreeEnsemble:
-        """The finished trees, with one output for each number of leading trees in `sizes`."""
-        live = np.repeat(self.cut[:, : self.cut.shape[1] // 2] >= 0, 2, axis=1)
-        live[:, 1] = True
-        number = np.cumsum(live).reshape(live.shape) - 1
-        tree, node = np.nonzero(live)
-        cut = self.cut[live]
-        children = np.where(cut[:, None] >= 0, 2 * node[:, None] + [0, 1], node[:, None])
-        return TreeEnsemble(
-            roots=number[:, 1],
-            slot=np.append(self.cuts.slot, -1)[cut],
-            threshold=np.append(self.cuts.threshold, 0)[cut],
-            children=number[tree[:, None], children],
-            value=self.value[live],
-            gain=np.where(cut >= 0, self.gain[live], 0),
-            outputs=np.array([(size, self.setting.max_depth) for size in sizes]),
-            base=self.base,
-        )
-
-    def _trees_up_to(self, end: int) -> Growth:
-        return Growth(
-            cut=self.cut[self.handed_over : end],
-            value=self.value[self.handed_over : end],
-            open=self.open[self.finished : end],
-            draw=self.draw[self.finished : end],
-            row_share=self.setting.row_share,
-            label_units=np.array([1, self.setting.positive_weight]) / self.unit,
-        )
-
-    def _best_splits(
-        self, totals: np.ndarray, per_cut: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per node, its best cut, the gain (0 if no split is allowed) and the sums that go right."""
-        setting, nodes = self.setting, np.arange(totals.shape[1])
-        l2, least = setting.l2 / self.unit, setting.min_child_weight / self.unit
-        running = per_cut.cumsum(axis=2)
-        right = (running.take(self.slot_ends, axis=2) - running + per_cut).astype(float)
-        left = totals[:, :, None] - right
-
-        def worth(sums: np.ndarray) -> np.ndarray:
-            return sums[1] ** 2 / (np.maximum(sums[0], least) + l2)
-
-        allowed = np.minimum(left[0], right[0]) >= least
-        if setting.slot_share < 1:
-            offered = np.arange(len(self.slots)) < setting.slot_share * len(self.slots)
-            allowed &= self.random.permuted(np.tile(offered, (len(nodes), 1)), axis=1)[:, self.slot_of_cut]
-        children = (worth(left) + worth(right)) * allowed
-        best = children.argmax(axis=1)
-        gain = (children[nodes, best] - worth(totals)) * self.unit
-        return best, np.where(gain > setting.min_gain, gain, 0), right[:, nodes, best]
-
-    def _cap_leaves(self, cut: np.ndarray, priority: np.ndarray) -> None:
-        """Keep the splits that growing the best leaf first would reach within the cap.
-
-        A split's priority is the least gain on the way down to it, so none outlives its parent.
-        """
-        if self.setting.max_leaves < 2**self.setting.max_depth:
-            surplus = np.argsort(-priority, axis=1, kind="stable")[:, self.setting.max_leaves - 1 :]
-            np.put_along_axis(priority, surplus, 0, axis=1)
-        cut[priority == 0] = -1
-
-
-def _with_inner_nodes(totals: np.ndarray) -> np.ndarray:
-    """Fill in heaps of leaf sums from the bottom up."""
-    level = totals.shape[-1] // 4
-    while level:
-        below = totals[..., 2 * level : 4 * level]
-        totals[..., level : 2 * level] += below[..., ::2] + below[..., 1::2]
-        level //= 2
-    return totals
+            with _choosing_splits:
+                if passes % _PASSES_PER_MARGIN_UPDATE == 0:
+                    finished = [each.hand_over(margin_row) for margin_row, each in enumerate(growing)]
+                    blocks.update(partial(add_trees, cuts=cuts, growths=finished))
+                growths = [each.next_growth() for each in growing]
+            sums = blocks.sum(partial(measure, cuts=cuts, growths=growths), dtype)
+            with _choosing_splits:
+                shares = np.split(sums, np.cumsum([each.expected_sums for each in growing]))
+                deepened = [new for each, share in zip(growing, shares) for new in each.deepen(share)]
+            grown += [each for each in deepened if each.is_complete]
+            growing = [each for each in deepened if not each.is_complete]
+    log.info("Boosted %d ensembles over %d cuts in %d passes", len(grown), len(cuts.slot), passes)
+    return grown

@@ -1,12 +1,11 @@
 """The part of boosting that runs in tasks: summing each block's gradients per node and cut.
 
-Trees are held as heaps, in which the root is node 1 and node `i` has children `2i` and `2i + 1`.
 Gradients are summed as integers, so the sums do not depend on how the rows are partitioned.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -31,12 +30,25 @@ class Cuts(NamedTuple):
     threshold: np.ndarray
 
 
-class Growth(NamedTuple):
-    """One model's trees that the blocks' margins lack; the last `len(open)` are still growing."""
+class Nodes(NamedTuple):
+    """Trees as node arrays. The right child follows the `left`; a leaf has cut -1 and is its own.
+
+    `reaching[d]` is the number of leading trees that include all those with a split at depth `d`.
+    """
 
+    roots: np.ndarray
     cut: np.ndarray
+    left: np.ndarray
     value: np.ndarray
     open: np.ndarray
+    reaching: list[int]
+
+
+class Growth(NamedTuple):
+    """The trees that one row of the blocks' margins lacks. The last `len(draw)` are still growing."""
+
+    margin_row: int
+    nodes: Nodes
     draw: np.ndarray
     row_share: float
     label_units: np.ndarray
@@ -71,35 +83,31 @@ def bin_rows(
     }
 
 
-def add_trees(block: Block, cuts: Cuts, growths: Mapping[int, Growth]) -> Block:
-    """The block with finished trees added to the margins of the models they belong to."""
-    margins = block["margins"].copy()
-    for model, growth, leaves in _route(block, cuts, growths):
-        margins[model] += growth.value.ravel()[leaves].sum(axis=0)
-    return {**block, "margins": margins}
+def add_trees(block: Block, cuts: Cuts, growths: Sequence[Growth]) -> Block:
+    """The block with one row of margins per growth, each with that growth's trees added."""
+    margins = [_running_margins(block, growth, leaves)[-1] for growth, leaves in _route(block, cuts, growths)]
+    return {**block, "margins": np.array(margins)}
 
 
-def measure(block: Block, cuts: Cuts, growths: Mapping[int, Growth]) -> np.ndarray:
-    """Pairs of (hessian, gradient) sums: per model, for each growing node and each open node's cuts.
+def measure(block: Block, cuts: Cuts, growths: Sequence[Growth]) -> np.ndarray:
+    """Pairs of (hessian, gradient) sums: per growth, for each node and then each open node's cuts.
 
     Each tree's gradients are taken after all the trees before it, as far as those have grown.
     """
     labels, sums = block["labels"], []
-    for model, growth, leaves in _route(block, cuts, growths):
-        steps = growth.value.ravel()[leaves]
-        finished = len(growth.cut) - len(growth.open)
-        chance = sigmoid(block["margins"][model] + (steps.cumsum(axis=0) - steps)[finished:])
+    for growth, leaves in _route(block, cuts, growths):
+        growing = len(growth.draw)
+        chance = sigmoid(_running_margins(block, growth, leaves)[-growing - 1 : -1])
         units = growth.label_units[labels]
         # Both sums share one 64-bit integer, so one scatter adds them both.
         pairs = np.rint(units * (chance - labels)).astype(np.int64) << 32
         pairs += np.rint(units * chance * (1 - chance)).astype(np.int64)
         if growth.row_share < 1:
             pairs *= drawn_rows(block["lots"], growth.draw[:, None], growth.row_share)
-        leaves = leaves[finished:] - finished * growth.cut.shape[1]
-        per_node = np.zeros(growth.open.size, np.int64)
-        np.add.at(per_node, leaves.ravel(), pairs.ravel())
-        sums += [per_node, _per_cut(block, len(cuts.slot), growth.open.ravel(), leaves, pairs)]
-    return np.concatenate(sums).astype("<i8", copy=False).view("<i4").reshape(-1, 2)
+        per_node = np.zeros(len(growth.nodes.cut), np.int64)
+        np.add.at(per_node, leaves[-growing:].ravel(), pairs.ravel())
+        sums += [per_node, _per_cut(block, len(cuts.slot), growth.nodes.open, leaves[-growing:], pairs)]
+    return np.concatenate(sums, axis=None, dtype="<i8").view("<i4").reshape(-1, 2)
 
 
 def drawn_rows(lots: np.ndarray, draw: np.ndarray, share: float) -> np.ndarray:
@@ -107,43 +115,51 @@ def drawn_rows(lots: np.ndarray, draw: np.ndarray, share: float) -> np.ndarray:
     return lots * draw < np.uint64(share * 2**64)
 
 
-def _route(
-    block: Block, cuts: Cuts, growths: Mapping[int, Growth]
-) -> Iterator[tuple[int, Growth, np.ndarray]]:
-    """For each model, the leaf of every row in every tree, as an index into the flattened heaps."""
+def _route(block: Block, cuts: Cuts, growths: Sequence[Growth]) -> Iterator[tuple[Growth, np.ndarray]]:
+    """Each growth with the leaf that every row reaches in every one of its trees."""
     size = len(block["labels"])
     slot_of = np.append(cuts.slot, -1)
-    split_on = np.concatenate([growth.cut[growth.cut >= 0] for growth in growths.values()])
-    used = np.unique(np.append(slot_of[split_on], -1))
+    used = np.unique(slot_of[np.concatenate([[-1], *(growth.nodes.cut for growth in growths)])])
     place = np.where(np.isin(slot_of, used), np.searchsorted(used, slot_of), 0) * size
-    highest = np.full(len(used) * size, -1, np.int32)
-    highest[place[block["lines"]] + block["owners"][:, None]] = block["lines"]
-    highest[:size] = -2
+    highest_passed = np.full(len(used) * size, -1, np.int32)
+    highest_passed[place[block["lines"]] + block["owners"][:, None]] = block["lines"]
+    # The first stretch took the unused slots' cuts. Leaves look there, and must never go right.
+    highest_passed[:size] = -2
 
     rows = np.arange(size)
-    for model, growth in growths.items():
-        trees, heap = growth.cut.shape
-        cut = growth.cut.ravel()
-        left = np.arange(cut.size) + (np.arange(heap) * (growth.cut >= 0)).ravel()
+    for growth in growths:
+        roots, cut, left, *_, reaching = growth.nodes
         column = place[cut]
-        nodes = np.repeat(np.arange(trees)[:, None] * heap + 1, size, axis=1)
-        for _ in range(heap.bit_length() - 2):
-            nodes = left[nodes] + (highest[column[nodes] + rows] >= cut[nodes])
-        yield model, growth, nodes
+        reached = np.repeat(roots[:, None], size, axis=1)
+        for trees in reaching:
+            nodes = reached[:trees]
+            goes_right = highest_passed.take(column.take(nodes) + rows) >= cut.take(nodes)
+            np.add(left.take(nodes), goes_right, out=nodes)
+        yield growth, reached
+
+
+def _running_margins(block: Block, growth: Growth, leaves: np.ndarray) -> np.ndarray:
+    """The rows' margins before the first tree and after each tree."""
+    margins = np.empty((len(leaves) + 1, leaves.shape[1]))
+    margins[0] = block["margins"][growth.margin_row]
+    for tree, reached in enumerate(leaves):
+        np.add(margins[tree], growth.nodes.value.take(reached), out=margins[tree + 1])
+    return margins
 
 
 def _per_cut(
     block: Block, cut_count: int, is_open: np.ndarray, leaves: np.ndarray, pairs: np.ndarray
 ) -> np.ndarray:
     lines, owners = block["lines"], block["owners"]
-    leaves, pairs = leaves[:, owners].ravel(), pairs[:, owners].ravel()
-    wanted = np.flatnonzero(is_open[leaves] & (pairs != 0))
-    starts = ((np.cumsum(is_open) - 1) * (cut_count + 1))[leaves[wanted], None]
-    line_numbers, pairs = wanted % max(len(lines), 1), pairs[wanted]
+    leaves, pairs = leaves.take(owners, axis=1).ravel(), pairs.take(owners, axis=1).ravel()
+    wanted = np.flatnonzero(is_open.take(leaves) & (pairs != 0))
+    node_starts = (np.cumsum(is_open, dtype=np.int32) - 1) * (cut_count + 1)
+    starts, pairs = node_starts.take(leaves.take(wanted)), pairs.take(wanted)
 
     sums = np.zeros((is_open.sum(), cut_count + 1), np.int64)
     for first in range(0, len(wanted), _LINES_AT_A_TIME):
         part = slice(first, first + _LINES_AT_A_TIME)
-        targets = starts[part] + lines.take(line_numbers[part], axis=0)
-        np.add.at(sums.ravel(), targets.ravel(), np.repeat(pairs[part], lines.shape[1]))
-    return sums[:, :cut_count].ravel()
+        targets = lines.take(wanted[part] % len(lines), axis=0).ravel()
+        targets += starts[part].repeat(lines.shape[1])
+        np.add.at(sums.ravel(), targets.astype(np.intp), pairs[part].repeat(lines.shape[1]))
+    return sums[:, :cut_count]

@@ -6,9 +6,10 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
-from churnloom.models.boosting import BoostingSetting, fit_boosting
+from churnloom.models.boosting import fit_boosting
 from churnloom.models.classifiers import Classifier, FittedSettings, KernelMachine, TreeEnsemble
 from churnloom.models.forest import ForestSetting, fit_forests
+from churnloom.models.growing import BoostingSetting
 from churnloom.models.matrix import TrainingMatrix
 from churnloom.models.svm import KernelSetting, fit_calibrated_machine, fit_kernel_machines
 from churnloom.operators.sampling import POSITIVE_WEIGHT
@@ -47,6 +48,8 @@ LEARNERS = {
             min_child_weight=7.0,
             min_gain=2.0,
             l2=0.01,
+            # Three leavers weigh at most 6.75, so rarer terms could not fill a leaf anyway.
+            min_term_rows=4,
             overlap=5,
         ),
         grid={},
@@ -71,9 +74,9 @@ LEARNERS = {
         standardize=True,
     ),
     "leaf_capped_trees": Learner(
-        # At a churn rate of a tenth, a child weight of 2 is about 20 rows.
+        # Leaves are to hold about 20 rows, which at a churn rate of a tenth weigh 2.
         default=BoostingSetting(
-            trees=100, max_depth=4, learning_rate=0.1, max_leaves=10, min_child_weight=2.0
+            trees=100, max_depth=4, learning_rate=0.1, max_leaves=10, min_child_weight=2.0, min_term_rows=20
         ),
         grid={
             "trees": (10, 50, 100, 150, 200, 300),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 import pickle
 from collections.abc import Callable, Iterator
@@ -25,6 +26,7 @@ Block = dict[str, Any]
 BLOCK_ROWS = 1 << 14
 MAX_PARTITION_ROWS = 500_000
 
+_OBJECTS_WORTH_FREEZING = 20_000
 _RESULTS_PER_REDUCER = 32
 _UPDATES_PER_CHECKPOINT = 8
 
@@ -98,11 +100,21 @@ class RowBlocks:
 
     def sum(self, measure: Callable[[Block], np.ndarray], dtype: type) -> np.ndarray:
         """Add up one array per block, through levels of reducers when there are many tasks."""
-        total = self._cached[-1].map(measure).treeReduce(
-            lambda one, other: np.add(one, other, dtype=dtype), self._levels
-        )
+
+        def measure_all(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
+            # A Python worker collects garbage after every task. Walking the objects of its imported
+            # libraries takes longer than a small pass, so they are set aside once.
+            if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+                gc.freeze()
+            return map(measure, blocks)
+
+        def add(total: np.ndarray, more: np.ndarray) -> np.ndarray:
+            total = total.astype(dtype, copy=False)
+            return np.add(total, more, out=total)
+
+        total = self._cached[-1].mapPartitions(measure_all).treeReduce(add, self._levels)
         self._release(keep=1)
-        return total.astype(dtype, copy=False)
+        return total
 
     def update(self, change: Callable[[Block], Block]) -> None:
         """Replace every block. The work is done as part of the next `sum`."""

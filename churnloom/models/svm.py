@@ -1,16 +1,15 @@
 """A class-balanced support vector classifier with a radial kernel.
 
 The exact solver needs the similarity of every pair of rows. Here each row is compared only with a
-fixed number of landmark rows (Williams and Seeger, 2001), and the hinge loss, smoothed at its
-corner, is minimised over all rows by Newton's method (Chapelle, 2007). One pass serves every
-setting of a search, where MLlib's LinearSVC would need hundreds of passes for each.
+fixed number of landmark rows (Williams and Seeger, 2001). The hinge loss over all rows is then
+minimised by solving one quadratic bound on it after another (Groenen et al., 2008). One pass serves
+every setting of a search, where MLlib's LinearSVC would need hundreds of passes for each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import groupby
 from typing import NamedTuple
 
@@ -30,8 +29,13 @@ send_with_tasks(__name__)
 LANDMARKS = 256
 CALIBRATION_FOLDS = 5
 
-# The corner of the hinge is smoothed over these half-widths in turn, each to its own tolerance.
-_SMOOTHING = ((2.0, 1e-2), (0.25, 1e-6))
+# The hinge's corner is smoothed over this width, which keeps the quadratic bound finite.
+_CORNER = 0.02
+
+# Any step short of twice the way to the bound's minimum lowers the loss, and long ones do so faster.
+_OVERSHOOT = 1.8
+
+_TOLERANCE = 1e-4
 
 # Scores must rise with the margin even where held-out margins say nothing about the label.
 _LEAST_SLOPE = 1e-3
@@ -91,17 +95,15 @@ def _solve(matrix: TrainingMatrix, problems: Sequence[_Problem]) -> list[KernelM
             "folds": lots % CALIBRATION_FOLDS,
         }
 
-    def measure(points: Mapping[_Problem, np.ndarray], corner: float) -> dict[_Problem, Curvature]:
-        sums = blocks.sum(lambda block: _hinge_sums(block, *geometry.value, points, corner), float)
+    def measure(points: Mapping[_Problem, np.ndarray]) -> dict[_Problem, Curvature]:
+        sums = blocks.sum(lambda block: _hinge_sums(block, *geometry.value, points), float)
         return {
             problem: _with_penalty(own, point, problem.penalty)
             for own, (problem, point) in zip(sums, points.items())
         }
 
-    points = {problem: np.zeros(len(landmarks) + 1) for problem in problems}
     with RowBlocks(matrix, prepare) as blocks:
-        for corner, tolerance in _SMOOTHING:
-            points = minimize(partial(measure, corner=corner), points, tolerance)
+        points = minimize(measure, dict.fromkeys(problems, np.zeros(len(landmarks) + 1)), _TOLERANCE)
     geometry.unpersist()
 
     machines = []
@@ -132,9 +134,8 @@ def _hinge_sums(
     landmarks: np.ndarray,
     bases: Mapping[float, np.ndarray],
     points: Mapping[_Problem, np.ndarray],
-    corner: float,
 ) -> np.ndarray:
-    """One row per problem with a block's loss, gradient and the upper half of its hessian."""
+    """One row per problem with a block's loss, gradient and the upper half of its bound's hessian."""
     distances = squared_distances(Vectors(*block["vectors"]), slots, landmarks)
     upper, signs, sums = np.triu_indices(len(landmarks) + 1), block["signs"], []
     for gamma, problems in groupby(points, lambda problem: problem.gamma):
@@ -142,11 +143,10 @@ def _hinge_sums(
         for problem in problems:
             weights = block["weights"] * (block["folds"] != problem.held_out_fold)
             shortfall = 1 - signs * (features @ points[problem])
-            pull = np.clip((shortfall + corner) / (2 * corner), 0, 1)
-            loss = weights @ np.where(pull < 1, corner * pull**2, shortfall)
-            in_corner = np.abs(shortfall) < corner
-            curved = features[in_corner] * np.sqrt(weights[in_corner, None] / (2 * corner))
-            gradient = -(weights * pull * signs) @ features
+            size = np.hypot(shortfall, _CORNER)
+            loss = weights @ (shortfall + size) / 2
+            gradient = -(weights * signs * (1 + shortfall / size) / 2) @ features
+            curved = features * np.sqrt(weights / (2 * size))[:, None]
             sums.append(np.concatenate([[loss], gradient, (curved.T @ curved)[upper]]))
     return np.array(sums)
 
@@ -159,5 +159,5 @@ def _with_penalty(sums: np.ndarray, point: np.ndarray, penalty: float) -> Curvat
     return Curvature(
         point @ point / 2 + penalty * sums[0],
         point + penalty * sums[1 : 1 + size],
-        np.eye(size) + penalty * (upper + np.triu(upper, 1).T),
+        (np.eye(size) + penalty * (upper + np.triu(upper, 1).T)) / _OVERSHOOT,
     )

@@ -20,12 +20,12 @@ from churnloom.plans.backtest import backtest
 from churnloom.plans.feature_store import FeatureStore
 from churnloom.plans.holdout import report_holdout
 from churnloom.plans.scoring import score_cohort
-from churnloom.plans.training import TrainingPlan, train
+from churnloom.plans.training import TrainingPlan, prepare_training_set, train
 from churnloom.session import build_session
 from churnloom.sources.folders import Folder
 from churnloom.sources.keyed_files import write_tables
 from churnloom.sources.run_store import Run, RunStore
-from churnloom.sources.scratch import stage
+from churnloom.sources.scratch import stage_as_table
 from churnloom.sources.warehouse import Warehouse
 from churnloom.streaming.arrivals import FILES_PER_BATCH, Arrivals
 from churnloom.streaming.live_tables import LIVE_TABLES
@@ -47,7 +47,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _audit(spark: SparkSession, arguments: Arguments) -> None:
     """Report what a feature build would drop or multiply."""
     warehouse = _warehouse(spark, arguments)
-    cohort = stage(select_cohort(warehouse, [ObservationWindow(*arguments.window)]))
+    cohort = stage_as_table(select_cohort(warehouse, [ObservationWindow(*arguments.window)]))
     reports = {
         "broken_links": audits.broken_links(warehouse),
         "multiplied_members": audits.multiplied_members(warehouse, cohort),
@@ -65,6 +65,12 @@ def _features(spark: SparkSession, arguments: Arguments) -> None:
     rows.groupBy("window_stop").count().orderBy("window_stop").show(len(windows))
 
 
+def _training_set(spark: SparkSession, arguments: Arguments) -> None:
+    """Write the train and test sets as CSV, without training on them."""
+    folder = Folder(spark, arguments.output)
+    prepare_training_set(_features_source(spark, arguments), folder, _plan(spark, arguments))
+
+
 def _train(spark: SparkSession, arguments: Arguments) -> None:
     """Train, evaluate and store a model, and print its id."""
     run = train(_features_source(spark, arguments), _store(spark, arguments), _plan(spark, arguments))
@@ -177,6 +183,7 @@ def _parser() -> Parser:
     features.add_argument("--years", type=int, default=1)
     features.add_argument("--only-missing", action="store_true", help="keep the stored windows")
 
+    command("training-set", _training_set, _tables, _window, _reuse, _output, _training)
     command("train", _train, _tables, _window, _reuse, _models, _training)
 
     score = command("score", _score, _tables, _window, _reuse, _models, _stored_model)
@@ -231,7 +238,7 @@ def _training(parser: Parser) -> None:
     parser.add_argument("--years", type=int, default=TRAINING_YEARS)
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED)
     parser.add_argument("--max-settings", type=int, default=MAX_SETTINGS)
-    parser.add_argument("--spec", help="a feature spec as CSV of name, type and position")
+    parser.add_argument("--spec", help="a feature spec as a CSV file with the columns name and type")
 
 
 def _threshold(parser: Parser) -> None:

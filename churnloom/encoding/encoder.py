@@ -12,6 +12,7 @@ from dataclasses import asdict, dataclass
 from functools import cached_property
 from itertools import accumulate
 
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,13 +21,7 @@ from churnloom.config import KEY
 from churnloom.encoding.numeric import NumericRule, fit_numeric
 from churnloom.encoding.spec import FeatureSpec
 from churnloom.encoding.vectors import look_up_slots
-from churnloom.encoding.vocabulary import (
-    VOCABULARY_SCHEMA,
-    Vocabulary,
-    per_feature,
-    term_rows,
-    terms_of,
-)
+from churnloom.encoding.vocabulary import VOCABULARY_SCHEMA, Vocabulary, per_feature, term_columns, term_rows
 from churnloom.session import run_together
 from churnloom.sources.folders import Folder
 from churnloom.sources.scratch import local_table
@@ -89,8 +84,7 @@ class FeatureEncoder:
         """
         self.spec.require(rows)
         if self.vocabulary.is_small:
-            terms = terms_of(self.spec)
-            slots = look_up_slots(self._ordered_terms, len(self.numeric))(terms)
+            slots = look_up_slots(self._ordered_terms, term_columns(self.spec))
             return rows.withColumns({"numbers": self._numbers(), "term_slots": slots})
         gathered = self._known_terms(rows).groupBy(KEY).agg(F.collect_list("slot").alias("term_slots"))
         return rows.join(gathered, KEY, "left").select(
@@ -155,5 +149,10 @@ class FeatureEncoder:
     @cached_property
     def _ordered_terms(self) -> Broadcast:
         """The small vocabulary in slot order, sent to each executor once."""
-        terms = self.vocabulary.terms.select("feature", "term", self._term_slot())
-        return terms.sparkSession.sparkContext.broadcast(terms.toArrow().sort_by("slot"))
+        terms = self.vocabulary.terms.select("term", self._term_slot())
+        ordered = terms.toArrow().sort_by("slot")["term"].combine_chunks()
+        by_column = [
+            (self.slots[name].start, ordered.take(np.array(self.slots[name], int) - len(self.numeric)))
+            for name in self.spec.textual
+        ]
+        return terms.sparkSession.sparkContext.broadcast(by_column)

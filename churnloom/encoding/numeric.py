@@ -6,6 +6,7 @@ median and the population deviation are computed here.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from churnloom.encoding.spec import FeatureSpec
 from churnloom.operators.quantiles import exact_quantiles
+from churnloom.operators.reshape import by_feature
 
 
 @dataclass(frozen=True)
@@ -50,23 +52,24 @@ def apply_numeric(rows: DataFrame, rules: list[NumericRule], keep: list[str]) ->
     return rows.selectExpr(*keep, *(f"{rule.sql()} AS `{rule.name}`" for rule in rules))
 
 
+def finite_values(rows: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """The named columns in long form, as `feature` and a `value` that is null unless it is finite."""
+    values = by_feature(rows, {name: finite_sql(name) for name in names}, "value", keep)
+    return values.withColumn("value", F.col("value").cast("double"))
+
+
 def _medians(rows: DataFrame, names: list[str]) -> dict[str, float]:
-    if not names:
-        return {}
-    values = rows.selectExpr(f"posexplode(array({', '.join(map(finite_sql, names))}))")
-    medians = exact_quantiles(values, "col", {"median": 0.5}, by=["pos"])
-    return {names[row.pos]: row.median for row in medians.collect()}
+    medians = exact_quantiles(finite_values(rows, names), "value", {"median": 0.5}, by=["feature"])
+    return {row.feature: row.median for row in medians.collect()}
 
 
 def _with_scales(rows: DataFrame, rules: list[NumericRule]) -> list[NumericRule]:
-    filled = rows.selectExpr(f"posexplode(array({', '.join(rule.sql() for rule in rules)}))")
-    moments = filled.dropna().groupBy("pos").agg(
-        F.min("col"), F.max("col"), F.avg("col"), F.stddev_pop("col")
-    )
-    scaled = list(rules)
-    for position, lowest, highest, mean, deviation in moments.collect():
-        # Rounding can leave a constant column a tiny deviation, so its range decides.
+    filled = by_feature(rows, {rule.name: rule.sql() for rule in rules}, "value").dropna()
+    moments = filled.groupBy("feature").agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
+    scaled = {rule.name: rule for rule in rules}
+    for name, lowest, highest, mean, deviation in moments.collect():
+        # Summing can leave a constant column a tiny deviation, so its range decides.
         if lowest == highest:
             mean, deviation = lowest, 1.0
-        scaled[position] = replace(rules[position], mean=mean, deviation=deviation or 1.0)
-    return scaled
+        scaled[name] = replace(scaled[name], mean=mean, deviation=deviation or 1.0)
+    return list(scaled.values())

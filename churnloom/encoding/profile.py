@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.config import LABEL
-from churnloom.encoding.numeric import finite_sql
+from churnloom.config import KEY, LABEL
+from churnloom.encoding.numeric import finite_values
 from churnloom.encoding.spec import FeatureSpec
-from churnloom.encoding.vocabulary import category_sql, term_rows
+from churnloom.encoding.vocabulary import MISSING_CATEGORY, term_rows
 from churnloom.functions.sketches import sketched_quantiles
+from churnloom.operators.joins import Dimension, join_star
+from churnloom.operators.reshape import by_feature
 from churnloom.sources.scratch import local_table
 
 
@@ -37,7 +39,7 @@ def estimated_medians(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Each interval column's present and missing values, and its median from a sketch."""
     names = spec.names("interval")
     estimates = (
-        _numbers(rows, names)
+        finite_values(rows, names)
         .groupBy("feature")
         .agg(
             F.count("value").alias("present"),
@@ -50,15 +52,26 @@ def estimated_medians(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def segment_churn(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Members, leavers and churn rate per window for every category of every nominal column."""
+    """Members, leavers and churn rate per window for every category of every nominal column.
+
+    Only the few members who repeat within a window keep their id through the shuffle. All other rows
+    are simply counted, so the table is not shuffled once for each of its columns.
+    """
+    repeating = rows.groupBy("window_stop", "member_id").count().where("count > 1")
+    repeating = repeating.selectExpr("member_id", "member_id AS repeating_id").distinct()
+    marked = join_star(rows, [Dimension(repeating, "member_id", "left")], spread_by=[KEY])
+
     segment = ["window_stop", "feature", "category"]
     return (
-        term_rows(rows, FeatureSpec.of(nominal=spec.nominal), ["window_stop", "member_id", LABEL])
+        term_rows(marked, FeatureSpec.of(nominal=spec.nominal), ["window_stop", "repeating_id", LABEL])
         .withColumnRenamed("term", "category")
-        .groupBy(*segment, "member_id")
-        .agg(F.max(LABEL).alias(LABEL))
+        .groupBy(*segment, "repeating_id")
+        .agg(
+            F.expr("if(repeating_id IS NULL, count(*), 1) AS members"),
+            F.expr(f"if(repeating_id IS NULL, sum({LABEL}), max({LABEL})) AS leavers"),
+        )
         .groupBy(*segment)
-        .agg(F.count("*").alias("members"), F.count_if(F.col(LABEL) == 1).alias("leavers"))
+        .agg(F.sum("members").alias("members"), F.sum("leavers").alias("leavers"))
         .withColumn("churn_rate", F.col("leavers") / F.col("members"))
     )
 
@@ -69,14 +82,8 @@ def _listed(rows: DataFrame, spec: FeatureSpec, names: list[str]) -> DataFrame:
     return local_table(rows.sparkSession, features, "feature string, kind string")
 
 
-def _numbers(rows: DataFrame, names: list[str], *keep: str) -> DataFrame:
-    pairs = ", ".join(f"('{name}', {finite_sql(name)})" for name in names)
-    values = F.expr(f"array({pairs})").cast("array<struct<feature: string, value: double>>")
-    return rows.select(*keep, F.inline(values))
-
-
 def _numeric_coverage(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    values = _numbers(rows, spec.numeric, "training")
+    values = finite_values(rows, spec.numeric, ["training"])
     ranges = (
         values.where("training")
         .groupBy("feature")
@@ -97,14 +104,10 @@ def _numeric_coverage(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def _nominal_coverage(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    triples = ", ".join(f"('{name}', {category_sql(name)}, `{name}` IS NULL)" for name in spec.nominal)
-    values = F.expr(f"array({triples})").cast(
-        "array<struct<feature: string, category: string, missing: boolean>>"
-    )
-    training, missing, seen = F.col("training"), F.col("missing"), F.col("seen")
+    values = by_feature(rows, {name: f"string(`{name}`)" for name in spec.nominal}, "value", ["training"])
+    training, missing, seen = F.col("training"), F.col("value").isNull(), F.col("seen")
     return (
-        rows.select("training", F.inline(values))
-        .groupBy("feature", "category")
+        values.groupBy("feature", F.coalesce("value", F.lit(MISSING_CATEGORY)))
         .agg(
             F.count_if(training & missing).alias("training_missing"),
             F.count_if(~training & missing).alias("later_missing"),

@@ -15,7 +15,7 @@ from churnloom.sources.scratch import local_table
 # text made of tokens.
 KINDS = ("detail", "count", "interval", "nominal", "list")
 
-_STORED_SCHEMA = "name string, type string, position int"
+_STORED_SCHEMA = "name string, type string"
 
 
 @dataclass(frozen=True)
@@ -78,14 +78,13 @@ class FeatureSpec:
             raise ValueError(f"The rows lack declared columns: {', '.join(missing)}")
 
     def save(self, folder: Folder) -> None:
-        """Store the spec as one CSV file."""
-        rows = [(*feature, position) for position, feature in enumerate(self.features)]
-        write_csv(local_table(folder.spark, rows, _STORED_SCHEMA).coalesce(1), folder)
+        """Store the spec as one CSV file of names and types, whose lines keep the columns' order."""
+        write_csv(local_table(folder.spark, self.features, _STORED_SCHEMA).coalesce(1), folder)
 
     @classmethod
     def load(cls, folder: Folder) -> FeatureSpec:
         """Read a stored spec. A column without a type is a detail."""
-        rows = sorted(read_csv(folder, _STORED_SCHEMA).collect(), key=lambda row: row.position)
+        rows = read_csv(folder, _STORED_SCHEMA).collect()
         return cls(tuple((row.name, row.type or "detail") for row in rows))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -72,18 +72,20 @@ class Vectors(NamedTuple):
         return Vectors(numbers, *parts)
 
 
-def look_up_slots(vocabulary: Broadcast, first_slot: int) -> Callable[[Column], Column]:
-    """A function from a row's (feature, term) array to the slots of the terms that are known."""
+def look_up_slots(vocabulary: Broadcast, terms: Sequence[Column]) -> Column:
+    """The slots of a row's known terms. The broadcast has each column's first slot and its terms."""
 
-    def joined(features: pa.Array, terms: pa.Array) -> pa.Array:
-        return pc.binary_join_element_wise(features, terms, pa.scalar("=", terms.type))
+    def slots_of(*columns: pa.Array) -> pa.Array:
+        size, owners, slots = len(columns[0]), [], []
+        for column, (first_slot, known) in zip(columns, vocabulary.value):
+            rows = np.arange(size)
+            if pa.types.is_list(column.type):
+                rows, column = rows.repeat(column.value_lengths().to_numpy()), column.flatten()
+            places = pc.index_in(column, value_set=known).fill_null(-1).to_numpy()
+            owners.append(rows[places >= 0])
+            slots.append(places[places >= 0] + first_slot)
+        owners, slots = np.concatenate(owners), np.concatenate(slots)
+        starts = np.append(0, np.bincount(owners, minlength=size).cumsum())
+        return pa.ListArray.from_arrays(starts, slots[np.argsort(owners, kind="stable")])
 
-    def slots_of(terms: pa.Array) -> pa.Array:
-        known = joined(vocabulary.value["feature"], vocabulary.value["term"])
-        places = pc.index_in(joined(*terms.flatten().flatten()), value_set=known)
-        found_before = np.append(0, np.cumsum(places.is_valid().to_numpy(zero_copy_only=False)))
-        row_starts = np.append(0, np.cumsum(terms.value_lengths().to_numpy()))
-        slots = places.drop_null().to_numpy() + first_slot
-        return pa.ListArray.from_arrays(found_before[row_starts], slots)
-
-    return F.arrow_udf(slots_of, "array<int>")
+    return F.arrow_udf(slots_of, "array<int>")(*terms) if terms else F.array().cast("array<int>")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from churnloom.encoding.spec import FeatureSpec
 from churnloom.functions.text import tokens
 from churnloom.operators.ordering import with_rank
+from churnloom.operators.reshape import by_feature
 from churnloom.sources.scratch import stage
 
 MISSING_CATEGORY = "missing_value"
@@ -27,18 +28,17 @@ def category_sql(name: str) -> str:
     return f"coalesce(string(`{name}`), '{MISSING_CATEGORY}')"
 
 
-def terms_of(spec: FeatureSpec) -> Column:
-    """A row's array of (feature, term): its categories, then every occurrence of a token."""
-    categories = ", ".join(f"('{name}', {category_sql(name)})" for name in spec.nominal)
-    return F.concat(
-        F.expr(f"array({categories})").cast("array<struct<feature: string, term: string>>"),
-        *map(_tokens_of, spec.names("list")),
-    )
+def term_rows(rows: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
+    """The `keep` columns with `feature` and `term`, for each category and each occurrence of a token."""
+    terms = by_feature(rows, {name: category_sql(name) for name in spec.nominal}, "term", keep)
+    for name in spec.names("list"):
+        terms = terms.union(rows.select(*keep, F.lit(name), F.explode(tokens(name))))
+    return terms.withColumn("term", F.col("term").cast("string"))
 
 
-def term_rows(rows: DataFrame, spec: FeatureSpec, keep: Sequence[Column | str] = ()) -> DataFrame:
-    """The `keep` columns with `feature` and `term`, once for every term of every row."""
-    return rows.select(*keep, F.inline(terms_of(spec)))
+def term_columns(spec: FeatureSpec) -> list[Column]:
+    """One column per feature that has terms: a category, or an array of tokens."""
+    return [*(F.expr(category_sql(name)) for name in spec.nominal), *map(tokens, spec.names("list"))]
 
 
 @dataclass(frozen=True)
@@ -99,9 +99,3 @@ def per_feature(values: dict[str, int | str]) -> Column:
         return F.lit(None)
     cases = " ".join(f"WHEN '{name}' THEN {value!r}" for name, value in values.items())
     return F.expr(f"CASE feature {cases} END")
-
-
-def _tokens_of(name: str) -> Column:
-    return F.transform(
-        tokens(name), lambda token: F.struct(F.lit(name).alias("feature"), token.alias("term"))
-    )

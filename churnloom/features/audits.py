@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -9,8 +11,7 @@ from pyspark.sql import functions as F
 
 from churnloom.features import conditions, providers
 from churnloom.features.cohort import BY_ID
-from churnloom.operators.joins import flag_absent, join_blocks
-from churnloom.sources.scratch import local_table
+from churnloom.operators.joins import join_blocks
 from churnloom.sources.warehouse import Warehouse
 
 # For each source table, its key columns and the tables whose first column they point to.
@@ -33,45 +34,12 @@ LINKS = {
 
 
 def broken_links(warehouse: Warehouse) -> DataFrame:
-    """Per link between tables, how many rows have a null key or one that matches nothing.
-
-    Each source is scanned once for all its links and counted per key before the join, so a hot key
-    costs one row. Links and targets travel as small numbers and get their names back at the end.
-    """
-    links = [(table, column) for table, columns in LINKS.items() for column in columns]
-    targets = sorted({target for columns in LINKS.values() for target in columns.values()})
-
-    def used_keys(table: str) -> DataFrame:
-        uses = ", ".join(
-            f"{links.index((table, column))}, {targets.index(target)}, {column}"
-            for column, target in LINKS[table].items()
-        )
-        stacked = f"stack({len(LINKS[table])}, {uses}) AS (link, target, key)"
-        return warehouse.table(table).selectExpr(stacked)
-
-    def known_keys(table: str) -> DataFrame:
-        rows = warehouse.table(table)
-        return rows.selectExpr(f"{targets.index(table)} AS target", f"{rows.columns[0]} AS key")
-
-    used = reduce(DataFrame.union, map(used_keys, LINKS)).groupBy("link", "target", "key").count()
-    known = reduce(DataFrame.union, map(known_keys, targets))
-    unmatched = F.col("key").isNotNull() & (F.col("absent") == 1)
-    counts = (
-        flag_absent(used, known, ["target", "key"], "absent")
-        .groupBy("link")
-        .agg(
-            F.sum("count").alias("row_count"),
-            F.sum(F.when(F.col("key").isNull(), F.col("count"))).alias("null_rows"),
-            F.sum(F.when(unmatched, F.col("count"))).alias("unmatched_rows"),
-            F.count_if(unmatched).alias("unmatched_keys"),
-        )
-    )
-    names = local_table(
-        warehouse.spark,
-        [(number, *link) for number, link in enumerate(links)],
-        "link int, source_table string, source_column string",
-    )
-    return names.join(counts, "link", "left").drop("link").fillna(0)
+    """Per link between tables, how many rows have a null key or one that matches nothing."""
+    sources_of = defaultdict(list)
+    for table, columns in LINKS.items():
+        for column, target in columns.items():
+            sources_of[target].append((table, column))
+    return reduce(DataFrame.union, (_links_to(warehouse, *links) for links in sources_of.items()))
 
 
 def multiplied_members(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
@@ -90,3 +58,28 @@ def multiplied_members(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
     counts = (rows.groupBy(*BY_ID).agg(F.count("*").alias(name)) for name, rows in variants.items())
     members = join_blocks(sizes, counts, BY_ID).fillna(0, list(variants))
     return members.where(F.greatest("cohort_rows", *variants) > 1)
+
+
+def _links_to(warehouse: Warehouse, target: str, sources: Sequence[tuple[str, str]]) -> DataFrame:
+    """Tally a target's keys together with their uses. A hot key is then one row, and nothing is joined."""
+    origins = [(target, warehouse.table(target).columns[0]), *sources]
+    keys = (
+        warehouse.table(table).selectExpr(f"{column} AS key", f"{origin} AS origin")
+        for origin, (table, column) in enumerate(origins)
+    )
+    uses = (F.expr(f"count_if(origin = {origin}) AS uses{origin}") for origin in range(len(origins)))
+    tallies = reduce(DataFrame.union, keys).groupBy("key").agg(*uses)
+
+    lost = "key IS NOT NULL AND uses0 = 0"
+    lines = ", ".join(
+        f"""struct(
+            '{table}' AS source_table,
+            '{column}' AS source_column,
+            sum(uses{origin}) AS row_count,
+            sum(if(key IS NULL, uses{origin}, 0)) AS null_rows,
+            sum(if({lost}, uses{origin}, 0)) AS unmatched_rows,
+            count_if({lost} AND uses{origin} > 0) AS unmatched_keys
+        )"""
+        for origin, (table, column) in enumerate(sources, start=1)
+    )
+    return tallies.agg(F.expr(f"array({lines}) AS lines")).select(F.inline("lines")).fillna(0)

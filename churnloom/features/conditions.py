@@ -1,4 +1,8 @@
-"""Chronic conditions and heavy use of care in the snapshot month."""
+"""Chronic conditions and heavy use of care in the snapshot month.
+
+Findings carry no date to filter on, so they are thinned to the cohort's month keys before the join.
+That reads the cohort more than once; stage it first.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from churnloom.operators.joins import thin_to_keys
 from churnloom.sources.warehouse import Warehouse
 
 _RENAMED = {
@@ -31,7 +36,7 @@ def findings(warehouse: Warehouse) -> DataFrame:
 
 def profile(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
     """Each cohort row with each finding of its month, or with nulls if there is none."""
-    found = findings(warehouse)
+    found = thin_to_keys(findings(warehouse), cohort, "member_month_key")
     months = cohort.select("window_stop", "member_key", "member_month_key")
     return months.join(found, "member_month_key", "left").select(
         "window_stop", "member_key", *found.columns
@@ -43,5 +48,5 @@ def variants(
 ) -> DataFrame:
     """The different values that the profile's `columns` take for each member."""
     months = cohort.select(*by, "member_month_key").distinct()
-    found = findings(warehouse).select("member_month_key", *columns)
-    return months.join(found, "member_month_key", "left").drop("member_month_key").distinct()
+    found = thin_to_keys(findings(warehouse).select("member_month_key", *columns), cohort, "member_month_key")
+    return months.join(found.distinct(), "member_month_key", "left").drop("member_month_key").distinct()

@@ -45,10 +45,12 @@ def monthly_contacts(warehouse: Warehouse) -> DataFrame:
 
 
 def _cases(warehouse: Warehouse) -> DataFrame:
+    cases = warehouse.table("member_crm_case_fact")
+    if "history_length" not in cases.columns:
+        cases = cases.withColumn("history_length", F.size("history_steps"))
     return (
-        warehouse.table("member_crm_case_fact")
-        .where("member_key IS NOT NULL AND member_crm_case_detail_key IS NOT NULL")
+        cases.where("member_key IS NOT NULL AND member_crm_case_detail_key IS NOT NULL")
         .where("create_date_time IS NOT NULL")
-        .select("member_key", "create_date_time", F.size("history_steps").alias("contacts"))
+        .select("member_key", "create_date_time", F.col("history_length").alias("contacts"))
         .where("contacts > 0")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnloom.functions.dates import valid_on, year_month
 from churnloom.functions.geo import distance_km
-from churnloom.operators.joins import Dimension, broadcast_if_small, join_star
+from churnloom.operators.joins import Dimension, join_star
 from churnloom.sources.warehouse import Warehouse
 
 PRACTITIONER = "practitioner_provider_history_key"
@@ -99,13 +99,16 @@ def monthly_distances(warehouse: Warehouse) -> DataFrame:
 
 
 def _assignments(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
-    """The assignments with an organisation, cut down to the cohort's months before any shuffle."""
+    """The assignments with an organisation. The scan skips those dated outside the cohort's months."""
+    spans = cohort.groupBy("window_stop").agg(F.min(YEAR_MONTH), F.max(YEAR_MONTH)).collect()
+    wanted = [f"month_date_key BETWEEN {first * 100} AND {last * 100 + 99}" for _, first, last in spans]
+    malformed = "month_date_key NOT BETWEEN 10000000 AND 99999999"
     return (
         warehouse.table("member_pcp_month_fact")
-        .where(F.col("provider_organization_key").isNotNull())
+        .where(" OR ".join([*wanted, malformed]))
+        .where("provider_organization_key IS NOT NULL")
         .withColumn(YEAR_MONTH, year_month("month_date_key"))
         .drop("month_date_key", "provider_organization_key")
-        .join(broadcast_if_small(cohort.select(YEAR_MONTH).distinct()), YEAR_MONTH, "left_semi")
     )
 
 

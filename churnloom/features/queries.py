@@ -10,7 +10,7 @@ from churnloom.config import FIRST_WINDOW, LABEL
 from churnloom.features import audits, claims, conditions, enrolment, geography, providers
 from churnloom.features.cohort import label_members, select_cohort, still_enrolled
 from churnloom.features.contacts import cohort_contacts
-from churnloom.sources.scratch import stage
+from churnloom.sources.scratch import stage_as_table
 from churnloom.sources.warehouse import Warehouse
 
 WINDOWS = [FIRST_WINDOW]
@@ -41,13 +41,14 @@ def churn_label(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def condition_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cohort's chronic conditions, severities and usage flags in the snapshot month."""
-    return conditions.profile(*_open(spark, sf_dir)).drop("window_stop")
+    warehouse, cohort = _open(spark, sf_dir)
+    return conditions.profile(warehouse, stage_as_table(cohort)).drop("window_stop")
 
 
 def provider_attribution(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The cohort's practitioners, practices, organisations and regions in the snapshot month."""
     warehouse, cohort = _open(spark, sf_dir)
-    return providers.attribution(warehouse, stage(cohort)).drop("window_stop")
+    return providers.attribution(warehouse, stage_as_table(cohort)).drop("window_stop")
 
 
 def contact_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -118,7 +119,7 @@ def warehouse_link_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
 def member_fanout_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The members whose rows multiply in the feature build, and why."""
     warehouse, cohort = _open(spark, sf_dir)
-    return audits.multiplied_members(warehouse, stage(cohort)).drop("window_stop")
+    return audits.multiplied_members(warehouse, stage_as_table(cohort)).drop("window_stop")
 
 
 def _open(spark: SparkSession, location: str) -> tuple[Warehouse, DataFrame]:

@@ -12,9 +12,9 @@ from churnloom.features import claims, conditions, providers
 from churnloom.features.cohort import BY_ID, BY_KEY, label_members, select_cohort
 from churnloom.features.contacts import cohort_contacts
 from churnloom.features.geography import VULNERABILITY_RANKS
-from churnloom.operators.joins import join_blocks
+from churnloom.operators.joins import Dimension, join_blocks, join_star
 from churnloom.operators.reshape import normalize_types
-from churnloom.sources.scratch import stage
+from churnloom.sources.scratch import stage_as_table
 from churnloom.sources.warehouse import Warehouse
 
 MEMBER_FEATURES = (
@@ -80,7 +80,7 @@ def build_features(warehouse: Warehouse, windows: Sequence[ObservationWindow]) -
     combination. Every block is reduced to its distinct values or totals per member before it is
     joined, so repeated source rows never multiply.
     """
-    cohort = stage(select_cohort(warehouse, windows))
+    cohort = stage_as_table(select_cohort(warehouse, windows))
     outcomes = claims.settled(warehouse.rules)
 
     members = cohort.select(*BY_KEY, "member_id", *MEMBER_FEATURES, *_MEMBER_PLACE).distinct()
@@ -94,9 +94,9 @@ def build_features(warehouse: Warehouse, windows: Sequence[ObservationWindow]) -
         .join(claims.lookback_totals(warehouse, windows, outcomes), BY_ID, "left")
         .withColumns(claims.amounts_per_cohort_row(outcomes))
     )
+    by_id = Dimension(block_by_id, "member_id", within=["window_stop"])
     rows = (
-        join_blocks(members, blocks_by_key, BY_KEY)
-        .join(block_by_id, BY_ID)
+        join_blocks(join_star(members, [by_id], spread_by=["member_key"]), blocks_by_key, BY_KEY)
         .fillna({"contact_count": 0})
         .withColumn("distance_in_km", providers.distance_to_practitioner())
         .selectExpr("window_stop", *FEATURE_COLUMNS)

@@ -89,6 +89,7 @@ def _grow(rows: DataFrame, settings: Sequence[ForestSetting], seed: int) -> Tree
         maxDepth=max(setting.max_depth for setting in settings),
         minInstancesPerNode=settings[0].min_leaf_rows,
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         seed=seed,
     ).fit(rows)
     outputs = np.array([(setting.trees, setting.max_depth) for setting in settings])
@@ -117,6 +118,7 @@ def _as_ensemble(
         .toArrow()
         .sort_by([("tree", "ascending"), ("id", "ascending")])
     )
+    folder.delete()
     nodes = {name: table[name].to_numpy() for name in table.column_names}
     steps = np.stack([nodes["to_left"], nodes["to_right"]], axis=1)
     return TreeEnsemble(

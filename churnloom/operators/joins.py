@@ -13,15 +13,19 @@ from churnloom.sources.scratch import stage
 # A key on at least this share of a fact's rows is hot, so at most 100 keys are.
 HOT_KEY_SHARE = 0.01
 
+# A key filter has at most this many 64-bit words, which is enough for 33 million keys.
+MAX_FILTER_WORDS = 1 << 21
+
 _SALT = "_salt"
 
 
 class Dimension(NamedTuple):
-    """Rows to look up by a key column that has the same name in the fact table."""
+    """Rows to look up by a key, and by any `within` columns, named as in the fact table."""
 
     rows: DataFrame
     key: str
     how: str = "inner"
+    within: Sequence[str] = ()
 
 
 def join_star(
@@ -34,15 +38,15 @@ def join_star(
     the `spread_by` columns, and only its own dimension row is copied. A stream is joined plainly,
     as the size of its batches already bounds each task.
     """
-    large = [dimension.key for dimension in dimensions if not _fits_broadcast(dimension.rows)]
     hot_keys = {}
-    if large and not fact.isStreaming:
-        hot_keys = dict(zip(large, fact.freqItems(large, HOT_KEY_SHARE).first()))
+    if not fact.isStreaming and not is_small(fact):
+        large = [dimension.key for dimension in dimensions if not is_small(dimension.rows)]
+        hot_keys = dict(zip(large, fact.freqItems(large, HOT_KEY_SHARE).first())) if large else {}
     for dimension in dimensions:
         if hot := hot_keys.get(dimension.key):
             fact = _join_salted(fact, dimension, hot, spread_by)
         else:
-            fact = fact.join(*dimension)
+            fact = fact.join(dimension.rows, [*dimension.within, dimension.key], dimension.how)
     return fact
 
 
@@ -66,13 +70,38 @@ def broadcast_if_small(summary: DataFrame) -> DataFrame:
     the join before finding out. A summary that really is large is left to a shuffle join.
     """
     limit = _broadcast_limit(summary)
-    if limit < 0 or _fits_broadcast(summary):
+    if limit < 0 or is_small(summary):
         return summary
     staged = stage(summary)
     size = staged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
     return F.broadcast(staged) if (size or 0) <= limit else staged
 
 
+def thin_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Ahead of a shuffle join, drop most of the rows whose key is not wanted, and none of the others.
+
+    Few keys are broadcast as they are. Many each set one bit of a filter of bounded size, which is
+    broadcast in their place. With so many that most bits would be set, the rows are left alone.
+    """
+    if is_small(wanted.select(key)):
+        return rows.join(wanted, key, "left_semi")
+    keys = wanted.count()
+    if keys > 16 * MAX_FILTER_WORDS:
+        return rows
+    code = F.xxhash64(key)
+    word = F.pmod(F.shiftright(code, 6), min(keys // 4 + 1, MAX_FILTER_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(code, 64).cast("int"))
+    words = wanted.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    candidates = rows.select("*", word).join(F.broadcast(words), "_word")
+    return candidates.where(F.col("_bits").bitwiseAND(bit) != 0).drop("_word", "_bits")
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the rows' size is under the session's limit for broadcasts."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= _broadcast_limit(rows)
+
+
 def _join_salted(
     fact: DataFrame, dimension: Dimension, hot: Sequence[object], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -82,13 +111,8 @@ def _join_salted(
     salted = fact.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0))
     copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
     copied = dimension.rows.withColumn(_SALT, F.explode(copies))
-    return salted.join(copied, [dimension.key, _SALT], dimension.how).drop(_SALT)
+    return salted.join(copied, [*dimension.within, dimension.key, _SALT], dimension.how).drop(_SALT)
 
 
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_limit(rows)

@@ -7,13 +7,21 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnloom.functions.sketches import RANK_ACCURACY, sketched_quantiles
+from churnloom.operators.joins import broadcast_if_small, is_small
 from churnloom.operators.ordering import running_totals
 
+# A bracket reaches this far to each side of its quantile, which is several times the sketch's error.
+_BRACKET = 5 / RANK_ACCURACY
+
 
 def exact_quantiles(
     rows: DataFrame, value: str, quantiles: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
     """Each group's `row_count` and named quantiles, interpolated linearly. Nulls are skipped."""
+    rows = rows.select(*by, value).where(F.col(value).isNotNull())
+    if not is_small(rows):
+        rows = _flatten_between(rows, value, list(quantiles.values()), by)
     counted = running_totals(_value_counts(rows, value, by), [value], ["rows"], by)
     return counted.groupBy(*by).agg(
         F.sum("rows").alias("row_count"),
@@ -34,6 +42,27 @@ def equal_count_cuts(rows: DataFrame, value: str, bins: int, by: Sequence[str] =
     return counted.where(is_cut).select(*by, value)
 
 
+def _flatten_between(rows: DataFrame, value: str, quantiles: Sequence[float], by: Sequence[str]) -> DataFrame:
+    """Make all values between two wanted quantiles equal, so that few distinct ones are left to sort.
+
+    A sketch puts a narrow bracket around each quantile. A value outside the brackets moves to the
+    edge of the nearest one below, or to the very first edge, which changes no rank inside a bracket.
+    """
+    edges = [min(max(each + side, 0), 1) for each in sorted(quantiles) for side in (-_BRACKET, _BRACKET)]
+    grouped = rows.withColumn("group", F.struct(F.lit(0), *by))
+    brackets = (
+        grouped.groupBy("group")
+        .agg(sketched_quantiles(value, edges).alias("edges"), F.count("*").alias("size"))
+        .where(F.col("size") >= RANK_ACCURACY)
+    )
+    own, edge = F.col(value), F.col("edges")
+    reached = (F.when(own >= edge[low], F.least(own, edge[low + 1])) for low in range(0, len(edges), 2))
+    flattened = F.coalesce(F.greatest(edge[0], *reached), own)
+    if not by:
+        return rows.withColumn("edges", brackets.select("edges").scalar()).select(flattened.alias(value))
+    return grouped.join(broadcast_if_small(brackets), "group", "left").select(*by, flattened.alias(value))
+
+
 def _value_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("rows"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,14 @@ def per_window(
     )
 
 
+def by_feature(rows: DataFrame, values: Mapping[str, str], name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Long form: the `keep` columns once per `feature`, with its SQL expression's value as `name`."""
+    if not values:
+        return rows.selectExpr(*keep, "'' AS feature", f"NULL AS {name}").where("false")
+    wide = rows.selectExpr(*keep, *(f"{sql} AS `{feature}`" for feature, sql in values.items()))
+    return wide.unpivot(list(keep), None, "feature", name)
+
+
 def normalize_types(rows: DataFrame, nominal: Collection[str]) -> DataFrame:
     """Turn the nominal columns into text and NaN into null. Everything else stays as it is."""
 

@@ -58,6 +58,11 @@ class Folder:
         file_system, path = self._resolve()
         file_system.delete(path, True)
 
+    def delete_at_exit(self) -> None:
+        """Remove this folder when the application ends. Only for folders that it has made itself."""
+        file_system, path = self._resolve()
+        file_system.deleteOnExit(path)
+
     def write_note(self, name: str, content: Any) -> None:
         """Store a small JSON document. It appears whole or not at all, so it can mark a commit."""
         file_system, target = (self / name)._resolve()

@@ -45,6 +45,14 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage_as_table(rows: DataFrame) -> DataFrame:
+    """Like `stage`, but as Parquet: later steps read only their columns, and Spark knows the size."""
+    folder = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(folder.path)
+    folder.delete_at_exit()
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
 def local_table(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """A small table from values at hand. Passing it as Arrow spares starting Python workers."""
     declared = StructType.fromDDL(schema)

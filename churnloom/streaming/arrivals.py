@@ -42,4 +42,5 @@ class Arrivals:
         per_batch = max(1, math.ceil(rows.rdd.getNumPartitions() / batches))
         folder = scratch_folder(spark, "replay")
         rows.repartition(batches * per_batch).write.parquet(folder.path)
+        folder.delete_at_exit()
         return cls(folder.path, per_batch)

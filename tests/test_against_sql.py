@@ -18,6 +18,7 @@ SIZE_DEPENDENT = (
     "score_quantiles",
     "ranked_outreach_list",
     "encoded_feature_names",
+    "churn_by_segment",
 )
 
 

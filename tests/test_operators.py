@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnloom.operators import sampling
-from churnloom.operators.joins import Dimension, broadcast_if_small, flag_absent, join_star
+from churnloom.operators.joins import Dimension, broadcast_if_small, flag_absent, join_star, thin_to_keys
 from churnloom.operators.ordering import keep_first, running_totals, with_rank
 from churnloom.operators.quantiles import equal_count_cuts, exact_quantiles
 from churnloom.sources.scratch import local_table
@@ -85,6 +85,22 @@ def test_exact_quantiles(spark, grouped, as_if_large):
     assert_same_rows(found.collect(), expected)
 
 
+@pytest.mark.parametrize("by", [["group"], []])
+def test_quantiles_of_large_groups_are_still_exact(spark, as_if_large, by):
+    rows = spark.range(0, 90_001, numPartitions=6).selectExpr(
+        "CASE WHEN id % 3 = 0 THEN NULL WHEN id < 100 THEN 'tiny' ELSE 'large' END AS group",
+        "id",
+        "if(id % 4 = 0, 0.1D, sin(id)) AS value",
+    )
+    wanted = {"low": 0, "quarter": 0.25, "middle": 0.5, "beside_it": 0.5002, "upper": 0.9, "high": 1}
+    groups = groups_of(rows.collect()) if by else {None: rows.collect()}
+    expected = [
+        (len(own), *np.quantile([row.value for row in own], list(wanted.values())).tolist())
+        for own in groups.values()
+    ]
+    assert_same_rows(exact_quantiles(rows, "value", wanted, by).drop("group").collect(), expected)
+
+
 def test_cuts_are_even_and_few_values_are_all_cut(spark, as_if_large):
     rows = [("many", 0, float(n)) for n in range(100)] + [("few", 0, v) for v in [0.0] * 97 + [1.0, 2.0]]
     cuts = equal_count_cuts(as_table(spark, rows), "value", 4, by=["group"])
@@ -112,6 +128,11 @@ def test_a_summary_is_broadcast_only_if_measured_small(spark, configure, groups,
     assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast
 
 
+def test_thinning_keeps_every_wanted_key_and_few_others(spark, as_if_large):
+    kept = {row.id for row in thin_to_keys(spark.range(50_000), spark.range(0, 50_000, 50), "id").collect()}
+    assert kept >= set(range(0, 50_000, 50)) and len(kept) < 5000
+
+
 def test_flag_absent_does_not_multiply_rows(spark):
     others = local_table(spark, [[1], [1], [None]], "id long")
     assert_same_rows(flag_absent(spark.range(3), others, ["id"], "gone").collect(), [(0, 1), (1, 0), (2, 1)])

@@ -50,7 +50,7 @@ LEARNERS = {
             l2=0.01,
             # Three leavers weigh at most 6.75, so rarer terms could not fill a leaf anyway.
             min_term_rows=4,
-            overlap=5,
+            overlap=10,
         ),
         grid={},
         classifier=TreeEnsemble,

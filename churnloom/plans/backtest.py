@@ -20,7 +20,7 @@ from churnloom.plans.training import BY_SET, TrainingPlan, read_training_scores,
 from churnloom.session import run_together
 from churnloom.sources.folders import Folder
 from churnloom.sources.run_store import Run, RunStore
-from churnloom.sources.scratch import stage
+from churnloom.sources.scratch import stage, stage_as_table
 from churnloom.sources.stored_table import StoredTable
 from churnloom.sources.warehouse import Warehouse
 
@@ -72,7 +72,7 @@ def _once(folder: Folder, name: str, run_stage: Callable[[], str]) -> str:
 def _judge(store: RunStore, run: Run) -> DataFrame:
     known = read_training_scores(store, run.model_type, run.model_id)
     later = read_run_scores(store, run).withColumn("result_set", F.lit("future"))
-    scores = stage(known.unionByName(later.select(*known.columns)))
+    scores = stage_as_table(known.unionByName(later.select(*known.columns)))
     figures = stage(
         Sweep.of(scores, BY_SET).figures("row_count", "positives", "roc_auc", "best_threshold")
     )

@@ -14,7 +14,7 @@ from churnloom.functions.numbers import ratio
 from churnloom.operators.joins import broadcast_if_small
 from churnloom.sources.keyed_files import OUTCOME_SCHEMAS, pair_by_key
 from churnloom.sources.run_store import Run, RunStore
-from churnloom.sources.scratch import stage
+from churnloom.sources.scratch import stage, stage_as_table
 
 BY_RUN = ["run_id"]
 
@@ -39,7 +39,7 @@ def report_holdout(
     The line, the ROC curve and the threshold grids are also written to a new report in each run's
     folder.
     """
-    scores = stage(read_run_scores(store, run).drop(KEY))
+    scores = stage_as_table(read_run_scores(store, run).drop(KEY))
     sweep = Sweep.of(scores, BY_RUN)
     confusion = stage(thresholds.confusion_grid(scores, BY_RUN))
 

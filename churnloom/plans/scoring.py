@@ -18,7 +18,7 @@ from churnloom.session import run_together
 from churnloom.sources.folders import Folder
 from churnloom.sources.keyed_files import write_keyed, write_tables
 from churnloom.sources.run_store import Run, RunStore, new_id
-from churnloom.sources.scratch import stage
+from churnloom.sources.scratch import stage_as_table
 from churnloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,7 @@ def score_cohort(
 
     features = features_from(source, [window])
     keyed = features.select(row_key("*").alias(KEY), "*").drop("window_stop")
-    scored = stage(model.score(keyed))
+    scored = stage_as_table(model.score(keyed))
     ranked, *_ = run_together(
         folder.spark,
         [

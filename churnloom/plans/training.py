@@ -34,7 +34,7 @@ from churnloom.sources.csv_files import read_csv
 from churnloom.sources.folders import Folder
 from churnloom.sources.keyed_files import OUTCOME_SCHEMAS, pair_by_key, write_keyed, write_tables
 from churnloom.sources.run_store import RunStore, new_id
-from churnloom.sources.scratch import stage
+from churnloom.sources.scratch import stage, stage_as_table
 from churnloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,7 +83,7 @@ def prepare_training_set(
 ) -> DataFrame:
     """Stack the plan's yearly windows, split the members 80/20, and write both sets as CSV."""
     features = features_from(source, plan.first_window.yearly(plan.years))
-    members = stage(latest_per_member(features, plan.spec))
+    members = stage_as_table(latest_per_member(features, plan.spec))
     rows = stratified_split(members, seed=plan.seed).select(
         KEY, "window_stop", "result_set", *features.drop("window_stop").columns
     )
@@ -111,7 +111,7 @@ def train(
     found = search(
         in_set(rows, "train"), plan.model_type, plan.grid, plan.max_settings, plan.spec, plan.seed
     )
-    scored = stage(found.model.score(rows))
+    scored = stage_as_table(found.model.score(rows))
     summary, *_ = run_together(
         folder.spark,
         [

@@ -65,7 +65,9 @@ def _medians(rows: DataFrame, names: list[str]) -> dict[str, float]:
 
 def _with_scales(rows: DataFrame, rules: list[NumericRule]) -> list[NumericRule]:
     filled = by_feature(rows, {rule.name: rule.sql() for rule in rules}, "value").dropna()
-    moments = filled.groupBy("feature").agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
+    moments = filled.groupBy("feature").agg(
+        F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value")
+    )
     scaled = {rule.name: rule for rule in rules}
     for name, lowest, highest, mean, deviation in moments.collect():
         # Summing can leave a constant column a tiny deviation, so its range decides.

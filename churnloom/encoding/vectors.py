@@ -34,6 +34,11 @@ class Vectors(NamedTuple):
         dense = values.reshape(len(numbers), len(values) // max(len(numbers), 1))
         return cls(dense, pairs >> 32, pairs & 0xFFFFFFFF, counts.astype(float))
 
+    @classmethod
+    def from_table(cls, table: pa.Table) -> Vectors:
+        """Read a small table that has the encoder's two columns."""
+        return cls.from_arrow(table["numbers"].combine_chunks(), table["term_slots"].combine_chunks())
+
     @property
     def size(self) -> int:
         """The number of vectors."""

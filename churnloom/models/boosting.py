@@ -18,7 +18,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import functions as F
 
-from churnloom.models.classifiers import FittedSettings, TreeEnsemble
+from churnloom.models.classifiers import FittedSettings
 from churnloom.models.growing import BoostingSetting, GrowingEnsemble
 from churnloom.models.histograms import GRADIENT_UNITS, Cuts, add_trees, bin_rows, measure
 from churnloom.models.matrix import RowBlocks, TrainingMatrix
@@ -43,7 +43,7 @@ def fit_boosting(matrix: TrainingMatrix, settings: Sequence[BoostingSetting]) ->
     for setting in dict.fromkeys(settings):
         alike[replace(setting, trees=1, max_leaves=None)].append(setting)
 
-    cuts = candidate_cuts(matrix, min(setting.min_term_rows for setting in settings))
+    cuts = candidate_cuts(matrix, min(setting.fewest_leaf_rows for setting in settings))
     seedlings = [GrowingEnsemble(group, cuts, matrix) for group in alike.values()]
     grown = [ensemble for turn in _turns(seedlings) for ensemble in _grow(matrix, cuts, turn)]
 
@@ -53,7 +53,10 @@ def fit_boosting(matrix: TrainingMatrix, settings: Sequence[BoostingSetting]) ->
 
 
 def candidate_cuts(matrix: TrainingMatrix, min_rows: int) -> Cuts:
-    """Exact quantiles of numbers and token counts, and the presence of each term in enough rows."""
+    """Exact quantiles of numbers and token counts, and the presence of each term.
+
+    A term in fewer than `min_rows` rows could never fill a leaf, so leaving it out changes no split.
+    """
     encoder, rows = matrix.encoder, matrix.rows
     values = rows.selectExpr("posexplode(numbers) AS (slot, threshold)")
     if lists := encoder.spec.names("list"):

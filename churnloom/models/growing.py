@@ -19,7 +19,7 @@ MAX_DEPTH = 12
 
 @dataclass(frozen=True)
 class BoostingSetting:
-    """How to boost. A category or token in fewer than `min_term_rows` rows is never split on.
+    """How to boost.
 
     `overlap` is the number of trees started in each pass. They choose their upper splits before the
     trees just ahead of them are complete, which matters little while `overlap * learning_rate` is
@@ -36,7 +36,6 @@ class BoostingSetting:
     min_child_weight: float = 1.0
     min_gain: float = 0.0
     l2: float = 0.0
-    min_term_rows: int = 1
     overlap: int = 1
 
     def __post_init__(self) -> None:
@@ -52,6 +51,11 @@ class BoostingSetting:
         """The most leaves that a tree can have."""
         return min(self.max_leaves or math.inf, 2**self.max_depth)
 
+    @property
+    def fewest_leaf_rows(self) -> int:
+        """The fewest rows that can reach the child weight, as each adds at most a quarter of its own."""
+        return math.ceil(4 * self.min_child_weight / max(self.positive_weight, 1))
+
 
 class GrowingEnsemble:
     """The trees of settings that differ at most in their number of trees and their leaf cap.
@@ -64,7 +68,8 @@ class GrowingEnsemble:
     def __init__(self, settings: Sequence[BoostingSetting], cuts: Cuts, matrix: TrainingMatrix) -> None:
         self.settings, self.rules = settings, settings[0]
         self.cuts, self.seed = cuts, matrix.seed
-        self.base = math.log((self.rules.positive_weight * matrix.positives or 0.5) / (matrix.negatives or 0.5))
+        weighted_positives = self.rules.positive_weight * matrix.positives
+        self.base = math.log((weighted_positives or 0.5) / (matrix.negatives or 0.5))
         self.unit = max(self.rules.positive_weight, 1) / GRADIENT_UNITS
 
         heaps = (self.size, 2 << self.rules.max_depth)
@@ -142,17 +147,23 @@ class GrowingEnsemble:
         )
 
     def _growth(self, end: int) -> Growth:
-        nodes = self._nodes(slice(self.handed_over, end))
+        nodes, draw = self._nodes(slice(self.handed_over, end)), self.draw[self.finished : end]
         label_units = np.array([1, self.rules.positive_weight]) / self.unit
-        return Growth(self.margin_row, nodes, self.draw[self.finished : end], self.rules.row_share, label_units)
+        return Growth(self.margin_row, nodes, draw, self.rules.row_share, label_units)
 
     def _nodes(self, trees: slice) -> Nodes:
         live = _live(self.cut[trees])
         number = np.cumsum(live).reshape(live.shape) - 1
         (tree, node), cut = np.nonzero(live), self.cut[trees][live]
-        left = number[tree, np.where(cut >= 0, 2 * node, node)]
-        reaching = [int(tree[node >= 2 << depth].max(initial=-1)) + 1 for depth in range(self.rules.max_depth)]
-        return Nodes(number[:, 1].copy(), cut, left, self.value[trees][live], self.open[trees][live], reaching)
+        below = (tree[node >= 2 << depth] for depth in range(self.rules.max_depth))
+        return Nodes(
+            roots=number[:, 1].copy(),
+            cut=cut,
+            left=number[tree, np.where(cut >= 0, 2 * node, node)],
+            value=self.value[trees][live],
+            open=self.open[trees][live],
+            reaching=[int(deeper[-1]) + 1 for deeper in below if len(deeper)],
+        )
 
     def _split_open_nodes(self, sums: np.ndarray) -> np.ndarray:
         """Record each open node's best split, and give the growing heaps' hessians and gradients."""
@@ -185,8 +196,9 @@ class GrowingEnsemble:
         if self.rules.slot_share == 1:
             return True
         slots, slot_of_cut = np.unique(self.cuts.slot, return_inverse=True)
-        places = [np.random.default_rng([self.seed, *own]).permutation(len(slots)) for own in zip(trees, nodes)]
-        return np.array(places)[:, slot_of_cut] < self.rules.slot_share * len(slots)
+        draws = (np.random.default_rng([self.seed, tree, node]) for tree, node in zip(trees, nodes))
+        places = np.array([draw.permutation(len(slots)) for draw in draws])
+        return places[:, slot_of_cut] < self.rules.slot_share * len(slots)
 
     def _best_cuts(
         self, totals: np.ndarray, right: np.ndarray, offered: np.ndarray | bool

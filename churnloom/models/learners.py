@@ -48,8 +48,6 @@ LEARNERS = {
             min_child_weight=7.0,
             min_gain=2.0,
             l2=0.01,
-            # Three leavers weigh at most 6.75, so rarer terms could not fill a leaf anyway.
-            min_term_rows=4,
             overlap=10,
         ),
         grid={},
@@ -74,9 +72,9 @@ LEARNERS = {
         standardize=True,
     ),
     "leaf_capped_trees": Learner(
-        # Leaves are to hold about 20 rows, which at a churn rate of a tenth weigh 2.
+        # A child weight of 5 keeps at least 20 rows in every leaf.
         default=BoostingSetting(
-            trees=100, max_depth=4, learning_rate=0.1, max_leaves=10, min_child_weight=2.0, min_term_rows=20
+            trees=100, max_depth=4, learning_rate=0.1, max_leaves=10, min_child_weight=5.0
         ),
         grid={
             "trees": (10, 50, 100, 150, 200, 300),

@@ -115,8 +115,7 @@ def _solve(matrix: TrainingMatrix, problems: Sequence[_Problem]) -> list[KernelM
 
 def _landmarks(matrix: TrainingMatrix) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows with the lowest lots: the slots they use, their values and their squared distances."""
-    drawn = matrix.rows.orderBy("lot").limit(LANDMARKS).toArrow()
-    vectors = Vectors.from_arrow(*(drawn[name].combine_chunks() for name in ("numbers", "term_slots")))
+    vectors = Vectors.from_table(matrix.rows.orderBy("lot").limit(LANDMARKS).toArrow())
     slots = np.unique(vectors.entries()[1])
     landmarks = vectors.columns(slots)
     return slots, landmarks, squared_distances(vectors, slots, landmarks)

@@ -22,9 +22,9 @@ def exact_quantiles(
     rows = rows.select(*by, value).where(F.col(value).isNotNull())
     if not is_small(rows):
         rows = _flatten_between(rows, value, list(quantiles.values()), by)
-    counted = running_totals(_value_counts(rows, value, by), [value], ["rows"], by)
+    counted = running_totals(_value_counts(rows, value, by), [value], ["occurrences"], by)
     return counted.groupBy(*by).agg(
-        F.sum("rows").alias("row_count"),
+        F.sum("occurrences").alias("row_count"),
         *(_interpolated(value, quantile).alias(name) for name, quantile in quantiles.items()),
     )
 
@@ -34,11 +34,12 @@ def equal_count_cuts(rows: DataFrame, value: str, bins: int, by: Sequence[str] =
 
     A group with no more distinct values than bins is cut after every value but its last.
     """
-    counts = _value_counts(rows, value, by).withColumn("values", F.lit(1))
-    counted = running_totals(counts, [value], ["rows", "values"], by)
-    reached, total = F.col("running_rows"), F.col("total_rows")
-    fills_a_bin = F.floor(reached * bins / total) > F.floor((reached - F.col("rows")) * bins / total)
-    is_cut = (reached < total) & (fills_a_bin | (F.col("total_values") <= bins))
+    counts = _value_counts(rows, value, by).withColumn("distinct_values", F.lit(1))
+    counted = running_totals(counts, [value], ["occurrences", "distinct_values"], by)
+    reached, total = F.col("running_occurrences"), F.col("total_occurrences")
+    before = reached - F.col("occurrences")
+    fills_a_bin = F.floor(reached * bins / total) > F.floor(before * bins / total)
+    is_cut = (reached < total) & (fills_a_bin | (F.col("total_distinct_values") <= bins))
     return counted.where(is_cut).select(*by, value)
 
 
@@ -49,27 +50,27 @@ def _flatten_between(rows: DataFrame, value: str, quantiles: Sequence[float], by
     edge of the nearest one below, or to the very first edge, which changes no rank inside a bracket.
     """
     edges = [min(max(each + side, 0), 1) for each in sorted(quantiles) for side in (-_BRACKET, _BRACKET)]
-    grouped = rows.withColumn("group", F.struct(F.lit(0), *by))
+    grouped = rows.withColumn("_group", F.struct(F.lit(0), *by))
     brackets = (
-        grouped.groupBy("group")
-        .agg(sketched_quantiles(value, edges).alias("edges"), F.count("*").alias("size"))
-        .where(F.col("size") >= RANK_ACCURACY)
+        grouped.groupBy("_group")
+        .agg(sketched_quantiles(value, edges).alias("_edges"), F.count("*").alias("_size"))
+        .where(F.col("_size") >= RANK_ACCURACY)
     )
-    own, edge = F.col(value), F.col("edges")
+    own, edge = F.col(value), F.col("_edges")
     reached = (F.when(own >= edge[low], F.least(own, edge[low + 1])) for low in range(0, len(edges), 2))
     flattened = F.coalesce(F.greatest(edge[0], *reached), own)
     if not by:
-        return rows.withColumn("edges", brackets.select("edges").scalar()).select(flattened.alias(value))
-    return grouped.join(broadcast_if_small(brackets), "group", "left").select(*by, flattened.alias(value))
+        return rows.withColumn("_edges", brackets.select("_edges").scalar()).select(flattened.alias(value))
+    return grouped.join(broadcast_if_small(brackets), "_group", "left").select(*by, flattened.alias(value))
 
 
 def _value_counts(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("rows"))
+    return rows.where(F.col(value).isNotNull()).groupBy(*by, value).agg(F.count("*").alias("occurrences"))
 
 
 def _interpolated(value: str, quantile: float) -> Column:
-    place = (F.col("total_rows") - 1) * float(quantile)
-    first_place = F.col("running_rows") - F.col("rows")
+    place = (F.col("total_occurrences") - 1) * float(quantile)
+    first_place = F.col("running_occurrences") - F.col("occurrences")
     low = F.max(F.when(first_place <= F.floor(place), F.col(value)))
     high = F.max(F.when(first_place <= F.ceil(place), F.col(value)))
     fraction = F.max(place % 1)

@@ -53,7 +53,7 @@ MAY_REPEAT = {
 }
 
 # Deliberately awkward text, made up for the tests.
-ODD_TEXT = ["", " ", "missing_value", 'a,"b"\\', "two\nlines", "x\ry\r\n", "é \U0001f600", "￮", "#"]
+ODD_TEXT = ["", " ", "missing_value", 'a,"b"\\', "two\nlines", "x\ry\r\n", "é\u00a0\U0001f600", "\uffee", "#"]
 ODD_NUMBERS = [math.nan, math.inf, -math.inf, 0.0, -2.5]
 
 
@@ -68,8 +68,9 @@ def write_roughened_copy(source: Path, target: Path, share: float = 0.02) -> Non
         for place, field in enumerate(table.schema):
             if field.name not in protected:
                 odd = {pa.string(): ODD_TEXT, pa.float64(): ODD_NUMBERS}.get(field.type, []) + [None]
-                values = [chance.choice(odd) if chance.random() < share else v for v in table[place].to_pylist()]
-                table = table.set_column(place, field, pa.array(values, field.type))
+                values = table[place].to_pylist()
+                spoiled = [chance.choice(odd) if chance.random() < share else value for value in values]
+                table = table.set_column(place, field, pa.array(spoiled, field.type))
         rows = list(range(table.num_rows))
         if name in MAY_REPEAT:
             rows += chance.choices(rows, k=len(rows) // 20)
@@ -137,7 +138,8 @@ class TinyWarehouse:
         return key
 
     def county(self, key: int, rank: float) -> None:
-        self.add("county_svi", county_key=key, from_date=date(2000, 1, 1), thru_date=OPEN_END, rpl_themes=rank)
+        always = {"from_date": date(2000, 1, 1), "thru_date": OPEN_END}
+        self.add("county_svi", county_key=key, rpl_themes=rank, **always)
 
     def claim(
         self, member: dict, number: str | None, amount: int, on: date = date(2020, 1, 1), status: int = 2
@@ -213,7 +215,8 @@ def planted_rows(size: int, seed: int) -> list[tuple]:
         left = int(chance.random() < 1 / (1 + math.exp(-odds)))
         noise = [None, math.nan, math.inf][number % 3] if number % 20 == 0 else noise
         topics = "\t".join(["complaint"] * complaints + ["card"] * (number % 2)) or None
-        rows.append((f"{seed}-{number}", f"M{number}", distance, noise, calls or None, plan, "x", topics, left))
+        ids = (f"{seed}-{number}", f"M{number}")
+        rows.append((*ids, distance, noise, calls or None, plan, "x", topics, left))
     return rows
 
 

@@ -32,7 +32,7 @@ def matrix(spark):
 @pytest.fixture(scope="module")
 def local_rows(matrix):
     table = matrix.rows.toArrow()
-    vectors = Vectors.from_arrow(table["numbers"].combine_chunks(), table["term_slots"].combine_chunks())
+    vectors = Vectors.from_table(table)
     return vectors, table["quit_plan"].to_numpy()
 
 
@@ -128,7 +128,9 @@ def test_each_tree_draws_its_own_half_of_the_rows():
     assert (first.mean(), second.mean(), (first & second).mean()) == pytest.approx((0.5, 0.5, 0.25), abs=0.02)
 
 
-@pytest.mark.parametrize("change", [{"trees": 0}, {"max_depth": 13}, {"row_share": 0}, {"min_child_weight": 0}])
+@pytest.mark.parametrize(
+    "change", [{"trees": 0}, {"max_depth": 13}, {"row_share": 0}, {"min_child_weight": 0}]
+)
 def test_faulty_settings_are_refused(change):
     with pytest.raises(ValueError):
         replace(SAMPLED, **change)

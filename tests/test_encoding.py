@@ -16,7 +16,7 @@ SPEC = FeatureSpec.of(list=["topics"], nominal=["plan"], count=["calls"], interv
 SCHEMA = "features_id string, amount double, never double, calls long, plan string, topics string"
 TRAINING = [
     ("t1", 1.0, None, 4, "b", "b b A"),
-    ("t2", 2.0, math.nan, 4, "", "a b"),
+    ("t2", 2.0, math.nan, 4, "", "a\u00a0b"),
     ("t3", 3.0, math.inf, 4, "b", None),
     ("t4", 10.0, None, 4, None, " "),
     ("t5", math.nan, None, 4, "missing_value", ""),
@@ -52,7 +52,7 @@ def encoder(training):
 
 def dense_vectors(encoder, rows):
     table = encoder.transform(rows).toArrow()
-    vectors = Vectors.from_arrow(table["numbers"].combine_chunks(), table["term_slots"].combine_chunks())
+    vectors = Vectors.from_table(table)
     return dict(zip(table["features_id"].to_pylist(), vectors.columns(np.arange(encoder.width)).tolist()))
 
 

@@ -36,7 +36,8 @@ def test_zip_county_members(spark, location):
     rows = approx_zip_county_members(spark, location).collect()
     assert {row[:2]: row.member_estimate for row in rows} == pytest.approx(exact, rel=0.05, abs=2)
     assert all(row.version_count >= exact[row[:2]] for row in rows)
-    leaders = {row.zip_code: row for row in sorted(rows, key=lambda row: (row.member_estimate, -row.county_key))}
+    weakest_first = sorted(rows, key=lambda row: (row.member_estimate, -row.county_key))
+    leaders = {row.zip_code: row for row in weakest_first}
     assert {row for row in rows if row.is_modal} == set(leaders.values())
 
 

@@ -70,7 +70,8 @@ def test_degenerate_sets(spark):
         "tied": [(0.5, 1), (0.5, 0), (0.5, 0)],
         "stayer on top": [(0.9, 0), (0.6, 1), (0.1, 0)],
     }
-    figures = Sweep.of(sets_of(spark, sets), ["name"]).figures("roc_auc", "pr_auc", "best_threshold", "best_f1")
+    sweep = Sweep.of(sets_of(spark, sets), ["name"])
+    figures = sweep.figures("roc_auc", "pr_auc", "best_threshold", "best_f1")
     assert {row.name: row[1:] for row in figures.collect()} == {
         "leavers": (None, 1.0, 0.2, 1.0),
         "stayers": (None, None, 0.2, 0.0),

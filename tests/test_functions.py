@@ -46,7 +46,7 @@ def test_zip_codes_keep_zeros_and_ignore_padding(spark):
 
 
 def test_tokens_split_on_all_white_space(spark):
-    rows = [["b\tb A c:d\n"], [" "], [None]]
+    rows = [["b\tb\u00a0A\u2003c:d\n"], [" "], [None]]
     assert evaluate(spark, "text string", rows, tokens("text")) == [["b", "b", "A", "c:d"], [], []]
 
 

@@ -99,7 +99,7 @@ def test_kernel_margins_follow_the_exact_support_vector_machine(spark):
     (machine,) = fit_kernel_machines(matrix, [KernelSetting(0.1, 1.0)]).classifiers
 
     table = matrix.rows.toArrow()
-    vectors = Vectors.from_arrow(table["numbers"].combine_chunks(), table["term_slots"].combine_chunks())
+    vectors = Vectors.from_table(table)
     points, labels = vectors.columns(np.arange(matrix.encoder.width)), table["quit_plan"].to_numpy()
     kernel = 1 + np.exp(-0.1 * ((points[:, None] - points) ** 2).sum(axis=2))
     signs, limits, duals = 2 * labels - 1, 300 / np.bincount(labels)[labels], np.zeros(600)
@@ -127,7 +127,7 @@ def test_shuffle_importances_equal_shuffling_the_raw_column(spark, models, later
 
     def accuracy(rows):
         table = model.encoder.transform(local_table(spark, rows, PLANTED_SCHEMA)).toArrow()
-        vectors = Vectors.from_arrow(table["numbers"].combine_chunks(), table["term_slots"].combine_chunks())
+        vectors = Vectors.from_table(table)
         return ((model.classifier.margins(vectors)[:, 0] > 0) == table["quit_plan"].to_numpy()).mean()
 
     raw = {row.features_id: row.asDict() for row in later.collect()}

@@ -25,7 +25,7 @@ class Stopped(Exception):
 
 
 @pytest.fixture
-def stop_at_second_merge(monkeypatch):
+def interrupt(monkeypatch):
     """Make the second merge into any table fail once, either before or after it has been stored."""
 
     def arrange(after_storing):
@@ -44,10 +44,10 @@ def stop_at_second_merge(monkeypatch):
     return arrange
 
 
-def test_claim_totals_resume_and_take_in_later_loads_of_the_same_year(spark, rough, folder, stop_at_second_merge):
+def test_claim_totals_resume_and_take_in_later_loads_of_the_same_year(spark, rough, folder, interrupt):
     warehouse = Warehouse.from_parquet(spark, rough)
     lines = warehouse.table("claim_line_fact").where("load_date < '2019-06-15'")
-    merges = stop_at_second_merge(after_storing=True)
+    merges = interrupt(after_storing=True)
     with pytest.raises(Stopped):
         incremental.update_claim_totals(warehouse.with_table("claim_line_fact", lines), folder)
     incremental.update_claim_totals(warehouse, folder)
@@ -58,13 +58,14 @@ def test_claim_totals_resume_and_take_in_later_loads_of_the_same_year(spark, rou
     assert_matches_sql(totals, batch_sql.CLAIM_TOTALS_INCREMENTAL, rough)
 
 
-def test_training_rows_resume_with_windows_out_of_order(spark, rough, folder, stop_at_second_merge):
+def test_training_rows_resume_with_windows_out_of_order(spark, rough, folder, interrupt):
     features = read_table(spark, rough, "stored_features")
-    stop_at_second_merge(after_storing=False)
+    interrupt(after_storing=False)
     with pytest.raises(Stopped):
         incremental.update_training_rows(features.where("year(window_stop) > 2016"), folder)
     assert {row.window_stop.year for row in StoredTable(folder).read().collect()} == {2017}
-    assert_matches_sql(incremental.update_training_rows(features, folder), batch_sql.TRAINING_ROWS_UPSERT, rough)
+    finished = incremental.update_training_rows(features, folder)
+    assert_matches_sql(finished, batch_sql.TRAINING_ROWS_UPSERT, rough)
 
 
 def test_a_backfill_keeps_stored_windows_and_a_rebuild_replaces_only_its_own(spark, folder):
@@ -92,11 +93,11 @@ def test_a_backfill_keeps_stored_windows_and_a_rebuild_replaces_only_its_own(spa
     ("name", "after_storing"),
     [("claim_totals", True), ("churn_labels", False), ("zip_modal_county", True), ("latest_scores", True)],
 )
-def test_a_stream_resumes(spark, rough, folder, stop_at_second_merge, monkeypatch, name, after_storing):
+def test_a_stream_resumes(spark, rough, folder, interrupt, monkeypatch, name, after_storing):
     monkeypatch.setattr(sinks, "BATCHES_PER_REWRITE", 2)
     table, warehouse = LIVE_TABLES[name], Warehouse.from_parquet(spark, rough)
     arrivals = Arrivals.replay(spark, rough, table.source)
-    stop_at_second_merge(after_storing)
+    interrupt(after_storing)
     with pytest.raises(StreamingQueryException):
         table.start(warehouse, arrivals, folder).awaitTermination()
     assert table.read(folder).count() > 0
@@ -106,7 +107,7 @@ def test_a_stream_resumes(spark, rough, folder, stop_at_second_merge, monkeypatc
 
 
 @pytest.mark.parametrize("after_storing", [True, False])
-def test_an_appended_batch_is_never_doubled(spark, rough, folder, tmp_path, stop_at_second_merge, after_storing):
+def test_an_appended_batch_is_never_doubled(spark, rough, folder, tmp_path, interrupt, after_storing):
     members = pq.read_table(f"{rough}/member_dim.parquet")
     (tmp_path / "member_dim.parquet").mkdir()
     for start in range(0, members.num_rows, 150):
@@ -115,7 +116,7 @@ def test_an_appended_batch_is_never_doubled(spark, rough, folder, tmp_path, stop
     assert arrivals.path == str(tmp_path / "member_dim.parquet")
 
     sink, stream = sinks.AppendSink(folder), arrivals.stream(spark, "member_dim")
-    stop_at_second_merge(after_storing)
+    interrupt(after_storing)
     with pytest.raises(StreamingQueryException):
         sink.start(stream, lambda batch: batch).awaitTermination()
     sink.start(stream, lambda batch: batch).awaitTermination()

@@ -28,7 +28,7 @@ def amounts(spark, *rows):
 
 def test_keyed_files_read_back_exactly(spark, folder):
     # Text that tends to break CSV readers, made up for this test.
-    texts = [*ODD_TEXT, "01234", '"', '""', "\\", '\\"', "\t", "\n", "\r", "\r\n", "﻿", "\0", "null"]
+    texts = [*ODD_TEXT, "01234", '"', '""', "\\", '\\"', "\t", "\n", "\r", "\r\n", "\ufeff", "\0", "null"]
     texts += ["NaN", " padded ", "'", "x" * 100_000]
     numbers = [0.1 + 0.2, 1e-300, -1.7976931348623157e308, float("inf"), None]
     rows = [(text, text, numbers[n % 5], date(2020, 1, 1 + n), text, n % 2) for n, text in enumerate(texts)]

@@ -155,8 +155,8 @@ def test_the_command_line_scores_with_the_newest_model_and_judges_the_run(
     rough, features, root, run_folder, capsys
 ):
     before = sorted(run_folder.rglob("*"))
-    inputs = ["--warehouse", rough, "--features", features.folder.path, "--window", "2022-01-01", "2022-08-31"]
-    cli.main(["score", *inputs, "--models", str(root), "--run-date", "2024-01-01"])
+    inputs = ["--warehouse", rough, "--features", features.folder.path, "--models", str(root)]
+    cli.main(["score", *inputs, "--window", "2022-01-01", "2022-08-31", "--run-date", "2024-01-01"])
     run_id = capsys.readouterr().out.strip()
 
     cli.main(["holdout", "--models", str(root), "--run-id", run_id])
@@ -167,6 +167,18 @@ def test_the_command_line_scores_with_the_newest_model_and_judges_the_run(
         cli.main(["holdout", "--models", str(root), "--run-id", "unknown"])
 
 
+def test_the_command_line_trains_a_kernel_model_on_a_spec_of_ones_own(rough, features, tmp_path, capsys):
+    spec = tmp_path / "spec.csv"
+    spec.write_text("name,type\nmember_id,\nage,interval\ncontact_count,count\nstate_code,nominal\n")
+    inputs = ["--warehouse", rough, "--features", features.folder.path, "--models", str(tmp_path)]
+    model = ["--model-type", "kernel_svm", "--max-settings", "2", "--spec", str(spec)]
+    cli.main(["train", *inputs, "--window", "2020-01-01", "2020-08-31", *model])
+
+    training = tmp_path / "model_type=kernel_svm" / f"model_id={capsys.readouterr().out.strip()}" / "training"
+    assert len(read(training, "search")) == 2
+    assert set(read(training, "feature_importances").feature) == {"age", "contact_count", "state_code"}
+
+
 def test_streamed_scores_equal_batch_scores(spark, rough, root, model_folder, folder):
     arrivals = ["--arrivals", Arrivals.replay(spark, rough, "stored_features").path, "--files-per-batch", "1"]
     cli.main(["stream-scores", "--models", str(root), *arrivals, "--output", folder.path])

@@ -24,6 +24,7 @@ VULNERABILITY_RANKS = ("rpl_theme1", "rpl_theme2", "rpl_theme3", "rpl_theme4", "
 
 def county_votes(warehouse: Warehouse) -> DataFrame:
     """The address versions, current or not, that tie a full ZIP code to a known county."""
+    counties = broadcast_if_small(warehouse.table("county_svi").select("county_key"))
     return (
         warehouse.table("member_history_dim")
         .where(text_length("physical_zip_code") >= ZIP_LENGTH)
@@ -34,7 +35,7 @@ def county_votes(warehouse: Warehouse) -> DataFrame:
             "member_key",
             "update_date",
         )
-        .join(warehouse.table("county_svi").select("county_key"), "county_key", "left_semi")
+        .join(counties, "county_key", "left_semi")
     )
 
 
@@ -80,6 +81,7 @@ def modal_county_periods(warehouse: Warehouse) -> DataFrame:
     )
     in_county = Window.partitionBy("zip_code", "county_key").orderBy("since")
     in_zip = Window.partitionBy("zip_code").orderBy("since")
+    # Inverting the key makes the lower one win a tie.
     standing = F.struct("tally", F.bitwise_not("county_key"))
     return (
         new_members.withColumn("tally", F.sum("count").over(in_county))
@@ -103,7 +105,8 @@ def with_vulnerability(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
         F.col("county_key") == F.col("ranked_county"),
         valid_on(F.col(MONTH), "ranked_from", "ranked_thru"),
     ]
-    return rows.join(ranks, in_force, "left").drop("ranked_county", "ranked_from", "ranked_thru")
+    ranked = rows.join(broadcast_if_small(ranks), in_force, "left")
+    return ranked.drop("ranked_county", "ranked_from", "ranked_thru")
 
 
 def monthly_vulnerability(warehouse: Warehouse) -> DataFrame:

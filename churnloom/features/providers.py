@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from churnloom.functions.dates import valid_on, year_month
 from churnloom.functions.geo import distance_km
-from churnloom.operators.joins import Dimension, join_star
+from churnloom.operators.joins import Dimension, broadcast_if_small, join_star
 from churnloom.sources.warehouse import Warehouse
 
 PRACTITIONER = "practitioner_provider_history_key"
@@ -87,7 +87,7 @@ def monthly_distances(warehouse: Warehouse) -> DataFrame:
     return (
         assignments.distinct()
         .join(homes, ["member_key", "month_date"])
-        .join(_practitioners(warehouse), PRACTITIONER)
+        .join(broadcast_if_small(_practitioners(warehouse)), PRACTITIONER)
         .select(
             "member_key",
             "month_date",
@@ -113,7 +113,9 @@ def _assignments(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
 
 
 def _within_span(assignments: DataFrame, spans: DataFrame) -> DataFrame:
-    return assignments.join(spans, ["member_key", YEAR_MONTH]).where(valid_on(F.col("month_date")))
+    of_member = Dimension(spans, "member_key", within=[YEAR_MONTH])
+    paired = join_star(assignments, [of_member], spread_by=[PRACTITIONER, PRACTICE, "month_date"])
+    return paired.where(valid_on(F.col("month_date")))
 
 
 def _describe(warehouse: Warehouse, assignments: DataFrame) -> DataFrame:
@@ -123,8 +125,8 @@ def _describe(warehouse: Warehouse, assignments: DataFrame) -> DataFrame:
     )
     practitioners = _practitioners(warehouse).where(F.col("primary_specialty_key").isNotNull())
     return (
-        assignments.join(practitioners, PRACTITIONER)
-        .join(practices, PRACTICE)
+        assignments.join(broadcast_if_small(practitioners), PRACTITIONER)
+        .join(broadcast_if_small(practices), PRACTICE)
         .withColumn("provider_organization_name", F.upper("provider_organization_name"))
     )
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import threading
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -26,12 +26,16 @@ from churnloom.operators.quantiles import equal_count_cuts
 
 log = logging.getLogger(__name__)
 
+# Settings that differ at most in their number of trees and their leaf cap.
+Group = Sequence[BoostingSetting]
+
 BINS = 32
 
 # The most histogram cells one pass may gather. Models that need more are fitted in several turns.
 CELLS_PER_PASS = 1 << 25
 
-_PASSES_PER_MARGIN_UPDATE = 8
+# A single model that needs more cells than this in a pass is refused.
+MAX_CELLS = 1 << 27
 
 # Fits in several threads take turns between passes; interleaving their many small steps is far slower.
 _choosing_splits = threading.Lock()
@@ -43,16 +47,16 @@ def fit_boosting(matrix: TrainingMatrix, settings: Sequence[BoostingSetting]) ->
     for setting in dict.fromkeys(settings):
         alike[replace(setting, trees=1, max_leaves=None)].append(setting)
 
-    cuts = candidate_cuts(matrix, min(setting.fewest_leaf_rows for setting in settings))
-    seedlings = [GrowingEnsemble(group, cuts, matrix) for group in alike.values()]
-    grown = [ensemble for turn in _turns(seedlings) for ensemble in _grow(matrix, cuts, turn)]
+    min_rows = min(setting.fewest_leaf_rows for setting in settings)
+    cuts = candidate_cuts(matrix, min_rows, MAX_CELLS // max(map(_most_open_nodes, alike.values())))
+    grown = [ensemble for turn in _turns(alike.values(), cuts) for ensemble in _grow(matrix, cuts, turn)]
 
     in_output_order = (setting for ensemble in grown for setting in ensemble.settings)
     outputs = {setting: output for output, setting in enumerate(in_output_order)}
     return FittedSettings([ensemble.finish() for ensemble in grown], [outputs[each] for each in settings])
 
 
-def candidate_cuts(matrix: TrainingMatrix, min_rows: int) -> Cuts:
+def candidate_cuts(matrix: TrainingMatrix, min_rows: int, max_cuts: int = MAX_CELLS) -> Cuts:
     """Exact quantiles of numbers and token counts, and the presence of each term.
 
     A term in fewer than `min_rows` rows could never fill a leaf, so leaving it out changes no split.
@@ -71,33 +75,41 @@ def candidate_cuts(matrix: TrainingMatrix, min_rows: int) -> Cuts:
         .select("slot", F.lit(0.0))
     )
     cuts = equal_count_cuts(values, "threshold", BINS, by=["slot"]).union(common_terms)
-    if encoder.width * BINS > CELLS_PER_PASS and cuts.count() > CELLS_PER_PASS:
+    if encoder.width * BINS > max_cuts and cuts.count() > max_cuts:
         raise ValueError("The features have too many common categories and tokens to boost on")
     table = cuts.toArrow().sort_by([("slot", "ascending"), ("threshold", "ascending")])
     return Cuts(table["slot"].to_numpy(), table["threshold"].to_numpy())
 
 
-def _turns(ensembles: Sequence[GrowingEnsemble]) -> list[list[GrowingEnsemble]]:
+def _most_open_nodes(group: Group) -> int:
+    """A bound on the nodes that a group has open in one pass, should all its leaf caps come to matter."""
+    return len({setting.leaf_cap for setting in group}) * max(group[0].overlap, 1) * 2 ** group[0].max_depth
+
+
+def _turns(groups: Iterable[Group], cuts: Cuts) -> list[list[Group]]:
     turns, room = [], -1
-    for ensemble in ensembles:
-        if ensemble.most_cells > room:
+    for group in groups:
+        cells = _most_open_nodes(group) * len(cuts.slot)
+        if cells > room:
             turns.append([])
             room = CELLS_PER_PASS
-        turns[-1].append(ensemble)
-        room -= ensemble.most_cells
+        turns[-1].append(group)
+        room -= cells
     return turns
 
 
-def _grow(matrix: TrainingMatrix, cuts: Cuts, growing: list[GrowingEnsemble]) -> list[GrowingEnsemble]:
-    bases = np.array([ensemble.start(margin_row) for margin_row, ensemble in enumerate(growing)])
-    largest_sum = (matrix.negatives + matrix.positives) * GRADIENT_UNITS
-    dtype = np.int32 if largest_sum < 2**31 else np.int64
+def _grow(matrix: TrainingMatrix, cuts: Cuts, groups: Sequence[Group]) -> list[GrowingEnsemble]:
+    growing = [GrowingEnsemble(group, cuts, matrix, margin_row) for margin_row, group in enumerate(groups)]
+    bases = np.array([ensemble.base for ensemble in growing])
+    dtype = np.int32 if matrix.size * GRADIENT_UNITS < 2**31 else np.int64
+    # Until the margins are updated, every pass applies the finished trees again. That is cheap on few rows.
+    passes_per_update = 8 if matrix.size < 250_000 else 3
     grown, passes = [], 0
     with RowBlocks(matrix, partial(bin_rows, cuts=cuts, bases=bases)) as blocks:
         while growing:
             passes += 1
             with _choosing_splits:
-                if passes % _PASSES_PER_MARGIN_UPDATE == 0:
+                if passes % passes_per_update == 0:
                     finished = [each.hand_over(margin_row) for margin_row, each in enumerate(growing)]
                     blocks.update(partial(add_trees, cuts=cuts, growths=finished))
                 growths = [each.next_growth() for each in growing]

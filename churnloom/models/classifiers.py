@@ -25,6 +25,7 @@ send_with_tasks(__name__)
 # Rows are scored this many at a time, which keeps the dense working arrays small.
 SCORING_ROWS = 512
 
+_NODES_AT_A_TIME = 16_000
 _STORED_SCHEMA = "name string, dtype string, shape array<int>, values array<double>"
 
 
@@ -52,23 +53,27 @@ class TreeEnsemble:
 
     def scores(self, vectors: Vectors) -> np.ndarray:
         """The chance of leaving, with one row per vector and one column per output."""
-        used, column = self._used_slots
-        dense = vectors.columns(used).ravel()
-        row_starts = np.arange(vectors.size) * len(used)
-        nodes = np.repeat(self.roots[:, None], vectors.size, axis=1)
-        trees, depths = self.outputs.T
-        sums = np.empty((len(self.outputs), vectors.size))
-        for depth in range(1, depths.max() + 1):
-            goes_right = dense[row_starts + column[nodes]] > self.threshold[nodes]
-            nodes = self.children.ravel()[2 * nodes + goes_right]
-            if (stop_here := depths == depth).any():
-                sums[stop_here] = self.value[nodes].cumsum(axis=0)[trees[stop_here] - 1]
-        return np.clip(sums.T / trees, 0, 1) if self.base is None else sigmoid(self.base + sums.T)
+        dense = vectors.columns(self._used_slots[0])
+        rows = max(1, _NODES_AT_A_TIME // len(self.roots))
+        sums = np.vstack([self._sums(dense[start : start + rows]) for start in range(0, len(dense), rows)])
+        return np.clip(sums / self.outputs[:, 0], 0, 1) if self.base is None else sigmoid(self.base + sums)
 
     def predicts_leaving(self, vectors: Vectors) -> np.ndarray:
         """The first output's yes or no."""
         return self.scores(vectors)[:, 0] > 0.5
 
+    def _sums(self, dense: np.ndarray) -> np.ndarray:
+        """Walk all trees down together, adding up their values at each output's depth."""
+        column = self._used_slots[1]
+        row_starts = np.arange(0, dense.size, dense.shape[1])[:, None]
+        nodes, sums = self.roots, np.empty((len(dense), len(self.outputs)))
+        for depth in range(1, self.outputs[:, 1].max() + 1):
+            goes_right = dense.take(row_starts + column.take(nodes)) > self.threshold.take(nodes)
+            nodes = self.children.take(2 * nodes + goes_right)
+            for output in np.flatnonzero(self.outputs[:, 1] == depth):
+                sums[:, output] = self.value.take(nodes[:, : self.outputs[output, 0]]).sum(axis=1)
+        return sums
+
     @cached_property
     def _used_slots(self) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(np.maximum(self.slot, 0), return_inverse=True)

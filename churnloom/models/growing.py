@@ -65,9 +65,11 @@ class GrowingEnsemble:
     the rest of those before `started` are growing. An open node will be split after the next pass.
     """
 
-    def __init__(self, settings: Sequence[BoostingSetting], cuts: Cuts, matrix: TrainingMatrix) -> None:
+    def __init__(
+        self, settings: Sequence[BoostingSetting], cuts: Cuts, matrix: TrainingMatrix, margin_row: int
+    ) -> None:
         self.settings, self.rules = settings, settings[0]
-        self.cuts, self.seed = cuts, matrix.seed
+        self.cuts, self.seed, self.margin_row = cuts, matrix.seed, margin_row
         weighted_positives = self.rules.positive_weight * matrix.positives
         self.base = math.log((weighted_positives or 0.5) / (matrix.negatives or 0.5))
         self.unit = max(self.rules.positive_weight, 1) / GRADIENT_UNITS
@@ -78,7 +80,7 @@ class GrowingEnsemble:
         self.open = np.zeros(heaps, bool)
         self.open[:, 1] = True
         self.draw = np.random.default_rng(self.seed).integers(2**64, size=self.size, dtype=np.uint64) | 1
-        self.margin_row = self.handed_over = self.finished = self.started = self.expected_sums = 0
+        self.handed_over = self.finished = self.started = self.expected_sums = 0
 
     @property
     def size(self) -> int:
@@ -90,17 +92,6 @@ class GrowingEnsemble:
         """Whether all trees have been grown."""
         return self.finished >= self.size
 
-    @property
-    def most_cells(self) -> int:
-        """A bound on the histogram cells asked for in one pass, should every leaf cap come to matter."""
-        nodes = max(self.rules.overlap, 1) * 2**self.rules.max_depth
-        return len({setting.leaf_cap for setting in self.settings}) * nodes * len(self.cuts.slot)
-
-    def start(self, margin_row: int) -> float:
-        """Take a row of the blocks' margins, and give the value that it starts from."""
-        self.margin_row = margin_row
-        return self.base
-
     def hand_over(self, margin_row: int) -> Growth:
         """The newly finished trees, which the caller adds to make the given row of the margins."""
         finished = self._growth(self.finished)

@@ -59,6 +59,11 @@ class TrainingMatrix:
         )
         return cls(stage(rows), encoder, negatives, positives, seed)
 
+    @property
+    def size(self) -> int:
+        """The number of rows."""
+        return self.negatives + self.positives
+
 
 def partition_count(rows: int) -> int:
     """Balance the work inside each task against the cost of summing the tasks' results."""

@@ -29,6 +29,9 @@ send_with_tasks(__name__)
 LANDMARKS = 256
 CALIBRATION_FOLDS = 5
 
+# From this many rows on, one held-out fold has margins enough to fit the sigmoid.
+ONE_FOLD_ROWS = 100_000
+
 # The hinge's corner is smoothed over this width, which keeps the quadratic bound finite.
 _CORNER = 0.02
 
@@ -52,7 +55,7 @@ class KernelSetting:
 class _Problem(NamedTuple):
     gamma: float
     penalty: float
-    held_out_fold: int = -1
+    held_out_fold: int | None = None
 
 
 def fit_kernel_machines(matrix: TrainingMatrix, settings: Sequence[KernelSetting]) -> FittedSettings:
@@ -64,11 +67,12 @@ def fit_kernel_machines(matrix: TrainingMatrix, settings: Sequence[KernelSetting
 
 def fit_calibrated_machine(matrix: TrainingMatrix, setting: KernelSetting) -> KernelMachine:
     """Fit one setting, and its sigmoid on margins from fits that had not seen the row."""
-    problems = [_Problem(setting.gamma, setting.penalty, fold) for fold in range(-1, CALIBRATION_FOLDS)]
+    folds = CALIBRATION_FOLDS if matrix.size < ONE_FOLD_ROWS else 1
+    problems = [_Problem(setting.gamma, setting.penalty, fold) for fold in (None, *range(folds))]
     (machine,) = _solve(matrix, problems)
     margins = outputs_of(matrix.rows.sparkSession, [machine], "margins")
     own_fold = F.pmod("lot", F.lit(CALIBRATION_FOLDS)).cast("int")
-    held_out = matrix.rows.withColumn("margin", margins[own_fold + 1])
+    held_out = matrix.rows.where(own_fold < folds).withColumn("margin", margins[own_fold + 1])
     (fitted,) = fit_sigmoids(held_out, F.col("margin"), F.lit("kernel")).values()
     slope = max(fitted.slope, _LEAST_SLOPE)
     return replace(

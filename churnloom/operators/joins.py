@@ -13,10 +13,13 @@ from churnloom.sources.scratch import stage
 # A key on at least this share of a fact's rows is hot, so at most 100 keys are.
 HOT_KEY_SHARE = 0.01
 
+MAX_LOOKUP_BYTES = 32 << 20
+
 # A key filter has at most this many 64-bit words, which is enough for 33 million keys.
 MAX_FILTER_WORDS = 1 << 21
 
 _SALT = "_salt"
+_SALTS_PER_PARTITION = 4
 
 
 class Dimension(NamedTuple):
@@ -63,18 +66,18 @@ def flag_absent(rows: DataFrame, others: DataFrame, key: Sequence[str], flag: st
     return rows.join(present, list(key), "left").fillna({flag: 1})
 
 
-def broadcast_if_small(summary: DataFrame) -> DataFrame:
-    """Mark a summary for broadcast if its measured size is under the session's limit.
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a lookup with few, crowded keys for broadcast, provided that it is small.
 
     Spark takes an aggregate to be about as large as its input, and would shuffle the other side of
-    the join before finding out. A summary that really is large is left to a shuffle join.
+    the join before finding out, so a high estimate is checked by measuring. A lookup that really is
+    large is left to a shuffle join.
     """
-    limit = _broadcast_limit(summary)
-    if limit < 0 or is_small(summary):
-        return summary
-    staged = stage(summary)
+    if _estimated_bytes(lookup) <= MAX_LOOKUP_BYTES:
+        return F.broadcast(lookup)
+    staged = stage(lookup)
     size = staged.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(staged) if (size or 0) <= limit else staged
+    return F.broadcast(staged) if (size or 0) <= MAX_LOOKUP_BYTES else staged
 
 
 def thin_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -98,14 +101,14 @@ def thin_to_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the rows' size is under the session's limit for broadcasts."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= _broadcast_limit(rows)
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return _estimated_bytes(rows) <= limit
 
 
 def _join_salted(
     fact: DataFrame, dimension: Dimension, hot: Sequence[object], spread_by: Sequence[str]
 ) -> DataFrame:
-    salts = int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.col(dimension.key)
     is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
     salted = fact.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0))
@@ -114,5 +117,5 @@ def _join_salted(
     return salted.join(copied, [*dimension.within, dimension.key, _SALT], dimension.how).drop(_SALT)
 
 
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from churnloom.operators import joins
 from churnloom.session import build_session
 from churnloom.sources.folders import Folder
 from tests.builders import write_roughened_copy
@@ -21,6 +22,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many short jobs, for which the JVM's optimising compiler only costs time.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that any result which depends on the time zone shows up.
         "spark.sql.session.timeZone": "Pacific/Auckland",
@@ -65,8 +68,9 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, object]], Non
 
 
 @pytest.fixture
-def as_if_large(configure: Callable[[dict[str, object]], None]) -> None:
+def as_if_large(configure: Callable[[dict[str, object]], None], monkeypatch: pytest.MonkeyPatch) -> None:
     """Make Spark plan small inputs as it would large ones: no broadcasts and many partitions."""
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", -1)
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from churnloom.operators import sampling
+from churnloom.operators import joins, sampling
 from churnloom.operators.joins import Dimension, broadcast_if_small, flag_absent, join_star, thin_to_keys
 from churnloom.operators.ordering import keep_first, running_totals, with_rank
 from churnloom.operators.quantiles import equal_count_cuts, exact_quantiles
@@ -121,8 +121,8 @@ def test_a_hot_key_is_spread_without_changing_the_join(spark, as_if_large, how):
 
 
 @pytest.mark.parametrize(("groups", "is_broadcast"), [(10, True), (50_000, False)])
-def test_a_summary_is_broadcast_only_if_measured_small(spark, configure, groups, is_broadcast):
-    configure({"spark.sql.autoBroadcastJoinThreshold": 10_000})
+def test_only_a_small_lookup_is_broadcast(spark, as_if_large, monkeypatch, groups, is_broadcast):
+    monkeypatch.setattr(joins, "MAX_LOOKUP_BYTES", 10_000)
     rows = spark.range(100_000).withColumn("key", F.col("id") % groups)
     joined = rows.join(broadcast_if_small(rows.groupBy("key").count()), "key")
     assert ("BroadcastHashJoin" in joined._jdf.queryExecution().executedPlan().toString()) == is_broadcast

@@ -30,8 +30,8 @@ class NumericRule:
         """The expression for the filled and scaled value."""
         if self.fill is None:
             return "CAST(NULL AS double)"
-        filled = f"coalesce({finite_sql(self.name)}, {self.fill!r}D)"
-        return f"({filled} - {self.mean!r}D) / {self.deviation!r}D"
+        filled = f"coalesce({finite_sql(self.name)}, double('{self.fill}'))"
+        return f"({filled} - double('{self.mean}')) / double('{self.deviation}')"
 
 
 def finite_sql(name: str) -> str:

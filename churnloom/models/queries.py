@@ -108,6 +108,12 @@ def tree_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     return insight.split_importances(ChurnModel.fit(training, "boosted_trees"))
 
 
+def forest_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 25 encoded features that matter most to the random forest, as a second opinion."""
+    training = FeatureArchive.read(spark, sf_dir).training
+    return insight.split_importances(ChurnModel.fit(training, "random_forest"))
+
+
 def permutation_importances(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much accuracy the kernel model loses on the later rows when each input is shuffled."""
     archive = FeatureArchive.read(spark, sf_dir)

@@ -61,6 +61,7 @@ def score_cohort(
             lambda: _write_summaries(scored, folder),
         ],
     )
+    store.mark_scored(run, window=(str(window.start), str(window.stop)))
     return ScoringRun(run, ranked)
 
 

@@ -25,6 +25,15 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# One machine runs small tasks, which would spend their time clearing large memory pages, and its
+# default way of renaming a stream's files starts several processes for each file.
+LOCAL_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 MAX_CONCURRENT_STEPS = 8
 
 
@@ -32,10 +41,10 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session with the recommended settings. Leave `master` out under spark-submit."""
-    builder = SparkSession.builder.appName("churnloom")
+    builder = SparkSession.builder.appName("churnloom").config(map=RECOMMENDED_SETTINGS)
     if master:
-        builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+        builder = builder.master(master).config(map=LOCAL_SETTINGS if master.startswith("local") else {})
+    return builder.config(map=dict(settings or {})).getOrCreate()
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> list[Any]:

@@ -37,14 +37,14 @@ def standardize_numeric_features(spark: SparkSession, sf_dir: str) -> DataFrame:
 def one_hot_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's indicator for each nominal feature, with none for a category new to training."""
     archive = FeatureArchive.read(spark, sf_dir)
-    return Vocabulary.fit(archive.training, MEMBER_SPEC).one_hot(archive.rows, MEMBER_SPEC, KEY)
+    return Vocabulary.fit(archive.training, MEMBER_SPEC).one_hot(archive.rows, MEMBER_SPEC)
 
 
 def count_list_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every row's support topics as counts over the topics seen in training."""
     archive = FeatureArchive.read(spark, sf_dir)
     vocabulary = Vocabulary.fit(archive.training, TOPICS_SPEC)
-    return vocabulary.token_counts(archive.rows, "contact_topics", KEY)
+    return vocabulary.token_counts(archive.rows, "contact_topics")
 
 
 def encoded_feature_names(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from churnloom.config import KEY
 from churnloom.encoding.spec import FeatureSpec
 from churnloom.functions.text import tokens
+from churnloom.operators.joins import Dimension, join_star
 from churnloom.operators.ordering import with_rank
 from churnloom.operators.reshape import by_feature
 from churnloom.sources.scratch import stage
@@ -66,30 +68,31 @@ class Vocabulary:
         return self.size_bytes <= COPY_LIMIT_BYTES
 
     def index(self, rows: DataFrame, how: str) -> DataFrame:
-        """Join `term_index` to rows that have a `feature` and a `term`."""
-        terms = F.broadcast(self.terms) if self.is_small else self.terms
-        return rows.join(terms, ["feature", "term"], how)
+        """Join `term_index` to keyed rows that have a `feature` and a `term`."""
+        if self.is_small:
+            return rows.join(F.broadcast(self.terms), ["feature", "term"], how)
+        return join_star(rows, [Dimension(self.terms, "term", how, within=["feature"])], spread_by=[KEY])
 
-    def one_hot(self, rows: DataFrame, spec: FeatureSpec, key: str) -> DataFrame:
+    def one_hot(self, rows: DataFrame, spec: FeatureSpec) -> DataFrame:
         """For each row and nominal feature, which of its indicators is set; none if unseen."""
-        categories = term_rows(rows, FeatureSpec.of(nominal=spec.nominal), [key])
+        categories = term_rows(rows, FeatureSpec.of(nominal=spec.nominal), [KEY])
         return self.index(categories, "left").select(
-            key,
+            KEY,
             "feature",
             F.col("term").alias("category"),
             F.col("term_index").alias("category_index"),
             per_feature(self.widths).alias("width"),
         )
 
-    def token_counts(self, rows: DataFrame, name: str, key: str) -> DataFrame:
+    def token_counts(self, rows: DataFrame, name: str) -> DataFrame:
         """How often each row holds each known token of one list feature."""
         counts = (
-            term_rows(rows, FeatureSpec.of(list=[name]), [key])
-            .groupBy(key, "feature", "term")
+            term_rows(rows, FeatureSpec.of(list=[name]), [KEY])
+            .groupBy(KEY, "feature", "term")
             .agg(F.count("*").alias("token_count"))
         )
         return self.index(counts, "inner").selectExpr(
-            key, "term AS token", "term_index AS token_index", "token_count"
+            KEY, "term AS token", "term_index AS token_index", "token_count"
         )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from churnloom.config import DEFAULT_SEED, KEY, LABEL, SCORE
 from churnloom.encoding.vectors import Vectors
 from churnloom.evaluation.curves import Sweep
+from churnloom.functions.numbers import ratio
 from churnloom.models.churn_model import ChurnModel
 from churnloom.models.classifiers import SCORING_ROWS, TreeEnsemble, outputs_of
 from churnloom.models.matrix import partition_count
@@ -69,24 +70,22 @@ def shuffle_importances(
 
     encoded = stage(model.encoder.transform(rows).select(KEY, LABEL, "numbers", "term_slots"))
     partitions = partition_count(encoded.count() * shuffles * len(inputs))
-    drops = (
+    per_shuffle = (
         pair_with_donors(encoded, shuffles, seed)
         .repartition(partitions, "place")
         .mapInArrow(count_hits, "feature string, shuffle long, rows double, before double, after double")
         .groupBy("feature", "shuffle")
-        .agg(
-            F.expr("sum(before) / nullif(sum(rows), 0) AS accuracy"),
-            F.expr("sum(before - after) / nullif(sum(rows), 0) AS drop"),
-        )
+        .agg(F.sum("rows").alias("rows"), F.sum("before").alias("before"), F.sum("after").alias("after"))
     )
+    lost = F.col("before") - F.col("after")
     # The window sees one row per model input.
     by_size = Window.orderBy(F.abs("importance").desc(), "feature")
     return (
-        drops.groupBy("feature")
+        per_shuffle.groupBy("feature")
         .agg(
-            F.max("accuracy").alias("baseline_accuracy"),
-            F.avg("drop").alias("importance"),
-            F.stddev_pop("drop").alias("importance_std"),
+            ratio(F.sum("before"), F.sum("rows")).alias("baseline_accuracy"),
+            ratio(F.sum(lost), F.sum("rows"), if_empty=0.0).alias("importance"),
+            ratio(F.stddev_pop(lost), F.max("rows"), if_empty=0.0).alias("importance_std"),
         )
         .withColumn("importance_rank", F.row_number().over(by_size))
     )

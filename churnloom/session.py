@@ -25,10 +25,8 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-# One machine runs small tasks, which would spend their time clearing large memory pages, and its
-# default way of renaming a stream's files starts several processes for each file.
+# On a local disk, Spark's default way of renaming a stream's files starts several processes per file.
 LOCAL_SETTINGS = {
-    "spark.buffer.pageSize": "2m",
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

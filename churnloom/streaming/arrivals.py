@@ -33,7 +33,8 @@ class Arrivals:
     ) -> Arrivals:
         """A stored table's whole history, to arrive in at least this many batches.
 
-        A table with enough files is read where it lies. One with too few is first divided.
+        A table with enough files is read where it lies. One with too few is first divided into a
+        scratch copy, so a stream over it can be resumed only within this application.
         """
         rows = read_table(spark, location, table)
         files = len(rows.inputFiles())

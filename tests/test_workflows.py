@@ -15,14 +15,18 @@ from churnloom.features.plain_sql import features_of_year
 from churnloom.models.churn_model import ChurnModel
 from churnloom.plans import backtest as stages
 from churnloom.plans.feature_store import FeatureStore
+from churnloom.plans.plain_sql import TRAINING_ROWS_UPSERT
 from churnloom.plans.training import TrainingPlan, prepare_training_set
 from churnloom.sources.folders import Folder
 from churnloom.sources.run_store import RunStore
+from churnloom.sources.stored_table import StoredTable
 from churnloom.sources.warehouse import Warehouse, read_table
 from churnloom.streaming.arrivals import Arrivals
+from churnloom.streaming.live_tables import LIVE_TABLES
+from churnloom.streaming.plain_sql import STREAM_CONTACT_COUNTS
 from churnloom.streaming.sinks import AppendSink
 from tests.builders import pairwise_auc
-from tests.comparison import run_sql
+from tests.comparison import assert_matches_sql, run_sql
 
 PLAN = TrainingPlan(grid={"trees": (20, 60)})
 RUN_DATE = date(2023, 11, 22)
@@ -179,6 +183,15 @@ def test_the_command_line_trains_a_kernel_model_on_a_spec_of_ones_own(rough, fea
     assert set(read(training, "feature_importances").feature) == {"age", "contact_count", "state_code"}
 
 
+def test_the_command_line_keeps_stored_tables(spark, rough, folder):
+    arrivals = ["--arrivals", Arrivals.replay(spark, rough, "member_crm_case_fact").path]
+    cli.main(["stream", "contact_counts", "--warehouse", rough, *arrivals, "--output", folder.path])
+    assert_matches_sql(LIVE_TABLES["contact_counts"].read(folder), STREAM_CONTACT_COUNTS, rough)
+
+    cli.main(["training-rows", "--warehouse", rough, "--output", (folder / "rows").path])
+    assert_matches_sql(StoredTable(folder / "rows").read(), TRAINING_ROWS_UPSERT, rough)
+
+
 def test_streamed_scores_equal_batch_scores(spark, rough, root, model_folder, folder):
     arrivals = ["--arrivals", Arrivals.replay(spark, rough, "stored_features").path, "--files-per-batch", "1"]
     cli.main(["stream-scores", "--models", str(root), *arrivals, "--output", folder.path])

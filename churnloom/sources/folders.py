@@ -33,6 +33,11 @@ class Folder:
             folder /= f"{column}={text or _EMPTY_PARTITION}"
         return folder
 
+    def full_path(self) -> str:
+        """The location with its file system spelled out, so that it means the same on every machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         file_system, path = self._resolve()

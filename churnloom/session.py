@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, TypeVar
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -34,6 +35,8 @@ LOCAL_SETTINGS = {
 
 MAX_CONCURRENT_STEPS = 8
 
+Shared = TypeVar("Shared")
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -62,3 +65,17 @@ def run_together(spark: SparkSession, steps: Iterable[Callable[[], Any]]) -> lis
 def send_with_tasks(module_name: str) -> None:
     """Have a module's code travel with the tasks that use it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def share(spark: SparkSession, value: Shared) -> Callable[[], Shared]:
+    """Broadcast an object of bounded size, code and all. Each Python worker unpacks it once."""
+    broadcast = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def fetch() -> Shared:
+        held = broadcast.value
+        if "packed" in held:
+            held["value"] = pickle.loads(held["packed"])
+            del held["packed"]
+        return held["value"]
+
+    return fetch

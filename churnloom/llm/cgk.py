@@ -89,10 +89,12 @@ def _edit(windows: np.ndarray, edits: int, random: np.random.Generator) -> np.nd
     rows, width = windows.shape
     fresh = random.integers(2**64, size=(rows, 2 * width), dtype=np.uint64)
     is_edited = random.random(windows.shape).argsort(axis=1) < edits
-    inserts, deletes, substitutes = is_edited & (random.integers(3, size=windows.shape) == np.c_[:3][..., None])
+    kinds = random.integers(3, size=windows.shape)
+    inserts, deletes, substitutes = (is_edited & (kinds == kind) for kind in range(3))
 
     # Each symbol has a place for an inserted one before it. What follows the window is random too.
     doubled = np.stack([fresh[:, :width], np.where(substitutes, fresh[:, :width], windows)], axis=2)
     present = np.stack([inserts, ~deletes], axis=2).reshape(rows, -1)
     order = np.argsort(np.hstack([~present, np.zeros(windows.shape, bool)]), axis=1, kind="stable")
-    return np.take_along_axis(np.hstack([doubled.reshape(rows, -1), fresh[:, width:]]), order[:, :width], axis=1)
+    symbols = np.hstack([doubled.reshape(rows, -1), fresh[:, width:]])
+    return np.take_along_axis(symbols, order[:, :width], axis=1)

@@ -19,7 +19,8 @@ def connected_components(edges: DataFrame, work: Workspace) -> DataFrame:
         around = with_totals(_both_ways(links), "node", "other", least=F.min("other"))
         larger = around.where("other > node").selectExpr("other AS node", "least(least, node) AS other")
         below = with_totals(work.settle(larger.distinct()), "node", "other", least=F.min("other"))
-        links = work.settle(_downward(below.selectExpr("explode(array(node, other)) AS node", "least AS other")))
+        hooked = below.selectExpr("explode(array(node, other)) AS node", "least AS other")
+        links = work.settle(_downward(hooked))
     return links.withColumnRenamed("other", "root")
 
 

@@ -29,9 +29,10 @@ def forward_backward(emissions: np.ndarray, transitions: np.ndarray, bounds: np.
     lengths = np.diff(bounds)
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     chain_starts = bounds[np.argsort(-lengths, kind="stable")]
-    layout = chain_starts[ranges(np.zeros_like(running), running)] + np.repeat(np.arange(len(running)), running)
+    chains, places = ranges(np.zeros_like(running), running), np.repeat(np.arange(len(running)), running)
+    layout = chain_starts[chains] + places
     steps = [slice(*edges) for edges in pairwise(bounds_of(running).tolist())]
-    moves = [(slice(before.start, before.start + now.stop - now.start), now) for before, now in pairwise(steps)]
+    moves = [(slice(last.start, last.start + now.stop - now.start), now) for last, now in pairwise(steps)]
 
     passing, ones = np.exp(transitions - transitions.max()), np.ones((len(transitions), 1))
     potentials = np.exp(emissions - emissions.max(axis=1, keepdims=True), dtype=float)[layout]

@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.config import DEFAULT_SEED
-from churnloom.llm.batches import bounds_of, ranges, share, with_text_columns
+from churnloom.llm.batches import bounds_of, ranges, with_text_columns
 from churnloom.llm.cgk import Sketcher
 from churnloom.llm.edit_distance import closest_passage
 from churnloom.llm.frames import whole_text
 from churnloom.llm.words import HashFilter, Words, gram_hashes, of_letters_and_digits
 from churnloom.operators.ordering import running_totals
-from churnloom.session import send_with_tasks
+from churnloom.session import send_with_tasks, share
 from churnloom.sources.scratch import stage, stage_as_table
 
 send_with_tasks(__name__)
@@ -68,13 +68,14 @@ def find_contamination(
     """Add `matches` and `contaminated` to every row, replacing columns of those names.
 
     A match is an `item_id`, the passage's `start` and `end` in code points, and its `edits`. Of passages
-    of one item that overlap or adjoin, the closest is given. Texts and items of any length are searched
+    of one item that lie close together, the closest is given. Texts and items of any length are searched
     whole; null and empty ones match nothing. Repeated documents are each returned, repeated items count
     once, and an item's id may be null. With an empty benchmark, every document is clean.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text")).distinct()
-    sized = running_totals(items.withColumn("bytes", F.octet_length("text") + 1), ["item_id", "text"], ["bytes"])
+    items = items.withColumn("bytes", F.octet_length("text") + 1)
+    sized = running_totals(items, ["item_id", "text"], ["bytes"])
     block = F.expr(f"(running_bytes - bytes) DIV {setting.block_bytes}").alias("block")
     blocks = stage_as_table(sized.select("item_id", "text", block))
 
@@ -112,7 +113,8 @@ class BenchmarkIndex:
                 keys.append(sketcher.keys(words.hashes, starts).ravel())
                 pieces.append(np.tile(some.astype(np.int32), sketcher.key_count))
         order = np.argsort(keys := np.concatenate(keys))
-        self._keys, self._key_pieces, self._known_keys = keys[order], np.concatenate(pieces)[order], HashFilter(keys)
+        self._keys, self._key_pieces = keys[order], np.concatenate(pieces)[order]
+        self._known_keys = HashFilter(keys)
 
     def matches(self, texts: pa.Array) -> list[list[tuple[int | None, int, int, int]]]:
         """For each text, its matches as (item id, start, end, edits)."""
@@ -129,7 +131,10 @@ class BenchmarkIndex:
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
         """Per text and item with a common key, the words at which the item would start."""
-        known = {size: bounds_of(grams.may_hold(gram_hashes(words.hashes, size))) for size, grams in self._known_grams.items()}
+        known = {
+            size: bounds_of(grams.may_hold(gram_hashes(words.hashes, size)))
+            for size, grams in self._known_grams.items()
+        }
         guesses = defaultdict(set)
         for sketcher, edits in self._searches:
             for starts in _parts(_possible_starts(known, sketcher.window, edits), sketcher):
@@ -179,10 +184,13 @@ def _parts(values: np.ndarray, sketcher: Sketcher) -> Iterator[np.ndarray]:
 
 
 def _regions(guesses: list[int], size: int, max_edits: int) -> list[list[int]]:
-    """The stretches of words, merged where they overlap, that hold any match starting near a guess."""
-    regions = []
+    """The stretches of words, merged where they overlap, that hold any match near a guess.
+
+    Edits shift a match against its guess, and a window can collide though it is off by part of its size.
+    """
+    regions, margin = [], max_edits + min(size, MAX_WINDOW)
     for guess in guesses:
-        first, stop = guess - max_edits, guess + size + max_edits
+        first, stop = guess - margin, guess + size + margin
         if regions and first <= regions[-1][1]:
             regions[-1][1] = stop
         else:

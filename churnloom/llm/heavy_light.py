@@ -91,7 +91,8 @@ def _prefixes(sets: DataFrame, setting: JaccardSetting) -> DataFrame:
     )
     in_order = F.coalesce(F.concat(F.array_except("shingles", "common"), "common"), "shingles")
     prefix = F.slice(in_order, 1, (setting.slack() + setting.subset_size).cast("int"))
-    return sets.join(common, "set_id", "left").select("set_id", "n_shingles", F.explode(prefix).alias("shingle"))
+    ordered = sets.join(common, "set_id", "left")
+    return ordered.select("set_id", "n_shingles", F.explode(prefix).alias("shingle"))
 
 
 def _homes(prefixes: DataFrame, setting: JaccardSetting, work: Workspace) -> DataFrame:
@@ -101,7 +102,8 @@ def _homes(prefixes: DataFrame, setting: JaccardSetting, work: Workspace) -> Dat
         join_summary(prefixes, counts, "shingle", "set_id")
         .groupBy("set_id", "n_shingles")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("by_count"))
-        .selectExpr("set_id", "n_shingles", "sort_array(by_count) AS prefix", "element_at(by_count, -1) AS anchor")
+        .withColumns({"prefix": F.sort_array("by_count"), "anchor": F.element_at("by_count", -1)})
+        .drop("by_count")
     )
     sized = with_totals(work.settle(anchored), "anchor", "set_id", parts=setting.parts())
     return sized.withColumn("block", F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "parts")))
@@ -110,7 +112,8 @@ def _homes(prefixes: DataFrame, setting: JaccardSetting, work: Workspace) -> Dat
 def _meet(homes: DataFrame, keys: Column, setting: JaccardSetting) -> DataFrame:
     """Per set and block, the `hits`: how many of the set's keys the block has in a set of fitting size."""
     keyed = homes.select("set_id", "n_shingles", "block", F.explode(keys).alias("key"))
-    lists = keyed.groupBy("key", "block").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    sizes = F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")
+    lists = keyed.groupBy("key", "block").agg(*sizes)
     spread_lists = summarize(keyed, "key", "set_id").join(lists, "key")
     return (
         join_summary(keyed.drop("block"), spread_lists, "key", "set_id")

@@ -134,7 +134,8 @@ def _verify(sets: DataFrame, candidates: Candidates, setting: JaccardSetting) ->
         .agg(F.bool_or("visits").alias("visits"), F.bool_or(~F.col("visits")).alias("resides"))
     )
     meetings = seats.join(sets, "set_id").groupBy("block", "turn")
-    return meetings.applyInArrow(lambda seated: _links(seated, percent), "set_id bigint, root bigint, links bigint")
+    schema = "set_id bigint, root bigint, links bigint"
+    return meetings.applyInArrow(lambda seated: _links(seated, percent), schema)
 
 
 def _links(seated: pa.Table, percent: int) -> pa.Table:

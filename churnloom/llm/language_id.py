@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.config import DEFAULT_SEED
-from churnloom.llm.batches import bounds_of, ranges, share, with_text_columns
+from churnloom.llm.batches import bounds_of, ranges, with_text_columns
 from churnloom.llm.crf import forward_backward
 from churnloom.llm.words import Words, gram_hashes, mix, of_letters
-from churnloom.session import send_with_tasks
+from churnloom.session import send_with_tasks, share
 
 send_with_tasks(__name__)
 
@@ -104,7 +104,7 @@ class LanguageModel:
         if not self.languages or not len(words.starts):
             return {"lang_pred": [UNDETERMINED] * size, "score": [0.0] * size, "spans": [[]] * size}
         kinds, features = self._features(words, np.arange(len(words.starts)))
-        marginals = forward_backward(self._emissions(*features)[kinds], self.transitions, words.bounds).marginals
+        marginals, _ = forward_backward(self._emissions(*features)[kinds], self.transitions, words.bounds)
 
         has_letter = words.count_characters(words.classify(str.isalpha)) > 0
         shares = np.array([words.sum_per_text(own) for own in marginals.T]) / np.maximum(words.counts, 1)
@@ -126,7 +126,8 @@ class LanguageModel:
         # Every word stands between two marks, so that n-grams at its edges are its short affixes.
         bounds = bounds_of(lengths + 2)
         marked = np.ones(bounds[-1], np.uint64)
-        marked[ranges(bounds[:-1] + 1, lengths)] = words.spelling[ranges(words.spelling_starts[example], lengths)]
+        letters = words.spelling[ranges(words.spelling_starts[example], lengths)]
+        marked[ranges(bounds[:-1] + 1, lengths)] = letters
         marked, owners = mix(marked), np.repeat(each, lengths + 2)
         room = bounds[owners + 1] - np.arange(len(marked))
         found = [(owners[room >= size], gram_hashes(marked, size)[room >= size]) for size in GRAM_SIZES]
@@ -161,7 +162,7 @@ class LanguageModel:
             chains = truth.reshape(_CHAINS_PER_STEP, _WORDS_PER_CHAIN, count)
             per_kind = (np.bincount(kinds, own) for own in (truth - expected.marginals).T)
             gradients = (
-                np.array([np.bincount(slots, own[owners], 1 << FEATURE_BITS) for own in per_kind], np.float32),
+                np.float32([np.bincount(slots, own[owners], 1 << FEATURE_BITS) for own in per_kind]),
                 np.tensordot(chains[:, :-1], chains[:, 1:], ((0, 1), (0, 1))) - expected.transitions,
             )
             for values, summed, gradient in zip(parameters, squares, gradients):

@@ -99,7 +99,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words, cells = unmasked_words(batch["text"][part]), batch["cell"][part].to_numpy()
             hashes, width = terms_of(words), cells.max() + 1
             numbers, terms = pd.factorize(hashes.ravel())
-            in_texts, _ = np.unique(numbers.reshape(hashes.shape) * len(cells) + words.owners, return_counts=True)
+            in_texts = pd.unique((numbers.reshape(hashes.shape) * len(cells) + words.owners).ravel())
             number, owner = np.divmod(in_texts, len(cells))
             in_cells, texts = np.unique(number * width + cells[owner], return_counts=True)
             number, cell = np.divmod(in_cells, width)

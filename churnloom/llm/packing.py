@@ -22,10 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.llm.batches import bounds_of, share
+from churnloom.llm.batches import bounds_of
 from churnloom.llm.frames import whole_text
 from churnloom.llm.tokenizing import ENCODING_BATCH_BYTES, TextEncoder
-from churnloom.session import send_with_tasks
+from churnloom.session import send_with_tasks, share
 
 send_with_tasks(__name__)
 

@@ -21,13 +21,13 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from churnloom.config import DEFAULT_SEED
-from churnloom.llm.batches import BATCH_BYTES, share, slices_by_size, with_text_columns
+from churnloom.llm.batches import BATCH_BYTES, slices_by_size, with_text_columns
 from churnloom.llm.frames import sample_texts
 from churnloom.llm.label_model import LabelModel
 from churnloom.llm.quality_rules import RULES, Rule, votes_of
 from churnloom.llm.text_signals import with_signals
 from churnloom.llm.words import Words, between_spaces, gram_hashes, mix
-from churnloom.session import send_with_tasks
+from churnloom.session import send_with_tasks, share
 from churnloom.sources.scratch import stage
 
 send_with_tasks(__name__)

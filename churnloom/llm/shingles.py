@@ -40,12 +40,13 @@ def with_shingles(documents: DataFrame, size: int, share: float = 1.0) -> DataFr
             "shingles": pa.ListArray.from_arrays(bounds_of([*map(len, listed)]), np.concatenate(listed)),
         }
 
-    return with_text_columns(documents, compute, "n_shingles bigint, fingerprint binary, shingles array<bigint>")
+    schema = "n_shingles bigint, fingerprint binary, shingles array<bigint>"
+    return with_text_columns(documents, compute, schema)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     """Each text's distinct runs of `size` words, with A to Z in lower case. Fewer words are one shingle."""
-    words = Words(texts, between_spaces, lambda character: character.lower() if character.isascii() else character)
+    words = Words(texts, between_spaces, lambda letter: letter.lower() if letter.isascii() else letter)
     # Zeros between the texts keep a short text's shingle from reaching into the next.
     spaced = np.zeros(len(words.starts) + size * len(texts), np.uint64)
     spaced[np.arange(len(words.starts)) + size * words.owners] = words.hashes
@@ -53,7 +54,7 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
 
     starts = words.bounds[:-1] + size * np.arange(len(texts))
     counts = np.maximum(words.counts - size + 1, words.counts > 0)
-    in_order = (np.sort(shingles[start : start + count]) for start, count in zip(starts.tolist(), counts.tolist()))
+    in_order = (np.sort(shingles[start:end]) for start, end in zip(starts, starts + counts))
     return [np.concatenate([each[:1], each[1:][each[1:] != each[:-1]]]) for each in in_order]
 
 
@@ -71,7 +72,8 @@ def overlaps(sets: pa.ListArray, rows: np.ndarray, columns: np.ndarray) -> np.nd
     for part in np.split(rare, range(_LIST_LOOKUPS, len(rare), _LIST_LOOKUPS)):
         lengths = list_lengths[left_shingles[part]]
         holders = lists[ranges(list_starts[left_shingles[part]], lengths)]
-        shared += np.bincount(np.repeat(left_sets[part] * len(columns), lengths) + holders, minlength=len(shared))
+        cells = np.repeat(left_sets[part] * len(columns), lengths) + holders
+        shared += np.bincount(cells, minlength=len(shared))
 
     is_common = list_lengths > _SHORT_LIST
     dense_column = np.where(is_common, np.cumsum(is_common) - 1, -1)

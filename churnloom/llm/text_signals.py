@@ -34,11 +34,12 @@ SIGNALS = {
 def with_signals(documents: DataFrame) -> DataFrame:
     """Add the `SIGNALS` of each whole text. All are 0 for a null or blank text."""
     text = whole_text()
+    beyond_ascii_lower_case = F.regexp_replace(text, "[ a-z]+", "")
     parts = F.struct(
         F.array_remove(F.split(text, r"\s+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")).alias("lines"),
         # A few percent of ordinary prose, in which the single characters are then counted.
-        F.regexp_replace(F.regexp_replace(text, "[ a-z]+", ""), r"[\p{Ll}\s\p{Lo}\p{M}]+", "").alias("marked"),
+        F.regexp_replace(beyond_ascii_lower_case, r"[\p{Ll}\s\p{Lo}\p{M}]+", "").alias("marked"),
     )
     return with_fields(documents, _once(parts, _signals), list(SIGNALS))
 

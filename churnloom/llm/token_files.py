@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.llm.batches import share, slices_by_size
+from churnloom.llm.batches import slices_by_size
 from churnloom.llm.frames import whole_text
 from churnloom.llm.task_files import attempt_name, create_file, open_file
 from churnloom.llm.tokenizing import ENCODING_BATCH_BYTES, TextEncoder
 from churnloom.operators.ordering import running_totals
-from churnloom.session import send_with_tasks
+from churnloom.session import send_with_tasks, share
 from churnloom.sources.folders import Folder
 from churnloom.sources.scratch import stage_as_table
 

@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from churnloom.llm.batches import bounds_of, decoded
+from churnloom.llm.batches import decoded
 from churnloom.session import send_with_tasks
 
 send_with_tasks(__name__)
@@ -97,7 +97,8 @@ class TextEncoder:
         return found
 
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
-        is_plain, merge, spellings = self._plain_word.fullmatch, self._tokenizer.model.tokenize, self._spellings
+        is_plain, spellings = self._plain_word.fullmatch, self._spellings
+        merge = self._tokenizer.model.tokenize
         return [
             array(self._type_code, [token.id for token in merge(piece.translate(spellings))]).tobytes()
             if is_plain(piece)

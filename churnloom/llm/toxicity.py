@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.config import DEFAULT_SEED
-from churnloom.llm.batches import bounds_of, share, with_text_columns
+from churnloom.llm.batches import bounds_of, with_text_columns
 from churnloom.llm.frames import sample_texts
 from churnloom.llm.lexicon import LOOK_ALIKES, MIN_STRENGTH, Lexicon, learn_lexicons, terms_of, unmasked_words
 from churnloom.llm.words import Words
-from churnloom.session import send_with_tasks
+from churnloom.session import send_with_tasks, share
 from churnloom.sources.scratch import stage
 
 send_with_tasks(__name__)
@@ -74,7 +74,8 @@ class ToxicityFeatures:
         for number, lexicon in enumerate(self._learned):
             own = lexicon_numbers[words.owners] == number
             strengths[own] = lexicon.strengths(terms[:, own])
-        is_insult, is_you = (listed.strengths(terms[:1]) > 0 for listed in (self._insults, self._second_person))
+        is_insult = self._insults.strengths(terms[:1]) > 0
+        is_you = self._second_person.strengths(terms[:1]) > 0
         strengths[is_insult] = 1
 
         hits = {tier: words.sum_per_text(strengths >= tier) for tier in STRENGTH_TIERS}
@@ -102,7 +103,7 @@ class ToxicityFeatures:
 
         def compute(texts: pa.Array, numbers: pa.Array) -> dict[str, pa.Array]:
             table = np.column_stack(list(shared().of(texts, numbers.to_numpy()).values()))
-            return {"features": pa.ListArray.from_arrays(np.arange(len(table) + 1) * table.shape[1], table.ravel())}
+            return {"features": list(table)}
 
         listed = with_text_columns(rows, compute, "features array<double>", lexicon_number)
         return listed.withColumn("features", array_to_vector(F.col("features")))
@@ -143,7 +144,8 @@ class ToxicityModel:
         # Two sure cases anchor the ends, in case the held-out rows are few or all alike.
         anchors = documents.sparkSession.range(2).selectExpr("double(id) AS raw_score", "int(id) AS label")
         observed = _with_raw_score(held_out, trees).select("raw_score", "label").union(anchors)
-        return cls(lexicon, trees, IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(observed))
+        calibration = IsotonicRegression(featuresCol="raw_score", predictionCol="score").fit(observed)
+        return cls(lexicon, trees, calibration)
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Add `score`, the probability that the whole text is toxic, replacing a column of that name.

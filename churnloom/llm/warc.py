@@ -114,7 +114,8 @@ def read_warc(folder: Folder, with_payloads: bool = True, max_record_bytes: int
         listing = spark.read.options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         escaped = F.replace("path", F.lit("+"), F.lit("%2B"))
         paths = listing.load(folder.path, "binaryFile").select(F.url_decode(escaped).alias("path"))
-    return paths.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))).mapInArrow(read, _ENTRY_SCHEMA)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return paths.repartition(tasks).mapInArrow(read, _ENTRY_SCHEMA)
 
 
 def _responses_and_revisits(pages: DataFrame) -> DataFrame:
@@ -171,8 +172,9 @@ def _entries(location: str, max_record_bytes: int) -> Iterator[dict[str, Any]]:
         for found in salvage(file, max_record_bytes):
             place = {"archive": location, "offset": found.offset}
             if isinstance(found, Gap):
-                log.warning("Quarantined %d bytes at %d of %s: %s", found.length, found.offset, location, found.problem)
-                yield {**place, "record_type": QUARANTINED, "gap_bytes": found.length, "problem": found.problem}
+                log.warning("Quarantined in %s: %s", location, found)
+                details = {"gap_bytes": found.length, "problem": found.problem}
+                yield {**place, "record_type": QUARANTINED, **details}
             else:
                 yield {**place, **_describe(found)}
 

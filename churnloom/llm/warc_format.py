@@ -175,7 +175,8 @@ def _parse_fields(header: str) -> dict[str, str]:
     lines = [line.partition(":") for line in re.sub(r"\r\n[ \t]+", " ", header).split("\r\n")]
     fields = {name.lower(): value.strip(" \t") for name, _, value in lines}
     # A header that was cut off runs into the next record's, whose type then comes a second time.
-    if not all(colon for _, colon, _ in lines) or sum(name.lower() == "warc-type" for name, _, _ in lines) > 1:
+    types = sum(name.lower() == "warc-type" for name, _, _ in lines)
+    if types > 1 or not all(colon for _, colon, _ in lines):
         raise Damage("malformed header")
     return fields
 

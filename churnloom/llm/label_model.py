@@ -27,6 +27,9 @@ _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_ACCURACY_ON_GOOD = 0.98
 _PRIOR_ACCURACY_ON_BAD = 0.35
 
+# No voter is trusted beyond this, so that one objection alone cannot outweigh all the other votes.
+_MAX_ACCURACY_ON_GOOD = 0.99
+
 _TOLERANCE = 1e-9
 
 
@@ -68,6 +71,7 @@ def expectation_maximisation(patterns: np.ndarray, rows: np.ndarray) -> tuple[fl
     while True:
         good_share = estimate(good_rows.sum(), good_rows.sum() + bad_rows.sum(), _PRIOR_GOOD_SHARE)
         on_good = estimate(good_rows @ says_good, good_rows @ voted, _PRIOR_ACCURACY_ON_GOOD)
+        on_good = np.minimum(on_good, _MAX_ACCURACY_ON_GOOD)
         on_bad = estimate(bad_rows @ says_bad, bad_rows @ voted, _PRIOR_ACCURACY_ON_BAD)
 
         if_good, if_bad = _evidence(on_good, on_bad)

@@ -33,7 +33,11 @@ class Sweep:
     @classmethod
     def of(cls, scores: DataFrame, by: Sequence[str] = ()) -> Sweep:
         """Sweep the rows that have both a label and a usable score."""
-        counts = labelled(scores).groupBy(*by, SCORE).agg(*_label_counts())
+        return cls.of_counts(labelled(scores).groupBy(*by, SCORE).agg(*_label_counts()), by)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, by: Sequence[str] = ()) -> Sweep:
+        """Sweep one row per set and distinct score that has its `positives` and `negatives`."""
         points = running_totals(counts, [F.desc(SCORE)], ["positives", "negatives"], by)
         renamed = {"running_positives": "tp", "running_negatives": "fp"}
         return cls(points.withColumnsRenamed(renamed), by)

@@ -1,17 +1,16 @@
 """Gradient-boosted trees under log loss, grown from histograms that Spark sums over all rows.
 
-Splits and leaves are second-order (Chen and Guestrin, 2016). MLlib's boosting has no child weight,
-L2 penalty or cap on leaves, makes every row as wide as the vocabulary, and needs a job for each
-level of each tree of each model. Here one pass over the sparse rows serves any number of models,
-and successive trees overlap: a pass deepens every unfinished tree by a level and starts new ones.
+Splits and leaves are second-order (Chen and Guestrin, 2016), and each tree is finished before the next
+begins. MLlib's boosting has no child weight, L2 penalty or cap on leaves, makes every row as wide as the
+vocabulary, and needs a job for each level of each tree of each model. Here one pass over the sparse rows
+deepens the current tree of every setting on every fold.
 """
 
 from __future__ import annotations
 
 import logging
-import threading
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -20,43 +19,48 @@ from pyspark.sql import functions as F
 
 from churnloom.models.classifiers import FittedSettings
 from churnloom.models.growing import BoostingSetting, GrowingEnsemble
-from churnloom.models.histograms import GRADIENT_UNITS, Cuts, add_trees, bin_rows, measure
-from churnloom.models.matrix import RowBlocks, TrainingMatrix
+from churnloom.models.histograms import CELL_BYTES, Cuts, Histogrammer, Rules, Step, add_histograms
+from churnloom.models.matrix import Block, RowBlocks, TrainingMatrix, partition_count
 from churnloom.operators.quantiles import equal_count_cuts
+from churnloom.session import run_together, send_with_tasks, share
 
-log = logging.getLogger(__name__)
-
-# Settings that differ at most in their number of trees and their leaf cap.
-Group = Sequence[BoostingSetting]
+send_with_tasks(__name__)
 
-BINS = 32
-
-# The most histogram cells one pass may gather. Models that need more are fitted in several turns.
-CELLS_PER_PASS = 1 << 25
+log = logging.getLogger(__name__)
 
-# A single model that needs more cells than this in a pass is refused.
-MAX_CELLS = 1 << 27
+# The most histogram bytes that a pass may collect. Beyond that, executors choose the splits and send those.
+GATHERED_BYTES = 64 << 20
 
-# Fits in several threads take turns between passes; interleaving their many small steps is far slower.
-_choosing_splits = threading.Lock()
+# Until the blocks are rewritten, every pass repeats the steps since then. This bounds the rows moved by that.
+_REPEATED_ROWS = 1 << 17
+_STEPS_PER_UPDATE = (4, 32)
 
 
 def fit_boosting(matrix: TrainingMatrix, settings: Sequence[BoostingSetting]) -> FittedSettings:
     """Fit all settings. They share their trees for as long as their sizes and leaf caps allow."""
-    alike = defaultdict(list)
-    for setting in dict.fromkeys(settings):
-        alike[replace(setting, trees=1, max_leaves=None)].append(setting)
+    return fit_boosting_together([matrix], settings)[0]
+
 
-    min_rows = min(setting.fewest_leaf_rows for setting in settings)
-    cuts = candidate_cuts(matrix, min_rows, MAX_CELLS // max(map(_most_open_nodes, alike.values())))
-    grown = [ensemble for turn in _turns(alike.values(), cuts) for ensemble in _grow(matrix, cuts, turn)]
+def fit_boosting_together(
+    matrices: Sequence[TrainingMatrix], settings: Sequence[BoostingSetting]
+) -> list[FittedSettings]:
+    """Fit all settings on each matrix, such as the folds of a search, in the same passes."""
+    alike = defaultdict(lambda: defaultdict(list))
+    for setting in dict.fromkeys(settings):
+        alike[setting.bins][replace(setting, trees=1, max_leaves=None)].append(setting)
 
-    in_output_order = (setting for ensemble in grown for setting in ensemble.settings)
-    outputs = {setting: output for output, setting in enumerate(in_output_order)}
-    return FittedSettings([ensemble.finish() for ensemble in grown], [outputs[each] for each in settings])
+    fitted = [([], []) for _ in matrices]
+    for groups in alike.values():
+        plant = [partial(_Grove, matrix, list(groups.values())) for matrix in matrices]
+        groves = run_together(matrices[0].rows.sparkSession, plant)
+        _grow(groves)
+        for (classifiers, in_output_order), grove in zip(fitted, groves):
+            classifiers += [ensemble.finish(grove.cuts) for ensemble in grove.grown]
+            in_output_order += [setting for ensemble in grove.grown for setting in ensemble.settings]
+    return [FittedSettings(classifiers, [*map(order.index, settings)]) for classifiers, order in fitted]
 
 
-def candidate_cuts(matrix: TrainingMatrix, min_rows: int, max_cuts: int = MAX_CELLS) -> Cuts:
+def candidate_cuts(matrix: TrainingMatrix, min_rows: int, bins: int = BoostingSetting.bins) -> Cuts:
     """Exact quantiles of numbers and token counts, and the presence of each term.
 
     A term in fewer than `min_rows` rows could never fill a leaf, so leaving it out changes no split.
@@ -67,57 +71,119 @@ def candidate_cuts(matrix: TrainingMatrix, min_rows: int, max_cuts: int = MAX_CE
         tokens = rows.select("lot", F.explode("term_slots").alias("slot"))
         counts = tokens.where(F.col("slot") >= encoder.slots[lists[0]].start).groupBy("lot", "slot")
         values = values.union(counts.count().drop("lot"))
-    common_terms = (
+    terms = (
         rows.select(F.explode(F.array_distinct("term_slots")).alias("slot"))
         .groupBy("slot")
         .count()
         .where(F.col("count") >= min_rows)
         .select("slot", F.lit(0.0))
     )
-    cuts = equal_count_cuts(values, "threshold", BINS, by=["slot"]).union(common_terms)
-    if encoder.width * BINS > max_cuts and cuts.count() > max_cuts:
-        raise ValueError("The features have too many common categories and tokens to boost on")
+    cuts = equal_count_cuts(values, "threshold", bins, by=["slot"]).union(terms)
     table = cuts.toArrow().sort_by([("slot", "ascending"), ("threshold", "ascending")])
     return Cuts(table["slot"].to_numpy(), table["threshold"].to_numpy())
 
 
-def _most_open_nodes(group: Group) -> int:
-    """A bound on the nodes that a group has open in one pass, should all its leaf caps come to matter."""
-    return len({setting.leaf_cap for setting in group}) * max(group[0].overlap, 1) * 2 ** group[0].max_depth
-
-
-def _turns(groups: Iterable[Group], cuts: Cuts) -> list[list[Group]]:
-    turns, room = [], -1
-    for group in groups:
-        cells = _most_open_nodes(group) * len(cuts.slot)
-        if cells > room:
-            turns.append([])
-            room = CELLS_PER_PASS
-        turns[-1].append(group)
-        room -= cells
-    return turns
-
-
-def _grow(matrix: TrainingMatrix, cuts: Cuts, groups: Sequence[Group]) -> list[GrowingEnsemble]:
-    growing = [GrowingEnsemble(group, cuts, matrix, margin_row) for margin_row, group in enumerate(groups)]
-    bases = np.array([ensemble.base for ensemble in growing])
-    dtype = np.int32 if matrix.size * GRADIENT_UNITS < 2**31 else np.int64
-    # Until the margins are updated, every pass applies the finished trees again. That is cheap on few rows.
-    passes_per_update = 8 if matrix.size < 250_000 else 3
-    grown, passes = [], 0
-    with RowBlocks(matrix, partial(bin_rows, cuts=cuts, bases=bases)) as blocks:
-        while growing:
+class _Grove:
+    """The ensembles on one matrix, and the steps that its stored blocks have not taken yet."""
+
+    def __init__(self, matrix: TrainingMatrix, groups: Sequence[Sequence[BoostingSetting]]) -> None:
+        self.matrix = matrix
+        min_rows = min(group[0].fewest_leaf_rows for group in groups)
+        self.cuts = candidate_cuts(matrix, min_rows, groups[0][0].bins)
+        self.growing, self.grown, self.steps = [GrowingEnsemble(group, matrix) for group in groups], [], []
+
+    def orders(self) -> tuple:
+        """What the next pass needs, as plain values: the pending steps, the rules and the open nodes."""
+        numbers = [[getattr(each.rules, name) for each in self.growing] for name in Rules._fields[:-1]]
+        draws = np.array([each.draw for each in self.growing], np.uint64)
+        return list(self.steps), (*np.array(numbers, float), draws), [each.open for each in self.growing]
+
+    def most_bytes(self) -> int:
+        """A bound on the histograms of one task in the next pass."""
+        return CELL_BYTES * (len(self.cuts.slot) + 1) * sum(len(each.open) for each in self.growing)
+
+    def deepen(self, best_splits: Sequence[tuple]) -> None:
+        """Take in one pass's splits."""
+        per_ensemble = defaultdict(list)
+        for number, *split in best_splits:
+            per_ensemble[number].append(split)
+        before, self.growing = self.growing, []
+        source, splits, leaves, values = [], [], [], []
+        for number, ensemble in enumerate(before):
+            for growth in ensemble.deepen(per_ensemble[number]):
+                if growth.ensemble.is_complete:
+                    self.grown.append(growth.ensemble)
+                    continue
+                splits += [(len(source), node, cut) for node, cut in growth.splits]
+                leaves += [(len(source), node) for node in growth.values]
+                values += growth.values.values()
+                source.append(number)
+                self.growing.append(growth.ensemble)
+        tables = np.array(splits, int).reshape(-1, 3), np.array(leaves, int).reshape(-1, 2)
+        self.steps.append(tuple(Step(np.array(source, int), *tables, np.array(values))))
+
+
+class _Tasks:
+    """What executors do in a pass. It is broadcast once, so that a pass sends only the groves' orders."""
+
+    def __init__(self, workers: Sequence[Histogrammer]) -> None:
+        self.workers = workers
+
+    def advance(self, grove: int, block: Block, orders: Sequence[tuple]) -> Block:
+        return self.workers[grove].advance(block, orders[grove][0])
+
+    def measure(self, grove: int, block: Block, orders: Sequence[tuple], apart: bool) -> Iterator[tuple]:
+        """Histograms by grove and, if they are to be summed `apart`, by ensemble."""
+        _, rules, open_nodes = orders[grove]
+        if open_nodes:
+            parts = self.workers[grove].measure(self.advance(grove, block, orders), Rules(*rules), open_nodes)
+            for number, part in enumerate(parts if apart else [np.concatenate(list(parts))]):
+                yield (grove, number), part
+
+    def add(self, histograms: Sequence[np.ndarray]) -> np.ndarray:
+        return add_histograms(histograms)
+
+    def choose(self, key: tuple[int, int], histogram: np.ndarray, orders: Sequence[tuple]) -> list[tuple]:
+        return self.workers[key[0]].best_splits(histogram, Rules(*orders[key[0]][1]))
+
+
+def _grow(groves: Sequence[_Grove]) -> None:
+    local = _Tasks([Histogrammer(grove.cuts, grove.matrix.encoder.width) for grove in groves])
+    tasks = share(groves[0].matrix.rows.sparkSession, local)
+    sources = [
+        (grove.matrix, partial(worker.bin_rows, bases=np.array([each.base for each in grove.growing])))
+        for grove, worker in zip(groves, local.workers)
+    ]
+    rows_per_task = max(grove.matrix.size / partition_count(grove.matrix.size) for grove in groves)
+
+    def store_steps() -> None:
+        orders = [grove.orders() for grove in groves]
+        blocks.update(lambda grove, block: tasks().advance(grove, block, orders))
+        for grove in groves:
+            grove.steps.clear()
+
+    def find_splits() -> dict[tuple[int, int], list[tuple]]:
+        orders = [grove.orders() for grove in groves]
+        apart = sum(grove.most_bytes() * count for grove, count in zip(groves, blocks.tasks)) > GATHERED_BYTES
+
+        def measure(grove: int, block: Block) -> Iterator[tuple]:
+            return tasks().measure(grove, block, orders, apart)
+
+        def add(histograms: Sequence[np.ndarray]) -> np.ndarray:
+            return tasks().add(histograms)
+
+        if apart:
+            return blocks.reduce(measure, add, lambda key, total: tasks().choose(key, total, orders))
+        return {key: local.choose(key, total, orders) for key, total in blocks.gather(measure, add).items()}
+
+    passes = 0
+    with RowBlocks(sources) as blocks:
+        while ensembles := max(len(grove.growing) for grove in groves):
             passes += 1
-            with _choosing_splits:
-                if passes % passes_per_update == 0:
-                    finished = [each.hand_over(margin_row) for margin_row, each in enumerate(growing)]
-                    blocks.update(partial(add_trees, cuts=cuts, growths=finished))
-                growths = [each.next_growth() for each in growing]
-            sums = blocks.sum(partial(measure, cuts=cuts, growths=growths), dtype)
-            with _choosing_splits:
-                shares = np.split(sums, np.cumsum([each.expected_sums for each in growing]))
-                deepened = [new for each, share in zip(growing, shares) for new in each.deepen(share)]
-            grown += [each for each in deepened if each.is_complete]
-            growing = [each for each in deepened if not each.is_complete]
-    log.info("Boosted %d ensembles over %d cuts in %d passes", len(grown), len(cuts.slot), passes)
-    return grown
+            most_steps = np.clip(_REPEATED_ROWS / (ensembles * rows_per_task), *_STEPS_PER_UPDATE)
+            if len(groves[0].steps) >= most_steps:
+                store_steps()
+            found = find_splits()
+            for number, grove in enumerate(groves):
+                grove.deepen([split for key, splits in found.items() if key[0] == number for split in splits])
+    log.info("Boosted %d ensembles in %d passes", sum(len(grove.grown) for grove in groves), passes)

@@ -72,9 +72,11 @@ class ChurnModel:
         if note is None:
             raise FileNotFoundError(f"No model is stored in {folder.path}")
         learner = learner_for(note["model_type"])
+        # A model from an earlier version may name settings that no longer exist.
+        setting = {name: value for name, value in note["setting"].items() if hasattr(learner.default, name)}
         return cls(
             note["model_type"],
-            replace(learner.default, **note["setting"]),
+            replace(learner.default, **setting),
             FeatureEncoder.load(folder),
             load_classifier(learner.classifier, folder / "classifier"),
         )

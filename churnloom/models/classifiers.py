@@ -6,7 +6,7 @@ trees of one ensemble. A search scores all its settings in one pass that way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, fields
 from functools import cached_property
 
@@ -51,6 +51,11 @@ class TreeEnsemble:
     outputs: np.ndarray
     base: float | None = None
 
+    @property
+    def output_count(self) -> int:
+        """The number of scores per row."""
+        return len(self.outputs)
+
     def scores(self, vectors: Vectors) -> np.ndarray:
         """The chance of leaving, with one row per vector and one column per output."""
         dense = vectors.columns(self._used_slots[0])
@@ -91,6 +96,11 @@ class KernelMachine:
     slope: float = 1.0
     intercept: float = 0.0
 
+    @property
+    def output_count(self) -> int:
+        """The number of scores per row."""
+        return len(self.bias)
+
     def margins(self, vectors: Vectors) -> np.ndarray:
         """The signed distance from the boundary, with one column per output.
 
@@ -134,17 +144,24 @@ def outputs_of(
 
     def apply(numbers: pa.Array, term_slots: pa.Array) -> pa.Array:
         methods = [getattr(kind(**own), method) for kind, own in zip(kinds, parameters.value)]
-        results = []
-        for start in range(0, len(numbers), SCORING_ROWS):
-            chunk = slice(start, start + SCORING_ROWS)
-            vectors = Vectors.from_arrow(numbers[chunk], term_slots[chunk])
-            results.append(np.hstack([compute(vectors) for compute in methods]))
-        table = np.vstack(results)
+        table = output_table(methods, numbers, term_slots)
         return pa.ListArray.from_arrays(np.arange(len(table) + 1) * table.shape[1], table.ravel())
 
     return F.arrow_udf(apply, "array<double>")("numbers", "term_slots")
 
 
+def output_table(
+    methods: Sequence[Callable[[Vectors], np.ndarray]], numbers: pa.Array, term_slots: pa.Array
+) -> np.ndarray:
+    """The results of classifiers' methods for a batch of encoded rows, side by side."""
+    results = []
+    for start in range(0, len(numbers), SCORING_ROWS):
+        chunk = slice(start, start + SCORING_ROWS)
+        vectors = Vectors.from_arrow(numbers[chunk], term_slots[chunk])
+        results.append(np.hstack([compute(vectors) for compute in methods]))
+    return np.vstack(results)
+
+
 def save_classifier(classifier: Classifier, folder: Folder) -> None:
     """Store the parameters as a Parquet table of arrays, so that loading runs no stored code."""
     arrays = {name: np.asarray(value) for name, value in _parameters(classifier).items()}

@@ -1,29 +1,29 @@
-"""The part of boosting that runs between passes: choosing splits from the summed histograms."""
+"""The part of boosting that runs between passes: keeping the trees that the chosen splits make."""
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections import defaultdict
-from collections.abc import Sequence
-from copy import deepcopy
+from collections.abc import Iterable, Sequence
+from copy import copy
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
 from churnloom.models.classifiers import TreeEnsemble
-from churnloom.models.histograms import GRADIENT_UNITS, Cuts, Growth, Nodes
+from churnloom.models.histograms import MAX_DEPTH, Cuts
 from churnloom.models.matrix import TrainingMatrix
 
-MAX_DEPTH = 12
+MAX_BINS = 255
 
 
 @dataclass(frozen=True)
 class BoostingSetting:
-    """How to boost.
+    """How to boost. A number is split only between its `bins` parts of equal count.
 
-    `overlap` is the number of trees started in each pass. They choose their upper splits before the
-    trees just ahead of them are complete, which matters little while `overlap * learning_rate` is
-    small. With 0, every tree waits for the one before it, at `trees * max_depth` passes.
+    The usual child weight does no more than keep a leaf's value from being divided by zero.
     """
 
     trees: int
@@ -33,18 +33,20 @@ class BoostingSetting:
     row_share: float = 1.0
     slot_share: float = 1.0
     positive_weight: float = 1.0
-    min_child_weight: float = 1.0
+    min_child_weight: float = 1e-3
     min_gain: float = 0.0
     l2: float = 0.0
-    overlap: int = 1
+    bins: int = 32
 
     def __post_init__(self) -> None:
         if self.trees < 1 or not 1 <= self.max_depth <= MAX_DEPTH:
             raise ValueError(f"At least one tree is needed, of depth 1 to {MAX_DEPTH}")
         if not (0 < self.row_share <= 1 and 0 < self.slot_share <= 1):
             raise ValueError("The shares of rows and slots must be above 0 and at most 1")
-        if self.min_child_weight <= 0:
-            raise ValueError("The minimum child weight must be above 0")
+        if self.min_child_weight <= 0 or self.min_gain < 0:
+            raise ValueError("The minimum child weight must be above 0, and the minimum gain not below")
+        if not 2 <= self.bins <= MAX_BINS:
+            raise ValueError(f"There must be 2 to {MAX_BINS} bins")
 
     @property
     def leaf_cap(self) -> int:
@@ -57,190 +59,111 @@ class BoostingSetting:
         return math.ceil(4 * self.min_child_weight / max(self.positive_weight, 1))
 
 
+class Growth(NamedTuple):
+    """An ensemble after one pass, its new (node, cut) splits, and each node's value if its tree ended."""
+
+    ensemble: GrowingEnsemble
+    splits: list[tuple[int, int]]
+    values: dict[int, float]
+
+
 class GrowingEnsemble:
     """The trees of settings that differ at most in their number of trees and their leaf cap.
 
-    Each tree is a heap, in which the root is node 1 and node `i` has children `2i` and `2i + 1`. The
-    trees before `handed_over` are in the blocks' margins, those before `finished` are complete, and
-    the rest of those before `started` are growing. An open node will be split after the next pass.
+    One tree grows at a time, by a level per pass. The `open` nodes are split after the next pass.
     """
 
-    def __init__(
-        self, settings: Sequence[BoostingSetting], cuts: Cuts, matrix: TrainingMatrix, margin_row: int
-    ) -> None:
+    def __init__(self, settings: Sequence[BoostingSetting], matrix: TrainingMatrix) -> None:
         self.settings, self.rules = settings, settings[0]
-        self.cuts, self.seed, self.margin_row = cuts, matrix.seed, margin_row
         weighted_positives = self.rules.positive_weight * matrix.positives
         self.base = math.log((weighted_positives or 0.5) / (matrix.negatives or 0.5))
-        self.unit = max(self.rules.positive_weight, 1) / GRADIENT_UNITS
-
-        heaps = (self.size, 2 << self.rules.max_depth)
-        self.cut = np.full(heaps, -1, np.int32)
-        self.value, self.gain, self.priority = np.zeros((3, *heaps))
-        self.open = np.zeros(heaps, bool)
-        self.open[:, 1] = True
-        self.draw = np.random.default_rng(self.seed).integers(2**64, size=self.size, dtype=np.uint64) | 1
-        self.handed_over = self.finished = self.started = self.expected_sums = 0
-
-    @property
-    def size(self) -> int:
-        """The number of trees to grow."""
-        return max(setting.trees for setting in self.settings)
+        self._size = max(setting.trees for setting in settings)
+        self._least_cap = min(setting.leaf_cap for setting in settings)
+        self._draws = np.random.default_rng(matrix.seed).integers(2**64, size=self._size, dtype=np.uint64) | 1
+        self._trees: tuple[np.ndarray, ...] = ()
+        self._start_tree()
 
     @property
     def is_complete(self) -> bool:
         """Whether all trees have been grown."""
-        return self.finished >= self.size
-
-    def hand_over(self, margin_row: int) -> Growth:
-        """The newly finished trees, which the caller adds to make the given row of the margins."""
-        finished = self._growth(self.finished)
-        self.margin_row, self.handed_over = margin_row, self.finished
-        return finished
-
-    def next_growth(self) -> Growth:
-        """Start the next pass's new trees, and describe what that pass must measure."""
-        new_trees = self.rules.overlap or int(self.started == self.finished)
-        self.started = min(self.started + new_trees, self.size)
-        growth = self._growth(self.started)
-        self.expected_sums = len(growth.nodes.cut) + growth.nodes.open.sum() * len(self.cuts.slot)
-        return growth
-
-    def deepen(self, sums: np.ndarray) -> list[GrowingEnsemble]:
+        return len(self._trees) >= self._size
+
+    @property
+    def draw(self) -> np.uint64:
+        """The random number behind the growing tree's rows and slots."""
+        return self._draws[len(self._trees)]
+
+    def deepen(self, best_splits: Iterable[Sequence[float]]) -> list[Growth]:
         """Split the open nodes. Settings whose leaf caps now matter go on as ensembles of their own."""
-        totals = self._split_open_nodes(sums)
-        leaves = 1 + np.count_nonzero(self.priority[self.finished : self.started], axis=1).max()
+        for node, cut, gain, hessian, gradient, right_hessian, right_gradient in best_splits:
+            self._sums[node] = hessian, gradient
+            if gain > 0:
+                self._splits[node] = cut, gain
+                self._sums[2 * node] = hessian - right_hessian, gradient - right_gradient
+                self._sums[2 * node + 1] = right_hessian, right_gradient
+        leaves = len(self._splits) + 1
+        if leaves <= self._least_cap:
+            return [self._close_level()]
+
         by_cap = defaultdict(list)
         for setting in self.settings:
             by_cap[min(setting.leaf_cap, leaves)].append(setting)
+        return [self._capped(settings, cap)._close_level() for cap, settings in by_cap.items()]
 
-        ensembles = [self, *(deepcopy(self) for _ in range(len(by_cap) - 1))]
-        for ensemble, (cap, settings) in zip(ensembles, by_cap.items()):
-            ensemble.settings = settings
-            if cap < leaves:
-                ensemble._cap_leaves(cap)
-            ensemble._close_level(totals)
-        return ensembles
-
-    def finish(self) -> TreeEnsemble:
+    def finish(self, cuts: Cuts) -> TreeEnsemble:
         """The grown trees, with one output per setting."""
-        nodes = self._nodes(slice(0, self.size))
-        is_split = nodes.cut >= 0
+        trees = self._trees[: self._size]
+        cut, to_left, value, gain = np.concatenate(trees).T
+        cut, left = cut.astype(int), np.arange(len(cut), dtype=np.int32) + to_left.astype(np.int32)
         return TreeEnsemble(
-            roots=nodes.roots,
-            slot=np.append(self.cuts.slot, -1)[nodes.cut],
-            threshold=np.append(self.cuts.threshold, 0)[nodes.cut],
-            children=np.column_stack([nodes.left, nodes.left + is_split]),
-            value=nodes.value,
-            gain=self.gain[: self.size][_live(self.cut[: self.size])] * is_split,
+            roots=np.cumsum([0, *map(len, trees[:-1])]),
+            slot=np.append(cuts.slot, -1).astype(np.int32)[cut],
+            threshold=np.append(cuts.threshold, 0)[cut],
+            children=np.column_stack([left, left + (cut >= 0)]),
+            value=value.copy(),
+            gain=gain.copy(),
             outputs=np.array([(setting.trees, setting.max_depth) for setting in self.settings]),
             base=self.base,
         )
 
-    def _growth(self, end: int) -> Growth:
-        nodes, draw = self._nodes(slice(self.handed_over, end)), self.draw[self.finished : end]
-        label_units = np.array([1, self.rules.positive_weight]) / self.unit
-        return Growth(self.margin_row, nodes, draw, self.rules.row_share, label_units)
-
-    def _nodes(self, trees: slice) -> Nodes:
-        live = _live(self.cut[trees])
-        number = np.cumsum(live).reshape(live.shape) - 1
-        (tree, node), cut = np.nonzero(live), self.cut[trees][live]
-        below = (tree[node >= 2 << depth] for depth in range(self.rules.max_depth))
-        return Nodes(
-            roots=number[:, 1].copy(),
-            cut=cut,
-            left=number[tree, np.where(cut >= 0, 2 * node, node)],
-            value=self.value[trees][live],
-            open=self.open[trees][live],
-            reaching=[int(deeper[-1]) + 1 for deeper in below if len(deeper)],
-        )
-
-    def _split_open_nodes(self, sums: np.ndarray) -> np.ndarray:
-        """Record each open node's best split, and give the growing heaps' hessians and gradients."""
-        live = _live(self.cut[self.handed_over : self.started])
-        per_node, per_cut = np.split(sums, [live.sum()])
-        totals = np.zeros((2, *live.shape))
-        totals[:, live] = per_node.T
-        totals = _with_inner_nodes(totals[:, self.finished - self.handed_over :])
-
-        tree, node = np.nonzero(self.open[self.finished : self.started])
-        if len(per_cut):
-            number, own = self.finished + tree, totals[:, tree, node]
-            right = self._sums_going_right(per_cut.T.reshape(2, len(node), -1))
-            best, gain = self._best_cuts(own, right, self._offered_cuts(number, node))
-            totals[:, tree, 2 * node + 1] = right[:, np.arange(len(node)), best]
-            totals[:, tree, 2 * node] = own - totals[:, tree, 2 * node + 1]
-            self.cut[number, node], self.gain[number, node] = best, gain
-            above = np.where(node > 1, self.priority[number, node // 2], np.inf)
-            self.priority[number, node] = np.minimum(gain, above)
-        return totals * self.unit
-
-    def _sums_going_right(self, per_cut: np.ndarray) -> np.ndarray:
-        """A row is summed at the highest cut it passes, and passes its slot's lower cuts too."""
-        running = per_cut.cumsum(axis=2, dtype=np.int64)
-        slot_ends = np.searchsorted(self.cuts.slot, self.cuts.slot, side="right") - 1
-        return (running.take(slot_ends, axis=2) - running + per_cut).astype(float)
-
-    def _offered_cuts(self, trees: np.ndarray, nodes: np.ndarray) -> np.ndarray | bool:
-        """Which cuts belong to the share of slots that each node draws."""
-        if self.rules.slot_share == 1:
-            return True
-        slots, slot_of_cut = np.unique(self.cuts.slot, return_inverse=True)
-        draws = (np.random.default_rng([self.seed, tree, node]) for tree, node in zip(trees, nodes))
-        places = np.array([draw.permutation(len(slots)) for draw in draws])
-        return places[:, slot_of_cut] < self.rules.slot_share * len(slots)
-
-    def _best_cuts(
-        self, totals: np.ndarray, right: np.ndarray, offered: np.ndarray | bool
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Each node's best cut and its gain, which is 0 if no split is allowed."""
-        l2, least = self.rules.l2 / self.unit, self.rules.min_child_weight / self.unit
-        left = totals[:, :, None] - right
-
-        def worth(sums: np.ndarray) -> np.ndarray:
-            return sums[1] ** 2 / (np.maximum(sums[0], least) + l2)
-
-        after = (worth(left) + worth(right)) * (offered & (np.minimum(left[0], right[0]) >= least))
-        gain = (after.max(axis=1) - worth(totals)) * self.unit
-        return after.argmax(axis=1), np.where(gain > self.rules.min_gain, gain, 0)
-
-    def _cap_leaves(self, cap: int) -> None:
-        """Keep the splits that growing the best leaf first would reach within the cap.
-
-        A split's priority is the least gain on the way down to it, so none outlives its parent.
-        """
-        priority = self.priority[self.finished : self.started]
-        surplus = np.argsort(-priority, axis=1, kind="stable")[:, cap - 1 :]
-        np.put_along_axis(priority, surplus, 0, axis=1)
-
-    def _close_level(self, totals: np.ndarray) -> None:
-        """Undo the splits that were not kept, set the values, and open the new children."""
-        growing, (hessian, gradient) = slice(self.finished, self.started), totals
-        is_split = self.priority[growing] > 0
-        self.cut[growing][~is_split] = -1
-        step = -gradient / np.maximum(hessian + self.rules.l2, self.rules.min_child_weight)
-        self.value[growing] = self.rules.learning_rate * step
-
-        inner = 2**self.rules.max_depth
-        is_new = np.repeat((self.open[growing] & is_split)[:, : inner // 2], 2, axis=1)
-        self.open[growing, :inner] = is_new & (hessian[:, :inner] >= 2 * self.rules.min_child_weight)
-        while self.finished < self.started and not self.open[self.finished].any():
-            self.finished += 1
-
-
-def _live(cut: np.ndarray) -> np.ndarray:
-    """Which places in the heaps hold a node: the roots, and the children of every split."""
-    live = np.repeat(cut[:, : cut.shape[1] // 2] >= 0, 2, axis=1)
-    live[:, 1] = True
-    return live
-
-
-def _with_inner_nodes(totals: np.ndarray) -> np.ndarray:
-    """Fill in heaps of leaf sums from the bottom up."""
-    level = totals.shape[-1] // 4
-    while level:
-        below = totals[..., 2 * level : 4 * level]
-        totals[..., level : 2 * level] += below[..., ::2] + below[..., 1::2]
-        level //= 2
-    return totals
+    def _start_tree(self) -> None:
+        self.open, self._splits, self._sums = [1], {}, {1: (0.0, 0.0)}
+
+    def _capped(self, settings: Sequence[BoostingSetting], cap: int) -> GrowingEnsemble:
+        """A copy for these settings, with the splits that taking the best leaf first makes within the cap."""
+        twin = copy(self)
+        twin.settings, twin._splits, twin._sums = settings, {}, dict(self._sums)
+        twin._size = max(setting.trees for setting in settings)
+        twin._least_cap = min(setting.leaf_cap for setting in settings)
+        within_reach = [(0.0, 1)]
+        while len(twin._splits) + 1 < cap:
+            _, node = heapq.heappop(within_reach)
+            twin._splits[node] = self._splits[node]
+            for child in self._splits.keys() & {2 * node, 2 * node + 1}:
+                heapq.heappush(within_reach, (-self._splits[child][1], child))
+        return twin
+
+    def _close_level(self) -> Growth:
+        new_splits = [(node, self._splits[node][0]) for node in self.open if node in self._splits]
+        children = (2 * node + side for node, _ in new_splits for side in (0, 1))
+        inner, enough = 2**self.rules.max_depth, 2 * self.rules.min_child_weight
+        self.open = [child for child in children if child < inner and self._sums[child][0] >= enough]
+        return Growth(self, new_splits, {} if self.open else self._end_tree())
+
+    def _end_tree(self) -> dict[int, float]:
+        """Store the tree. Rows below a split that was undone get the value of the leaf above them."""
+        rules, values, live = self.rules, {}, {}
+        for node, (hessian, gradient) in sorted(self._sums.items()):
+            if node == 1 or node // 2 in self._splits:
+                step = -gradient / max(hessian + rules.l2, rules.min_child_weight)
+                values[node] = rules.learning_rate * step
+                live[node] = len(live)
+            else:
+                values[node] = values[node // 2]
+        rows = []
+        for node, place in live.items():
+            cut, gain = self._splits.get(node, (-1, 0.0))
+            rows.append((cut, live.get(2 * node, place) - place, values[node], gain))
+        self._trees += (np.array(rows),)
+        self._start_tree()
+        return values

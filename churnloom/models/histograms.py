@@ -1,6 +1,7 @@
-"""The part of boosting that runs in tasks: summing each block's gradients per node and cut.
+"""The part of boosting that runs in tasks: summing gradients per node and cut, and choosing splits.
 
-Gradients are summed as integers, so the sums do not depend on how the rows are partitioned.
+Gradients are summed as integers, so the sums do not depend on how the rows are partitioned. Histograms
+are sparse, so their size follows the values that rows have, not the number of slots.
 """
 
 from __future__ import annotations
@@ -20,7 +21,12 @@ send_with_tasks(__name__)
 # The integer that stands for the largest possible gradient. A block's sums then fit in 32 bits.
 GRADIENT_UNITS = (1 << 30) // BLOCK_ROWS
 
-_LINES_AT_A_TIME = 1024
+# A tree is a heap: the root is node 1, and node `i` has the children `2i` and `2i + 1`.
+MAX_DEPTH = 12
+HEAP = 2 << MAX_DEPTH
+
+# A histogram is rows of (cell, hessian, gradient). A cell packs an ensemble, a node and a cut.
+CELL_BYTES = 24
 
 
 class Cuts(NamedTuple):
@@ -30,84 +36,160 @@ class Cuts(NamedTuple):
     threshold: np.ndarray
 
 
-class Nodes(NamedTuple):
-    """Trees as node arrays. The right child follows the `left`; a leaf has cut -1 and is its own.
-
-    `reaching[d]` is the number of leading trees that include all those with a split at depth `d`.
-    """
-
-    roots: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
-    open: np.ndarray
-    reaching: list[int]
-
-
-class Growth(NamedTuple):
-    """The trees that one row of the blocks' margins lacks. The last `len(draw)` are still growing."""
+class Rules(NamedTuple):
+    """What tasks must know of the growing ensembles, with one entry for each."""
 
-    margin_row: int
-    nodes: Nodes
+    positive_weight: np.ndarray
+    row_share: np.ndarray
+    slot_share: np.ndarray
+    min_child_weight: np.ndarray
+    min_gain: np.ndarray
+    l2: np.ndarray
     draw: np.ndarray
-    row_share: float
-    label_units: np.ndarray
 
+    @property
+    def unit(self) -> np.ndarray:
+        """The gradient that the integer 1 stands for."""
+        return np.maximum(self.positive_weight, 1) / GRADIENT_UNITS
 
-def bin_rows(
-    vectors: Vectors, labels: np.ndarray, lots: np.ndarray, cuts: Cuts, bases: np.ndarray
-) -> Block:
-    """Describe each row by the highest cut it passes in each slot, and start every model's margins.
 
-    A row's cuts fill lines of one fixed width, padded with a cut number that does not exist. The
-    size of a block therefore follows the values that rows have, not the number of slots.
-    """
-    rows, slots, values = vectors.entries()
-    # NumPy orders complex numbers by real and then imaginary part, here by slot and then value.
-    passed = np.searchsorted(cuts.slot + 1j * cuts.threshold, slots + 1j * values) - 1
-    in_slot = np.append(cuts.slot, -1)[passed] == slots
-    rows, passed = rows[in_slot], passed[in_slot]
-
-    counts = np.bincount(rows, minlength=vectors.size)
-    width = max(1, int(np.quantile(counts, 0.95)))
-    line_counts = -(-counts // width)
-    padding = line_counts * width - counts
-    lines = np.full((line_counts.sum(), width), len(cuts.slot), np.int32)
-    lines.ravel()[np.arange(len(rows)) + (np.cumsum(padding) - padding)[rows]] = passed
-    return {
-        "labels": labels.astype(np.int8),
-        "lots": lots.view(np.uint64),
-        "lines": lines,
-        "owners": np.repeat(np.arange(vectors.size, dtype=np.int32), line_counts),
-        "margins": np.repeat(bases[:, None], vectors.size, axis=1),
-    }
-
-
-def add_trees(block: Block, cuts: Cuts, growths: Sequence[Growth]) -> Block:
-    """The block with one row of margins per growth, each with that growth's trees added."""
-    margins = [_running_margins(block, growth, leaves)[-1] for growth, leaves in _route(block, cuts, growths)]
-    return {**block, "margins": np.array(margins)}
-
-
-def measure(block: Block, cuts: Cuts, growths: Sequence[Growth]) -> np.ndarray:
-    """Pairs of (hessian, gradient) sums: per growth, for each node and then each open node's cuts.
-
-    Each tree's gradients are taken after all the trees before it, as far as those have grown.
+class Step(NamedTuple):
+    """What one pass changed. Ensemble `i` goes on from what was ensemble `source[i]`.
+
+    `splits` are rows of (ensemble, node, cut). `leaves` are rows of (ensemble, node) of the trees that
+    are finished, and `values` what those add to a margin.
     """
-    labels, sums = block["labels"], []
-    for growth, leaves in _route(block, cuts, growths):
-        growing = len(growth.draw)
-        chance = sigmoid(_running_margins(block, growth, leaves)[-growing - 1 : -1])
-        units = growth.label_units[labels]
-        # Both sums share one 64-bit integer, so one scatter adds them both.
-        pairs = np.rint(units * (chance - labels)).astype(np.int64) << 32
-        pairs += np.rint(units * chance * (1 - chance)).astype(np.int64)
-        if growth.row_share < 1:
-            pairs *= drawn_rows(block["lots"], growth.draw[:, None], growth.row_share)
-        per_node = np.zeros(len(growth.nodes.cut), np.int64)
-        np.add.at(per_node, leaves[-growing:].ravel(), pairs.ravel())
-        sums += [per_node, _per_cut(block, len(cuts.slot), growth.nodes.open, leaves[-growing:], pairs)]
-    return np.concatenate(sums, axis=None, dtype="<i8").view("<i4").reshape(-1, 2)
+
+    source: np.ndarray
+    splits: np.ndarray
+    leaves: np.ndarray
+    values: np.ndarray
+
+
+class Histogrammer:
+    """The work on one training matrix's blocks. Sums for a whole node are kept under the cut `total`."""
+
+    def __init__(self, cuts: Cuts, width: int) -> None:
+        self.cuts, self.width, self.total = cuts, width, len(cuts.slot)
+        self._slots = np.append(cuts.slot, width)
+        firsts_of_slot = np.searchsorted(self._slots, self._slots)
+        self._ranks = (np.arange(1, self.total + 2) - firsts_of_slot).astype(np.uint8)
+
+    def bin_rows(self, vectors: Vectors, labels: np.ndarray, lots: np.ndarray, bases: np.ndarray) -> Block:
+        """Describe each row by the highest cut it passes in each slot, and start every ensemble's margins."""
+        rows, slots, values = vectors.entries()
+        # NumPy orders complex numbers by real and then imaginary part, here by slot and then value.
+        passed = np.searchsorted(self.cuts.slot + 1j * self.cuts.threshold, slots + 1j * values) - 1
+        in_slot = self._slots[passed] == slots
+        counts = np.bincount(rows[in_slot], minlength=vectors.size)
+        passed = np.insert(passed[in_slot], np.cumsum(counts), self.total)
+        return {
+            "labels": labels.astype(np.int8),
+            "lots": lots.view(np.uint64),
+            "passed": passed.astype(np.min_scalar_type(self.total)),
+            "counts": counts.astype(np.int32) + 1,
+            "margins": np.repeat(bases[:, None], vectors.size, axis=1),
+            "nodes": np.ones((len(bases), vectors.size), np.int16),
+        }
+
+    def advance(self, block: Block, steps: Sequence[Step]) -> Block:
+        """The block after these steps: rows move down at splits, and back to the root when a tree ends."""
+        if not steps:
+            return block
+        margins, nodes, size = block["margins"], block["nodes"], len(block["labels"])
+        used = np.unique(self._slots[np.concatenate([splits[:, 2] for _, splits, *_ in steps])])
+        # Stretch 0 takes the slots that no split uses.
+        stretch = np.where(np.isin(self._slots, used), np.searchsorted(used, self._slots) + 1, 0) * size
+        ranks, rows, passed = np.zeros((len(used) + 1) * size, np.uint8), np.arange(size), block["passed"]
+        ranks[stretch.take(passed) + rows.repeat(block["counts"])] = self._ranks.take(passed)
+
+        for source, splits, leaves, values in steps:
+            margins, nodes = margins[source], nodes[source]
+            heap = 2 * max(int(nodes.max()), splits[:, 1].max(initial=0), leaves[:, 1].max(initial=0)) + 2
+            cuts = np.full((len(source), heap), self.total)
+            cuts[splits[:, 0], splits[:, 1]] = splits[:, 2]
+            cut = cuts.take(nodes + heap * np.arange(len(source))[:, None])
+            goes_right = ranks.take(stretch.take(cut) + rows) >= self._ranks.take(cut)
+            nodes += (nodes + goes_right) * (cut < self.total)
+            if len(leaves):
+                added, ended = np.zeros(cuts.shape), np.flatnonzero(np.bincount(leaves[:, 0]))
+                added[leaves[:, 0], leaves[:, 1]] = values
+                margins[ended] += added.take(nodes[ended] + heap * ended[:, None])
+                nodes[ended] = 1
+        return {**block, "margins": margins, "nodes": nodes}
+
+    def measure(
+        self, block: Block, rules: Rules, open_nodes: Sequence[Sequence[int]]
+    ) -> Iterator[np.ndarray]:
+        """Each ensemble's histogram over its open nodes."""
+        labels, counts, passed = block["labels"], block["counts"], block["passed"].astype(np.intp)
+        for ensemble, (wanted, unit) in enumerate(zip(open_nodes, rules.unit)):
+            chance = sigmoid(block["margins"][ensemble])
+            units = np.where(labels, rules.positive_weight[ensemble], 1) / unit
+            # Both sums share one 64-bit integer, so one scatter adds them both.
+            pairs = np.rint(units * (chance - labels)).astype(np.int64) << 32
+            pairs += np.rint(units * chance * (1 - chance)).astype(np.int64)
+            if rules.row_share[ensemble] < 1:
+                pairs *= drawn_rows(block["lots"], rules.draw[ensemble], rules.row_share[ensemble])
+
+            # Rows of closed nodes are summed after those of the open ones, and then cut off.
+            place = np.full(HEAP, len(wanted), np.int16)
+            place[wanted] = np.arange(len(wanted))
+            starts = place.take(block["nodes"][ensemble]) * np.intp(self.total + 1)
+            cells, sums = _sum_by_cell(starts.repeat(counts) + passed, pairs.repeat(counts))
+            node, cut = np.divmod(cells[cells < len(wanted) * (self.total + 1)], self.total + 1)
+            cells, sums = (ensemble * HEAP + np.take(wanted, node)) * (self.total + 1) + cut, sums[: len(cut)]
+            yield np.column_stack([cells, sums & 0xFFFFFFFF, sums >> 32])
+
+    def best_splits(self, histogram: np.ndarray, rules: Rules) -> list[tuple]:
+        """From sums over all rows, one tuple per node that has any.
+
+        It holds the ensemble, the node, the best cut, its gain or 0 if no split is allowed, and the
+        hessian and gradient of the whole node and of its right side.
+        """
+        if not len(histogram):
+            return []
+        owner, cut = np.divmod(histogram[:, 0], self.total + 1)
+        slot, opens_node = self._slots.take(cut), np.diff(owner, prepend=-1) != 0
+        opens_slot = opens_node | (np.diff(slot, prepend=-1) != 0)
+        firsts, of_node = np.flatnonzero(opens_node), np.cumsum(opens_node) - 1
+        ensemble, node = np.divmod(owner[firsts], HEAP)
+        unit, l2, least = (each[ensemble] for each in (rules.unit, rules.l2, rules.min_child_weight))
+
+        # A row is summed at the highest cut it passes, and passes its slot's lower cuts too.
+        sums = histogram[:, 1:].T
+        running = sums.cumsum(axis=1)
+        slot_ends = _last_places(opens_slot)[np.cumsum(opens_slot) - 1]
+        whole, right = sums[:, _last_places(opens_node)], running.take(slot_ends, axis=1) - running + sums
+        left = whole.take(of_node, axis=1) - right
+        floor, penalty = (least / unit)[of_node], (l2 / unit)[of_node]
+
+        allowed = np.minimum(left[0], right[0]) >= floor
+        for place in np.flatnonzero(rules.slot_share[ensemble] < 1):
+            own, draw = of_node == place, np.random.default_rng([rules.draw[ensemble[place]], node[place]])
+            offered = draw.permutation(self.width) < rules.slot_share[ensemble[place]] * self.width
+            allowed[own] &= np.append(offered, False)[slot[own]]
+        worth = sum(
+            np.square(side[1], dtype=float) / (np.maximum(side[0], floor) + penalty) for side in (left, right)
+        )
+        worth *= allowed
+        highest = np.maximum.reduceat(worth, firsts)
+        tops = np.flatnonzero(worth == highest[of_node])
+        best = tops[np.searchsorted(tops, firsts)]
+
+        whole, right = whole * unit, right[:, best] * unit
+        gain = highest * unit - whole[1] ** 2 / (np.maximum(whole[0], least) + l2)
+        gain *= gain > rules.min_gain[ensemble]
+        return list(zip(*(values.tolist() for values in (ensemble, node, cut[best], gain, *whole, *right))))
+
+
+def add_histograms(histograms: Sequence[np.ndarray]) -> np.ndarray:
+    """The sum of histograms, sorted by cell and without empty cells."""
+    rows = np.concatenate(histograms)
+    rows = rows.take(np.argsort(rows[:, 0], kind="stable"), axis=0)
+    lasts = np.flatnonzero(np.diff(rows[:, 0], append=-1))
+    hessian, gradient = (np.diff(rows[:, column].cumsum()[lasts], prepend=0) for column in (1, 2))
+    return np.column_stack([rows[lasts, 0], hessian, gradient]).compress(hessian | gradient, axis=0)
 
 
 def drawn_rows(lots: np.ndarray, draw: np.ndarray, share: float) -> np.ndarray:
@@ -115,51 +197,17 @@ def drawn_rows(lots: np.ndarray, draw: np.ndarray, share: float) -> np.ndarray:
     return lots * draw < np.uint64(share * 2**64)
 
 
-def _route(block: Block, cuts: Cuts, growths: Sequence[Growth]) -> Iterator[tuple[Growth, np.ndarray]]:
-    """Each growth with the leaf that every row reaches in every one of its trees."""
-    size = len(block["labels"])
-    slot_of = np.append(cuts.slot, -1)
-    used = np.unique(slot_of[np.concatenate([[-1], *(growth.nodes.cut for growth in growths)])])
-    place = np.where(np.isin(slot_of, used), np.searchsorted(used, slot_of), 0) * size
-    highest_passed = np.full(len(used) * size, -1, np.int32)
-    highest_passed[place[block["lines"]] + block["owners"][:, None]] = block["lines"]
-    # The first stretch took the unused slots' cuts. Leaves look there, and must never go right.
-    highest_passed[:size] = -2
-
-    rows = np.arange(size)
-    for growth in growths:
-        roots, cut, left, *_, reaching = growth.nodes
-        column = place[cut]
-        reached = np.repeat(roots[:, None], size, axis=1)
-        for trees in reaching:
-            nodes = reached[:trees]
-            goes_right = highest_passed.take(column.take(nodes) + rows) >= cut.take(nodes)
-            np.add(left.take(nodes), goes_right, out=nodes)
-        yield growth, reached
-
-
-def _running_margins(block: Block, growth: Growth, leaves: np.ndarray) -> np.ndarray:
-    """The rows' margins before the first tree and after each tree."""
-    margins = np.empty((len(leaves) + 1, leaves.shape[1]))
-    margins[0] = block["margins"][growth.margin_row]
-    for tree, reached in enumerate(leaves):
-        np.add(margins[tree], growth.nodes.value.take(reached), out=margins[tree + 1])
-    return margins
-
-
-def _per_cut(
-    block: Block, cut_count: int, is_open: np.ndarray, leaves: np.ndarray, pairs: np.ndarray
-) -> np.ndarray:
-    lines, owners = block["lines"], block["owners"]
-    leaves, pairs = leaves.take(owners, axis=1).ravel(), pairs.take(owners, axis=1).ravel()
-    wanted = np.flatnonzero(is_open.take(leaves) & (pairs != 0))
-    node_starts = (np.cumsum(is_open, dtype=np.int32) - 1) * (cut_count + 1)
-    starts, pairs = node_starts.take(leaves.take(wanted)), pairs.take(wanted)
-
-    sums = np.zeros((is_open.sum(), cut_count + 1), np.int64)
-    for first in range(0, len(wanted), _LINES_AT_A_TIME):
-        part = slice(first, first + _LINES_AT_A_TIME)
-        targets = lines.take(wanted[part] % len(lines), axis=0).ravel()
-        targets += starts[part].repeat(lines.shape[1])
-        np.add.at(sums.ravel(), targets.astype(np.intp), pairs[part].repeat(lines.shape[1]))
-    return sums[:, :cut_count]
+def _sum_by_cell(cells: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cells in order with their sums: through a dense table if that is small, else by sorting."""
+    size, names = cells.max() + 1, None
+    if size > 16 * len(cells):
+        names, cells = np.unique(cells, return_inverse=True)
+    sums = np.zeros(size if names is None else len(names), np.int64)
+    np.add.at(sums, cells, values)
+    filled = np.flatnonzero(sums != 0)
+    return filled if names is None else names[filled], sums[filled]
+
+
+def _last_places(opens: np.ndarray) -> np.ndarray:
+    """Where each run ends, given where the runs start."""
+    return np.flatnonzero(np.append(opens[1:], True))

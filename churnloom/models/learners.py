@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
-from churnloom.models.boosting import fit_boosting
+from churnloom.models.boosting import fit_boosting, fit_boosting_together
 from churnloom.models.classifiers import Classifier, FittedSettings, KernelMachine, TreeEnsemble
 from churnloom.models.forest import ForestSetting, fit_forests
 from churnloom.models.growing import BoostingSetting
 from churnloom.models.matrix import TrainingMatrix
 from churnloom.models.svm import KernelSetting, fit_calibrated_machine, fit_kernel_machines
 from churnloom.operators.sampling import POSITIVE_WEIGHT
+from churnloom.session import run_together
 
 Setting = BoostingSetting | ForestSetting | KernelSetting
 Grid = Mapping[str, Sequence[float]]
@@ -20,15 +22,29 @@ Grid = Mapping[str, Sequence[float]]
 
 @dataclass(frozen=True)
 class Learner:
-    """One model type. `fit_final`, where given, does more for a kept model than a search needs."""
+    """One model type.
+
+    `fit_final`, where given, does more for a kept model than a search needs. `fit_together`, where
+    given, serves several matrices with the same passes.
+    """
 
     default: Setting
     grid: Grid
     classifier: type[Classifier]
     fit_many: Callable[[TrainingMatrix, Sequence[Any]], FittedSettings]
     fit_final: Callable[[TrainingMatrix, Any], Classifier] | None = None
+    fit_together: Callable[[Sequence[TrainingMatrix], Sequence[Any]], list[FittedSettings]] | None = None
     standardize: bool = False
 
+    def fit_each(
+        self, matrices: Sequence[TrainingMatrix], settings: Sequence[Setting]
+    ) -> list[FittedSettings]:
+        """Fit all settings on each of the matrices."""
+        if self.fit_together:
+            return self.fit_together(matrices, settings)
+        fits = [partial(self.fit_many, matrix, settings) for matrix in matrices]
+        return run_together(matrices[0].rows.sparkSession, fits)
+
     def fit(self, matrix: TrainingMatrix, setting: Setting) -> Classifier:
         """Fit the classifier that will be stored and used."""
         if self.fit_final:
@@ -48,11 +64,11 @@ LEARNERS = {
             min_child_weight=7.0,
             min_gain=2.0,
             l2=0.01,
-            overlap=10,
         ),
         grid={},
         classifier=TreeEnsemble,
         fit_many=fit_boosting,
+        fit_together=fit_boosting_together,
     ),
     "random_forest": Learner(
         default=ForestSetting(trees=100, max_depth=10, min_leaf_rows=3),
@@ -72,10 +88,7 @@ LEARNERS = {
         standardize=True,
     ),
     "leaf_capped_trees": Learner(
-        # A child weight of 5 keeps at least 20 rows in every leaf.
-        default=BoostingSetting(
-            trees=100, max_depth=4, learning_rate=0.1, max_leaves=10, min_child_weight=5.0
-        ),
+        default=BoostingSetting(trees=100, max_depth=4, learning_rate=0.1, max_leaves=10),
         grid={
             "trees": (10, 50, 100, 150, 200, 300),
             "max_leaves": (10, 50, 75, 100),
@@ -84,6 +97,7 @@ LEARNERS = {
         },
         classifier=TreeEnsemble,
         fit_many=fit_boosting,
+        fit_together=fit_boosting_together,
     ),
 }
 

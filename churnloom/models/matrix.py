@@ -5,13 +5,16 @@ from __future__ import annotations
 import gc
 import math
 import pickle
-from collections.abc import Callable, Iterator
+import zlib
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, starmap
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +22,15 @@ from churnloom.config import KEY, LABEL
 from churnloom.encoding.encoder import FeatureEncoder
 from churnloom.encoding.vectors import Vectors
 from churnloom.operators.sampling import label_counts
+from churnloom.session import send_with_tasks
 from churnloom.sources.scratch import stage
 
+send_with_tasks(__name__)
+
 Block = dict[str, Any]
+Prepare = Callable[[Vectors, np.ndarray, np.ndarray], Block]
+Measure = Callable[[int, Block], Iterable[tuple[Hashable, np.ndarray]]]
+Add = Callable[[Sequence[np.ndarray]], np.ndarray]
 
 BLOCK_ROWS = 1 << 14
 MAX_PARTITION_ROWS = 500_000
@@ -71,30 +80,19 @@ def partition_count(rows: int) -> int:
 
 
 class RowBlocks:
-    """A training matrix as cached NumPy blocks of at most `BLOCK_ROWS` rows each.
+    """Training matrices as cached NumPy blocks of at most `BLOCK_ROWS` rows each.
 
     This is the one place that uses an RDD: a learner makes hundreds of short passes, and planning a
     DataFrame query for each would take longer than the pass. A lost block is rebuilt by Spark from
-    the last checkpoint.
+    the last checkpoint. Functions of a block are also told which of the matrices it is from.
     """
 
-    def __init__(
-        self, matrix: TrainingMatrix, prepare: Callable[[Vectors, np.ndarray, np.ndarray], Block]
-    ) -> None:
-        """`prepare` turns a batch of vectors, labels and lots into the block a learner works on."""
-
-        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, BLOCK_ROWS):
-                    lots, labels, numbers, term_slots = batch.slice(start, BLOCK_ROWS).columns
-                    vectors = Vectors.from_arrow(numbers, term_slots)
-                    block = prepare(vectors, labels.to_numpy(), lots.to_numpy())
-                    yield pa.record_batch({"block": [pickle.dumps(block)]})
-
-        packed = matrix.rows.mapInArrow(pack, "block binary").rdd
-        self._cached = [packed.map(lambda row: pickle.loads(row.block))]
+    def __init__(self, sources: Sequence[tuple[TrainingMatrix, Prepare]]) -> None:
+        """Each matrix comes with a function that turns a batch of vectors, labels and lots into a block."""
+        packed = [_packed(number, *source) for number, source in enumerate(sources)]
+        self.tasks = [each.getNumPartitions() for each in packed]
+        self._cached = [packed[0].context.union(packed).map(lambda row: pickle.loads(row.block))]
         self._cached[0].persist(StorageLevel.MEMORY_AND_DISK)
-        self._levels = max(1, math.ceil(math.log(packed.getNumPartitions(), _RESULTS_PER_REDUCER)))
         self._updates = 0
 
     def __enter__(self) -> RowBlocks:
@@ -103,32 +101,78 @@ class RowBlocks:
     def __exit__(self, *_: object) -> None:
         self._release(keep=0)
 
-    def sum(self, measure: Callable[[Block], np.ndarray], dtype: type) -> np.ndarray:
-        """Add up one array per block, through levels of reducers when there are many tasks."""
-
-        def measure_all(blocks: Iterator[Block]) -> Iterator[np.ndarray]:
-            # A Python worker collects garbage after every task. Walking the objects of its imported
-            # libraries takes longer than a small pass, so they are set aside once.
-            if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
-                gc.freeze()
-            return map(measure, blocks)
-
-        def add(total: np.ndarray, more: np.ndarray) -> np.ndarray:
-            total = total.astype(dtype, copy=False)
-            return np.add(total, more, out=total)
+    def gather(self, measure: Measure, add: Add) -> dict[Hashable, np.ndarray]:
+        """The blocks' parts added up by key, for totals that are known to be small.
 
-        total = self._cached[-1].mapPartitions(measure_all).treeReduce(add, self._levels)
+        The parts of a few tasks are collected as they are, which spares a shuffle.
+        """
+        if max(self.tasks) > _RESULTS_PER_REDUCER:
+            return self.reduce(measure, add, lambda _, total: total)
+        parts = defaultdict(list)
+        for key, part in self._measured(measure, add).collect():
+            parts[key].append(part)
+        self._release(keep=1)
+        return {key: add(own) for key, own in parts.items()}
+
+    def reduce(self, measure: Measure, add: Add, finish: Callable[[Any, np.ndarray], Any]) -> dict:
+        """Add up the blocks' parts by key on executors, and fetch only what `finish` makes of each total.
+
+        With many tasks the parts pass through levels of reducers, none of which gets more than a few.
+        """
+        parts, senders = self._measured(measure, add), max(self.tasks)
+        while (senders := math.ceil(senders / _RESULTS_PER_REDUCER)) > 1:
+            parts = _added_in_lanes(parts, add, senders)
+        totals = parts.groupByKey(max(self.tasks), _checksum)
+        finished = totals.map(lambda own: (own[0], finish(own[0], add(list(own[1]))))).collectAsMap()
         self._release(keep=1)
-        return total
+        return finished
 
-    def update(self, change: Callable[[Block], Block]) -> None:
-        """Replace every block. The work is done as part of the next `sum`."""
-        blocks = self._cached[-1].map(change).persist(StorageLevel.MEMORY_AND_DISK)
-        self._cached.append(blocks)
+    def update(self, change: Callable[[int, Block], Block]) -> None:
+        """Replace every block. The work is done as part of the next pass."""
+        blocks = self._cached[-1].map(lambda own: (own[0], change(*own)))
+        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
         self._updates += 1
         if self._updates % _UPDATES_PER_CHECKPOINT == 0:
             blocks.checkpoint()
 
+    def _measured(self, measure: Measure, add: Add) -> RDD:
+        def measure_all(blocks: Iterator[tuple[int, Block]]) -> Iterator[tuple[Hashable, np.ndarray]]:
+            # A Python worker collects garbage after every task. Walking the objects of its imported
+            # libraries takes longer than a small pass, so they are set aside once.
+            if len(gc.get_objects()) > _OBJECTS_WORTH_FREEZING:
+                gc.freeze()
+            totals = {}
+            for key, part in chain.from_iterable(starmap(measure, blocks)):
+                totals[key] = add([totals[key], part]) if key in totals else part
+            return iter(totals.items())
+
+        return self._cached[-1].mapPartitions(measure_all)
+
     def _release(self, keep: int) -> None:
         while len(self._cached) > keep:
             self._cached.pop(0).unpersist()
+
+
+def _packed(number: int, matrix: TrainingMatrix, prepare: Prepare) -> RDD:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_ROWS):
+                lots, labels, numbers, term_slots = batch.slice(start, BLOCK_ROWS).columns
+                block = prepare(Vectors.from_arrow(numbers, term_slots), labels.to_numpy(), lots.to_numpy())
+                yield pa.record_batch({"block": [pickle.dumps((number, block))]})
+
+    return matrix.rows.mapInArrow(pack, "block binary").rdd
+
+
+def _added_in_lanes(parts: RDD, add: Add, lanes: int) -> RDD:
+    """Each key's parts reduced to at most `lanes` of them."""
+
+    def in_lane(task: int, own: Iterator[tuple]) -> Iterator[tuple]:
+        return (((key, task % lanes), part) for key, part in own)
+
+    grouped = parts.mapPartitionsWithIndex(in_lane).groupByKey(parts.getNumPartitions(), _checksum)
+    return grouped.map(lambda own: (own[0][0], add(list(own[1]))))
+
+
+def _checksum(key: Hashable) -> int:
+    return zlib.crc32(repr(key).encode())

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Hashable, Mapping
 from typing import NamedTuple
 
 import numpy as np
 
-log = logging.getLogger(__name__)
-
-MAX_PASSES = 100
+# Far more than any fit has needed, so that reaching it is a fault to report.
+MAX_PASSES = 5000
 
 Points = Mapping[Hashable, np.ndarray]
 
 
+class NotConverged(RuntimeError):
+    """A minimum was not reached."""
+
+
 class Curvature(NamedTuple):
     """A loss with its first and second derivatives at one point."""
 
@@ -29,8 +31,8 @@ def minimize(
     """The minimum of each named loss.
 
     `measure` is one pass over the rows for all unsolved problems. A problem is solved once a further
-    step promises to lower its loss by less than the share `tolerance`. A step that raises the loss
-    is shortened and tried again in the next pass.
+    step promises to lower its loss, taken as at least 1, by less than the share `tolerance`. A step that
+    raises the loss is shortened and tried again in the next pass. No unsolved problem is ever returned.
     """
     trials, best, reached = dict(starts), dict(starts), {}
     for _ in range(MAX_PASSES):
@@ -44,10 +46,10 @@ def minimize(
             step = np.linalg.solve(here.hessian, here.gradient)
             best[name], reached[name] = trials[name], here
             trials[name] = best[name] - step
-            if here.gradient @ step <= tolerance * here.loss:
+            if here.gradient @ step <= tolerance * max(here.loss, 1):
                 best[name] = trials.pop(name)
     if trials:
-        log.warning("Kept the best point after %d passes for %s", MAX_PASSES, list(trials))
+        raise NotConverged(f"No minimum after {MAX_PASSES} passes for {list(trials)}")
     return best
 
 

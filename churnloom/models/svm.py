@@ -26,12 +26,8 @@ from churnloom.session import send_with_tasks
 
 send_with_tasks(__name__)
 
-LANDMARKS = 256
 CALIBRATION_FOLDS = 5
 
-# From this many rows on, one held-out fold has margins enough to fit the sigmoid.
-ONE_FOLD_ROWS = 100_000
-
 # The hinge's corner is smoothed over this width, which keeps the quadratic bound finite.
 _CORNER = 0.02
 
@@ -40,16 +36,28 @@ _OVERSHOOT = 1.8
 
 _TOLERANCE = 1e-4
 
+# Keeps the step defined for a fold without rows, where nothing bears on the intercept.
+_LEAST_CURVATURE = 1e-12
+
 # Scores must rise with the margin even where held-out margins say nothing about the label.
 _LEAST_SLOPE = 1e-3
 
 
 @dataclass(frozen=True, order=True)
 class KernelSetting:
-    """The kernel `exp(-gamma * squared distance)`, and the penalty C on margin violations."""
+    """The kernel `exp(-gamma * squared distance)`, and the penalty C on margin violations.
+
+    More `landmarks` approximate the kernel better, and a pass costs their square. A narrow kernel needs
+    many more than a wide one; `kernel_coverage` measures how well a number does.
+    """
 
     gamma: float = 0.01
     penalty: float = 1.0
+    landmarks: int = 256
+
+    def __post_init__(self) -> None:
+        if min(self.gamma, self.penalty, self.landmarks) <= 0:
+            raise ValueError("Gamma, the penalty and the number of landmarks must be above 0")
 
 
 class _Problem(NamedTuple):
@@ -60,19 +68,19 @@ class _Problem(NamedTuple):
 
 def fit_kernel_machines(matrix: TrainingMatrix, settings: Sequence[KernelSetting]) -> FittedSettings:
     """Fit all settings without calibrating them, which would change no ranking of rows."""
-    distinct = sorted(set(settings))
-    machines = _solve(matrix, [_Problem(setting.gamma, setting.penalty) for setting in distinct])
+    distinct, machines = sorted(set(settings), key=lambda setting: (setting.landmarks, setting)), []
+    for landmarks, own in groupby(distinct, lambda setting: setting.landmarks):
+        machines += _solve(matrix, [_Problem(setting.gamma, setting.penalty) for setting in own], landmarks)
     return FittedSettings(machines, [distinct.index(setting) for setting in settings])
 
 
 def fit_calibrated_machine(matrix: TrainingMatrix, setting: KernelSetting) -> KernelMachine:
-    """Fit one setting, and its sigmoid on margins from fits that had not seen the row."""
-    folds = CALIBRATION_FOLDS if matrix.size < ONE_FOLD_ROWS else 1
-    problems = [_Problem(setting.gamma, setting.penalty, fold) for fold in (None, *range(folds))]
-    (machine,) = _solve(matrix, problems)
+    """Fit one setting, and its sigmoid on every row's margin from a fit that had not seen the row."""
+    problems = [_Problem(setting.gamma, setting.penalty, fold) for fold in (None, *range(CALIBRATION_FOLDS))]
+    (machine,) = _solve(matrix, problems, setting.landmarks)
     margins = outputs_of(matrix.rows.sparkSession, [machine], "margins")
     own_fold = F.pmod("lot", F.lit(CALIBRATION_FOLDS)).cast("int")
-    held_out = matrix.rows.where(own_fold < folds).withColumn("margin", margins[own_fold + 1])
+    held_out = matrix.rows.withColumn("margin", margins[own_fold + 1])
     (fitted,) = fit_sigmoids(held_out, F.col("margin"), F.lit("kernel")).values()
     slope = max(fitted.slope, _LEAST_SLOPE)
     return replace(
@@ -84,9 +92,18 @@ def fit_calibrated_machine(matrix: TrainingMatrix, setting: KernelSetting) -> Ke
     )
 
 
-def _solve(matrix: TrainingMatrix, problems: Sequence[_Problem]) -> list[KernelMachine]:
+def kernel_coverage(machine: KernelMachine, vectors: Vectors) -> np.ndarray:
+    """Each vector's similarity to itself as the landmarks render it. The exact kernel gives 1."""
+    own = machine.landmarks
+    lengths = (own**2).sum(axis=1)
+    basis = _whitening(np.exp(-machine.gamma * np.maximum(lengths[:, None] + lengths - 2 * own @ own.T, 0)))
+    features = np.exp(-machine.gamma * squared_distances(vectors, machine.slots, own)) @ basis
+    return (features**2).sum(axis=1)
+
+
+def _solve(matrix: TrainingMatrix, problems: Sequence[_Problem], count: int) -> list[KernelMachine]:
     """One machine per gamma with an output for each of its problems, which come sorted by gamma."""
-    slots, landmarks, apart = _landmarks(matrix)
+    slots, landmarks, apart = _landmarks(matrix, count)
     bases = {problem.gamma: _whitening(np.exp(-problem.gamma * apart)) for problem in problems}
     label_weights = np.array(balanced_weights(matrix.negatives, matrix.positives))
     geometry = matrix.rows.sparkSession.sparkContext.broadcast((slots, landmarks, bases))
@@ -100,13 +117,13 @@ def _solve(matrix: TrainingMatrix, problems: Sequence[_Problem]) -> list[KernelM
         }
 
     def measure(points: Mapping[_Problem, np.ndarray]) -> dict[_Problem, Curvature]:
-        sums = blocks.sum(lambda block: _hinge_sums(block, *geometry.value, points), float)
+        sums = blocks.gather(lambda _, block: [(0, _hinge_sums(block, *geometry.value, points))], sum)[0]
         return {
             problem: _with_penalty(own, point, problem.penalty)
             for own, (problem, point) in zip(sums, points.items())
         }
 
-    with RowBlocks(matrix, prepare) as blocks:
+    with RowBlocks([(matrix, prepare)]) as blocks:
         points = minimize(measure, dict.fromkeys(problems, np.zeros(len(landmarks) + 1)), _TOLERANCE)
     geometry.unpersist()
 
@@ -117,9 +134,9 @@ def _solve(matrix: TrainingMatrix, problems: Sequence[_Problem]) -> list[KernelM
     return machines
 
 
-def _landmarks(matrix: TrainingMatrix) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _landmarks(matrix: TrainingMatrix, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows with the lowest lots: the slots they use, their values and their squared distances."""
-    vectors = Vectors.from_table(matrix.rows.orderBy("lot").limit(LANDMARKS).toArrow())
+    vectors = Vectors.from_table(matrix.rows.orderBy("lot").limit(count).toArrow())
     slots = np.unique(vectors.entries()[1])
     landmarks = vectors.columns(slots)
     return slots, landmarks, squared_distances(vectors, slots, landmarks)
@@ -155,12 +172,13 @@ def _hinge_sums(
 
 
 def _with_penalty(sums: np.ndarray, point: np.ndarray, penalty: float) -> Curvature:
-    """The objective `|point|^2 / 2 + penalty * hinge loss`, from the summed hinge terms."""
+    """The objective `|weights|^2 / 2 + penalty * hinge loss`. The intercept, which comes last, is free."""
     size = len(point)
     upper = np.zeros((size, size))
     upper[np.triu_indices(size)] = sums[1 + size :]
+    weights, ridge = np.append(point[:-1], 0), np.diag(np.append(np.ones(size - 1), _LEAST_CURVATURE))
     return Curvature(
-        point @ point / 2 + penalty * sums[0],
-        point + penalty * sums[1 : 1 + size],
-        (np.eye(size) + penalty * (upper + np.triu(upper, 1).T)) / _OVERSHOOT,
+        weights @ weights / 2 + penalty * sums[0],
+        weights + penalty * sums[1 : 1 + size],
+        (ridge + penalty * (upper + np.triu(upper, 1).T)) / _OVERSHOOT,
     )

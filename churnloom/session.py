@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import pickle
 import sys
 from collections.abc import Callable, Iterable, Mapping
@@ -27,7 +28,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 # On a local disk, Spark's default way of renaming a stream's files starts several processes per file.
+# Unix sockets start Python tasks sooner than TCP does, which adds up over a learner's many short passes.
 LOCAL_SETTINGS = {
+    "spark.python.unix.domain.socket.enabled": str(os.name == "posix").lower(),
     "spark.sql.streaming.checkpointFileManagerClass": (
         "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
     ),

@@ -1,26 +1,30 @@
 """Distributed boosting against a plain booster that tries every split on dense rows."""
 
 import math
+import pickle
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 
 from churnloom.encoding.encoder import FeatureEncoder
 from churnloom.encoding.vectors import Vectors
 from churnloom.models import boosting
-from churnloom.models.boosting import candidate_cuts, fit_boosting
+from churnloom.models import matrix as row_blocks
+from churnloom.models.boosting import candidate_cuts, fit_boosting, fit_boosting_together
 from churnloom.models.classifiers import sigmoid
 from churnloom.models.growing import BoostingSetting
-from churnloom.models.histograms import drawn_rows
+from churnloom.models.histograms import CELL_BYTES, drawn_rows
 from churnloom.models.learners import LEARNERS
 from churnloom.models.matrix import RowBlocks, TrainingMatrix
 from churnloom.sources.scratch import local_table
-from tests.builders import PLANTED_SCHEMA, PLANTED_SPEC, pairwise_auc, planted_rows
+from tests.builders import PLANTED_SCHEMA, PLANTED_SPEC, planted_rows
 
-WEIGHTED = BoostingSetting(4, 2, 0.3, positive_weight=3, min_child_weight=7, min_gain=2, l2=0.5, overlap=0)
-CAPPED = BoostingSetting(3, 4, 0.3, max_leaves=6, min_child_weight=2, overlap=0)
-SAMPLED = replace(LEARNERS["boosted_trees"].default, trees=40)
+WEIGHTED = BoostingSetting(4, 2, 0.3, positive_weight=3, min_child_weight=7, min_gain=2, l2=0.5)
+CAPPED = BoostingSetting(3, 4, 0.3, max_leaves=6, min_child_weight=2)
+SAMPLED = replace(LEARNERS["boosted_trees"].default, trees=12)
+LEAF_CAPPED = replace(LEARNERS["leaf_capped_trees"].default, trees=6)
 
 
 @pytest.fixture(scope="module")
@@ -40,81 +44,111 @@ def scores_of(fitted, vectors):
     return np.hstack([each.scores(vectors) for each in fitted.classifiers])[:, fitted.outputs].T
 
 
-def plain_tree(goes_right, gradient, hessian, setting):
+def plain_tree(offered, gradient, hessian, setting):
     """Each row's leaf value, where the leaf with the best split is always split next."""
 
     def worth(rows):
         return gradient[rows].sum() ** 2 / (hessian[rows].sum() + setting.l2)
 
-    leaves = [(np.ones(len(gradient), bool), 0)]
+    leaves = [(np.ones(len(gradient), bool), 1)]
     while len(leaves) < (setting.max_leaves or math.inf):
         splits = [
             (worth(rows & right) + worth(rows & ~right) - worth(rows), place, right)
-            for place, (rows, depth) in enumerate(leaves)
-            for right in goes_right
-            if depth < setting.max_depth
+            for place, (rows, node) in enumerate(leaves)
+            for right in offered(node)
+            if node < 2**setting.max_depth
             and min(hessian[rows & right].sum(), hessian[rows & ~right].sum()) >= setting.min_child_weight
         ]
         gain, place, right = max(splits, key=lambda split: split[0], default=(0, None, None))
         if gain <= setting.min_gain:
             break
-        rows, depth = leaves.pop(place)
-        leaves += [(rows & right, depth + 1), (rows & ~right, depth + 1)]
+        rows, node = leaves.pop(place)
+        leaves += [(rows & ~right, 2 * node), (rows & right, 2 * node + 1)]
     return sum(rows * -gradient[rows].sum() / (hessian[rows].sum() + setting.l2) for rows, _ in leaves)
 
 
-def plain_boosting(goes_right, labels, setting):
+def plain_boosting(matrix, setting):
+    table, width = matrix.rows.toArrow(), matrix.encoder.width
+    labels, lots = table["quit_plan"].to_numpy(), table["lot"].to_numpy().view(np.uint64)
+    cuts = candidate_cuts(matrix, 1, setting.bins)
+    goes_right = (Vectors.from_table(table).columns(np.arange(width))[:, cuts.slot] > cuts.threshold).T
+
+    def offered(node):
+        places = np.random.default_rng([draw, node]).permutation(width)
+        return goes_right[places[cuts.slot] < setting.slot_share * width]
+
     weights = np.where(labels == 1, setting.positive_weight, 1)
     margins = np.full(len(labels), math.log(weights @ labels / (labels == 0).sum()))
-    for _ in range(setting.trees):
+    for draw in np.random.default_rng(matrix.seed).integers(2**64, size=setting.trees, dtype=np.uint64) | 1:
         chance = sigmoid(margins)
-        gradient, hessian = weights * (chance - labels), weights * chance * (1 - chance)
-        margins += setting.learning_rate * plain_tree(goes_right, gradient, hessian, setting)
+        drawn = weights * (setting.row_share == 1 or drawn_rows(lots, draw, setting.row_share))
+        gradient, hessian = drawn * (chance - labels), drawn * chance * (1 - chance)
+        margins += setting.learning_rate * plain_tree(offered, gradient, hessian, setting)
     return sigmoid(margins)
 
 
-def test_trees_grown_one_at_a_time_equal_the_plain_booster(matrix, local_rows):
-    vectors, labels = local_rows
-    cuts = candidate_cuts(matrix, min_rows=1)
-    goes_right = (vectors.columns(np.arange(matrix.encoder.width))[:, cuts.slot] > cuts.threshold).T
-    settings = [WEIGHTED, CAPPED, replace(CAPPED, trees=1), replace(CAPPED, max_leaves=None)]
+def test_the_usual_settings_and_others_equal_the_plain_booster(matrix, local_rows):
+    vectors, _ = local_rows
+    variants = [replace(CAPPED, trees=1), replace(CAPPED, max_leaves=None), replace(WEIGHTED, bins=4)]
+    settings = [SAMPLED, LEAF_CAPPED, WEIGHTED, CAPPED, *variants]
     for setting, found in zip(settings, scores_of(fit_boosting(matrix, settings), vectors)):
-        assert found == pytest.approx(plain_boosting(goes_right, labels, setting), abs=1e-3)
+        assert found == pytest.approx(plain_boosting(matrix, setting), abs=1e-3)
 
 
-def test_overlapping_trees_lose_next_to_nothing(matrix, local_rows):
-    vectors, labels = local_rows
-    deep = replace(LEARNERS["leaf_capped_trees"].default, trees=20)
-    settings = [SAMPLED, replace(SAMPLED, overlap=0), deep, replace(deep, overlap=0)]
-    scores = scores_of(fit_boosting(matrix, settings), vectors)
-    for overlapped, one_by_one in (scores[:2], scores[2:]):
-        assert np.corrcoef(overlapped, one_by_one)[0, 1] > 0.98
-        assert pairwise_auc(labels, overlapped) == pytest.approx(pairwise_auc(labels, one_by_one), abs=0.01)
+def test_a_category_with_one_row_can_be_split_off(spark):
+    rows = [(str(n), "M", 0.0, 0.0, 0, f"plan {n}", "x", None, int(n == 7)) for n in range(600)]
+    table = local_table(spark, rows, PLANTED_SCHEMA)
+    own = TrainingMatrix.build(table, FeatureEncoder.fit(table, PLANTED_SPEC), seed=3)
+    stored = own.rows.toArrow()
+    (scores,) = scores_of(fit_boosting(own, [LEAF_CAPPED]), Vectors.from_table(stored))
+    assert np.array_equal(scores > 0.5, stored["quit_plan"].to_numpy() == 1)
 
 
 def test_partitioning_and_company_change_no_bit_of_a_model(matrix, local_rows, monkeypatch):
     vectors, _ = local_rows
-    together = scores_of(fit_boosting(matrix, [SAMPLED, WEIGHTED]), vectors)
-    monkeypatch.setattr(boosting, "CELLS_PER_PASS", 1000)
+    settings = [replace(SAMPLED, trees=3), WEIGHTED]
+    alone = [scores_of(fit_boosting(matrix, [setting]), vectors)[0] for setting in settings]
+    monkeypatch.setattr(boosting, "GATHERED_BYTES", 0)
+    monkeypatch.setattr(row_blocks, "_RESULTS_PER_REDUCER", 3)
     scattered = replace(matrix, rows=matrix.rows.repartition(7))
-    assert np.array_equal(scores_of(fit_boosting(scattered, [SAMPLED, WEIGHTED]), vectors), together)
+    _, together = fit_boosting_together([replace(matrix, seed=8), scattered], settings)
+    assert np.array_equal(scores_of(together, vectors), alone)
+
+
+def test_large_histograms_are_never_collected(matrix, monkeypatch):
+    limit = 2 * matrix.rows.rdd.getNumPartitions() * CELL_BYTES * len(candidate_cuts(matrix, 1).slot)
+    collect, sizes = RDD.collect, []
+
+    def measured(rdd):
+        sizes.append(len(pickle.dumps(result := collect(rdd))))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    deep = BoostingSetting(1, 7, 0.2)
+    fit_boosting(matrix, [deep])
+    assert max(sizes) > 3 * limit
+    sizes.clear()
+    monkeypatch.setattr(boosting, "GATHERED_BYTES", limit)
+    fit_boosting(matrix, [deep])
+    assert len(sizes) == 7 and max(sizes) < limit
 
 
 def test_a_fit_survives_losing_its_cached_blocks(spark, matrix, local_rows, monkeypatch):
     vectors, _ = local_rows
-    setting = replace(SAMPLED, trees=70, overlap=1)
-    expected = scores_of(fit_boosting(matrix, [setting]), vectors)
-    add_up, passes = RowBlocks.sum, iter(range(1000))
+    expected = scores_of(fit_boosting(matrix, [SAMPLED]), vectors)
+    add_up, passes = RowBlocks.gather, iter(range(1000))
 
     def lose_blocks_first(blocks, *arguments):
-        if next(passes) in (20, 68):
+        if next(passes) in (7, 21):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().keySet():
                 spark.sparkContext._jsc.sc().env().blockManager().removeRdd(cached)
         return add_up(blocks, *arguments)
 
-    monkeypatch.setattr(RowBlocks, "sum", lose_blocks_first)
-    assert np.array_equal(scores_of(fit_boosting(matrix, [setting]), vectors), expected)
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs().keySet())
+    monkeypatch.setattr(boosting, "_STEPS_PER_UPDATE", (2, 2))
+    monkeypatch.setattr(RowBlocks, "gather", lose_blocks_first)
+    assert np.array_equal(scores_of(fit_boosting(matrix, [SAMPLED]), vectors), expected)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= cached_before
 
 
 def test_no_tree_exceeds_its_cap_on_leaves(matrix):
@@ -129,7 +163,7 @@ def test_each_tree_draws_its_own_half_of_the_rows():
 
 
 @pytest.mark.parametrize(
-    "change", [{"trees": 0}, {"max_depth": 13}, {"row_share": 0}, {"min_child_weight": 0}]
+    "change", [{"trees": 0}, {"max_depth": 13}, {"row_share": 0}, {"min_child_weight": 0}, {"bins": 1}]
 )
 def test_faulty_settings_are_refused(change):
     with pytest.raises(ValueError):

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from churnloom.encoding.encoder import FeatureEncoder
 from churnloom.encoding.vectors import Vectors
-from churnloom.models import insight
+from churnloom.models import insight, newton, svm
+from churnloom.models import search as searching
 from churnloom.models.calibration import calibrate_scores
 from churnloom.models.churn_model import ChurnModel
 from churnloom.models.classifiers import sigmoid
 from churnloom.models.learners import LEARNERS
 from churnloom.models.matrix import TrainingMatrix
 from churnloom.models.search import cross_validate, draw_settings, search
-from churnloom.models.svm import KernelSetting, fit_kernel_machines
+from churnloom.models.svm import KernelSetting, fit_calibrated_machine, fit_kernel_machines, kernel_coverage
 from churnloom.session import run_together
 from churnloom.sources.scratch import local_table
 from tests.builders import PLANTED_SCHEMA, PLANTED_SPEC, pairwise_auc, planted_rows, table_of
+from tests.comparison import assert_same_rows
 
 SETTINGS = {
     "boosted_trees": replace(LEARNERS["boosted_trees"].default, trees=100),
@@ -93,20 +95,64 @@ def test_kernel_scores_are_calibrated(models, later):
         assert predicted == pytest.approx(observed, abs=0.07)
 
 
-def test_kernel_margins_follow_the_exact_support_vector_machine(spark):
+@pytest.fixture(scope="module")
+def scaled(spark):
     rows = local_table(spark, planted_rows(600, seed=4), PLANTED_SCHEMA)
-    matrix = TrainingMatrix.build(rows, FeatureEncoder.fit(rows, PLANTED_SPEC, standardize=True), seed=1)
-    (machine,) = fit_kernel_machines(matrix, [KernelSetting(0.1, 1.0)]).classifiers
-
-    table = matrix.rows.toArrow()
+    return TrainingMatrix.build(rows, FeatureEncoder.fit(rows, PLANTED_SPEC, standardize=True), seed=1)
+
+
+def exact_margins(kernel, signs, limits):
+    """Sequential minimal optimisation of the dual, whose equality constraint leaves the intercept free."""
+    low, high, duals = np.minimum(signs * limits, 0), np.maximum(signs * limits, 0), np.zeros(len(signs))
+    while True:
+        pull = signs - kernel @ duals
+        up, down = np.where(
+            duals < high, pull, -np.inf
+        ).argmax(), np.where(duals > low, pull, np.inf).argmin()
+        if pull[up] - pull[down] < 1e-3:
+            return kernel @ duals + (pull[up] + pull[down]) / 2
+        step = (pull[up] - pull[down]) / max(2 - 2 * kernel[up, down], 1e-9)
+        step = min(step, high[up] - duals[up], duals[down] - low[down])
+        duals[[up, down]] += step, -step
+
+
+@pytest.mark.parametrize("setting", [KernelSetting(0.1, 1.0), KernelSetting(0.01, 1.0, landmarks=100)])
+def test_kernel_margins_follow_the_exact_support_vector_machine(scaled, setting):
+    (machine,) = fit_kernel_machines(scaled, [setting]).classifiers
+    table = scaled.rows.toArrow()
     vectors = Vectors.from_table(table)
-    points, labels = vectors.columns(np.arange(matrix.encoder.width)), table["quit_plan"].to_numpy()
-    kernel = 1 + np.exp(-0.1 * ((points[:, None] - points) ** 2).sum(axis=2))
-    signs, limits, duals = 2 * labels - 1, 300 / np.bincount(labels)[labels], np.zeros(600)
-    for row in np.random.default_rng(0).integers(600, size=100_000):
-        shortfall = 1 - signs[row] * (kernel[row] @ (duals * signs))
-        duals[row] = min(max(duals[row] + shortfall / kernel[row, row], 0), limits[row])
-    assert np.abs(machine.margins(vectors)[:, 0] - kernel @ (duals * signs)).mean() < 0.05
+    points, labels = vectors.columns(np.arange(scaled.encoder.width)), table["quit_plan"].to_numpy()
+    kernel = np.exp(-setting.gamma * ((points[:, None] - points) ** 2).sum(axis=2))
+    expected = exact_margins(kernel, 2 * labels - 1, 300 / np.bincount(labels)[labels])
+    assert np.abs(machine.margins(vectors)[:, 0] - expected).mean() < 0.05
+
+
+def test_more_landmarks_cover_a_narrow_kernel_better(scaled):
+    fitted = fit_kernel_machines(scaled, [KernelSetting(1.0, 0.1, count) for count in (600, 20)])
+    few, every = (
+        kernel_coverage(each, Vectors.from_table(scaled.rows.toArrow())) for each in fitted.classifiers
+    )
+    assert fitted.outputs == [1, 0]
+    assert np.median(few) < 0.5 and every == pytest.approx(1, abs=1e-6)
+
+
+def test_every_row_gives_a_held_out_margin_at_any_size(scaled, monkeypatch):
+    fit_sigmoids, counts = svm.fit_sigmoids, []
+
+    def counting(rows, *arguments):
+        counts.append(rows.count())
+        return fit_sigmoids(rows, *arguments)
+
+    monkeypatch.setattr(svm, "fit_sigmoids", counting)
+    seemingly_huge = replace(scaled, negatives=scaled.negatives * 10**6, positives=scaled.positives * 10**6)
+    fit_calibrated_machine(seemingly_huge, KernelSetting(landmarks=20))
+    assert counts == [600]
+
+
+def test_a_fit_that_does_not_converge_is_never_returned(scaled, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_PASSES", 2)
+    with pytest.raises(newton.NotConverged):
+        fit_kernel_machines(scaled, [KernelSetting(0.1, 100.0)])
 
 
 @pytest.mark.parametrize("kind", ["boosted_trees", "random_forest"])
@@ -173,6 +219,7 @@ def test_a_fold_never_influences_its_own_model(training):
     [
         ("kernel_svm", {"gamma": (1e-6, 0.1), "penalty": (1, 1e-6)}, {"gamma": 0.1, "penalty": 1}),
         ("random_forest", {"trees": (2, 20), "max_depth": (1, 6)}, {"trees": 20, "max_depth": 6}),
+        ("leaf_capped_trees", {"trees": (1, 12), "max_leaves": (2, 10)}, {"trees": 12, "max_leaves": 10}),
     ],
 )
 def test_a_search_ranks_all_settings_and_refits_the_best(training, kind, grid, best):
@@ -184,6 +231,24 @@ def test_a_search_ranks_all_settings_and_refits_the_best(training, kind, grid, b
     assert result.model.setting == replace(LEARNERS[kind].default, **best)
 
 
+def test_folds_and_refit_metric_are_the_callers_and_groups_change_no_figure(training, monkeypatch):
+    def run():
+        grid = {"trees": (2,), "max_depth": (1, 3)}
+        return search(
+            training, "leaf_capped_trees", grid, spec=PLANTED_SPEC, folds=2, refit_metric="average_precision"
+        )
+
+    result = run()
+    ranking, per_fold = result.ranking.orderBy("setting_rank").collect(), result.per_fold.collect()
+    assert ranking == sorted(ranking, key=lambda row: -row.validation_average_precision)
+    assert sorted((row.max_depth, row.fold) for row in per_fold) == [(1, 0), (1, 1), (3, 0), (3, 1)]
+    for row in ranking:
+        own = [each.train_roc_auc for each in per_fold if each.max_depth == row.max_depth]
+        assert row.train_roc_auc == pytest.approx(np.mean(own))
+    monkeypatch.setattr(searching, "SCORES_PER_SWEEP", 1)
+    assert_same_rows(run().per_fold.collect(), per_fold)
+
+
 def test_settings_are_drawn_without_replacement():
     drawn = {kind: draw_settings(kind, learner.grid) for kind, learner in LEARNERS.items()}
     assert [len(set(settings)) for settings in drawn.values()] == [1, 18, 25, 1000]

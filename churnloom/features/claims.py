@@ -74,9 +74,8 @@ def member_lines(warehouse: Warehouse, outcomes: Sequence[Outcome], wanted: Colu
         .where(wanted)
     )
     owners = warehouse.table("member_history_dim").select("member_history_key", "member_id")
-    return join_star(
-        lines, [Dimension(owners, "member_history_key")], spread_by=["claim_number", SERVED]
-    )
+    by_version = Dimension(owners, "member_history_key", crowded=True)
+    return join_star(lines, [by_version], spread_by=["claim_number", SERVED])
 
 
 def outcome_totals(outcomes: Sequence[Outcome], claims: Column) -> list[Column]:

@@ -1,6 +1,6 @@
 """Chronic conditions and heavy use of care in the snapshot month.
 
-Findings carry no date to filter on, so they are thinned to the cohort's month keys before the join.
+Findings carry no date to filter on, so they are thinned to the cohort's month keys before any join.
 That reads the cohort more than once; stage it first.
 """
 
@@ -23,20 +23,27 @@ _RENAMED = {
 }
 
 
-def findings(warehouse: Warehouse) -> DataFrame:
-    """All findings by member month. The healthy have no diseases and a category of their own."""
+def findings(warehouse: Warehouse, cohort: DataFrame | None = None) -> DataFrame:
+    """Findings by member month. The healthy have no diseases and a category of their own.
+
+    Given a cohort, most findings of other months are left out.
+    """
+
+    def thin(rows: DataFrame) -> DataFrame:
+        return rows if cohort is None else thin_to_keys(rows, cohort, "member_month_key")
+
     rules = warehouse.rules
     healthy = F.col("cchg_cat_rollup_code") == rules.healthy_group
     recoded = {
         "cc_disease_cnt": F.when(healthy, 0).otherwise(F.col("cc_disease_cnt")).cast("bigint"),
         "cchg_cat": F.when(healthy, rules.healthy_category).otherwise(F.col("cchg_cat")),
     }
-    return warehouse.table("member_condition_fact").withColumnsRenamed(_RENAMED).withColumns(recoded)
+    return warehouse.table("member_condition_fact", thin).withColumnsRenamed(_RENAMED).withColumns(recoded)
 
 
 def profile(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
     """Each cohort row with each finding of its month, or with nulls if there is none."""
-    found = thin_to_keys(findings(warehouse), cohort, "member_month_key")
+    found = findings(warehouse, cohort)
     months = cohort.select("window_stop", "member_key", "member_month_key")
     return months.join(found, "member_month_key", "left").select(
         "window_stop", "member_key", *found.columns
@@ -48,5 +55,5 @@ def variants(
 ) -> DataFrame:
     """The different values that the profile's `columns` take for each member."""
     months = cohort.select(*by, "member_month_key").distinct()
-    found = thin_to_keys(findings(warehouse).select("member_month_key", *columns), cohort, "member_month_key")
+    found = findings(warehouse, cohort).select("member_month_key", *columns)
     return months.join(found.distinct(), "member_month_key", "left").drop("member_month_key").distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from churnloom.sources.scratch import stage
@@ -18,17 +18,24 @@ MAX_LOOKUP_BYTES = 32 << 20
 # A key filter has at most this many 64-bit words, which is enough for 33 million keys.
 MAX_FILTER_WORDS = 1 << 21
 
+# A stream cannot be searched for hot keys, so a crowded dimension is copied this many times as a whole.
+STREAM_SALTS = 16
+
 _SALT = "_salt"
 _SALTS_PER_PARTITION = 4
 
 
 class Dimension(NamedTuple):
-    """Rows to look up by a key, and by any `within` columns, named as in the fact table."""
+    """Rows to look up by a key, and by any `within` columns, named as in the fact table.
+
+    `crowded` says that the fact is known to have a hot key, which matters only if it is a stream.
+    """
 
     rows: DataFrame
     key: str
     how: str = "inner"
     within: Sequence[str] = ()
+    crowded: bool = False
 
 
 def join_star(
@@ -38,8 +45,8 @@ def join_star(
 
     Spark broadcasts the dimensions that are under its size limit. If some are not, one narrow pass
     finds the fact's hot keys for all of them. A hot key's rows are then spread over the shuffle by
-    the `spread_by` columns, and only its own dimension row is copied. A stream is joined plainly,
-    as the size of its batches already bounds each task.
+    the `spread_by` columns, and only its own dimension row is copied. In a stream, every key of a
+    crowded dimension is spread.
     """
     hot_keys = {}
     if not fact.isStreaming and not is_small(fact):
@@ -47,12 +54,24 @@ def join_star(
         hot_keys = dict(zip(large, fact.freqItems(large, HOT_KEY_SHARE).first())) if large else {}
     for dimension in dimensions:
         if hot := hot_keys.get(dimension.key):
-            fact = _join_salted(fact, dimension, hot, spread_by)
+            key = F.col(dimension.key)
+            is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
+            salts = _SALTS_PER_PARTITION * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            fact = _join_salted(fact, dimension, F.when(is_hot, salts).otherwise(1), spread_by)
+        elif fact.isStreaming and dimension.crowded and not is_small(dimension.rows):
+            fact = _join_salted(fact, dimension, F.lit(STREAM_SALTS), spread_by)
         else:
             fact = fact.join(dimension.rows, [*dimension.within, dimension.key], dimension.how)
     return fact
 
 
+def join_lookup(fact: DataFrame, lookup: Dimension, spread_by: Sequence[str]) -> DataFrame:
+    """Join a lookup whose few keys are all crowded: by broadcast if it is small, else as `join_star` does."""
+    if _estimated_bytes(lookup.rows) <= MAX_LOOKUP_BYTES:
+        return fact.join(F.broadcast(lookup.rows), [*lookup.within, lookup.key], lookup.how)
+    return join_star(fact, [lookup._replace(crowded=True)], spread_by)
+
+
 def join_blocks(base: DataFrame, blocks: Iterable[DataFrame], key: Sequence[str]) -> DataFrame:
     """Widen rows with blocks of further columns; a block without a match gives nulls."""
     for block in blocks:
@@ -105,15 +124,10 @@ def is_small(rows: DataFrame) -> bool:
     return _estimated_bytes(rows) <= limit
 
 
-def _join_salted(
-    fact: DataFrame, dimension: Dimension, hot: Sequence[object], spread_by: Sequence[str]
-) -> DataFrame:
-    salts = _SALTS_PER_PARTITION * int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key = F.col(dimension.key)
-    is_hot = key.isNull() | key.isin([value for value in hot if value is not None])
-    salted = fact.withColumn(_SALT, F.when(is_hot, F.pmod(F.hash(*spread_by), salts)).otherwise(0))
-    copies = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    copied = dimension.rows.withColumn(_SALT, F.explode(copies))
+def _join_salted(fact: DataFrame, dimension: Dimension, salts: Column, spread_by: Sequence[str]) -> DataFrame:
+    """`salts` says over how many tasks a key is spread, and must depend on nothing but the key."""
+    salted = fact.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
+    copied = dimension.rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*dimension.within, dimension.key, _SALT], dimension.how).drop(_SALT)
 
 

@@ -1,51 +1,85 @@
 """Reading a warehouse that keeps its lookups and bridges as tables of their own.
 
 The jobs work on ten wide tables. This presents the 23 tables of a fully normalised warehouse as those
-ten, through joins that stay lazy, so Spark still prunes their columns and pushes filters into them.
+ten, through joins that stay lazy, so Spark still prunes their columns and pushes filters into them. A key
+that a lookup has twice gives two rows, and one that it lacks gives nulls.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnloom.config import PlanRules
+from churnloom.operators.joins import Dimension, join_lookup
+from churnloom.sources.folders import Folder
+from churnloom.sources.schemas import NORMALIZED_SCHEMAS, STACKED_IN
 from churnloom.sources.warehouse import Warehouse
 
-# For each wide table: the table it starts from, then each lookup with the key columns on both sides.
-LOOKUPS = {
-    "member_month_fact": (
-        "member_month_fact",
-        ("product_dim", "product_key", "product_key"),
-        ("age_gender_dim", "age_gender_key", "age_gender_key"),
+
+class Lookup(NamedTuple):
+    """A table to join, by a key that it may know under another name."""
+
+    table: str
+    key: str
+    their_key: str | None = None
+
+
+class Fold(NamedTuple):
+    """A wide table: the one it starts from, a column that spreads its rows evenly, and its lookups."""
+
+    base: str
+    spread_by: str = ""
+    lookups: tuple[Lookup, ...] = ()
+
+
+FOLDS = {
+    "member_month_fact": Fold(
+        "member_month_keyed",
+        "member_month_key",
+        (Lookup("product_dim", "product_key"), Lookup("age_gender_dim", "age_gender_key")),
     ),
-    "eligibility_fact": (
-        "eligibility_fact",
-        ("eligibility_detail_dim", "eligibility_detail_key", "eligibility_detail_key"),
+    "eligibility_fact": Fold(
+        "eligibility_keyed", "eligibility_key", (Lookup("eligibility_detail_dim", "eligibility_detail_key"),)
     ),
-    "county_svi": ("county_dim", ("social_vulnerability", "fips_county_code", "fips")),
-    "member_condition_fact": (
+    "county_svi": Fold(
+        "county_dim", "county_key", (Lookup("vw_datascience_svi", "fips_county_code", "fips"),)
+    ),
+    "member_condition_fact": Fold(
         "cchg_identification_bridge",
-        ("cchg_identification_fact", "cchg_identification_key", "cchg_identification_key"),
-        ("cchg_detail_dim", "cchg_detail_key", "cchg_detail_key"),
-        ("cchg_category_dim", "primary_cchg_category_key", "cchg_category_key"),
+        "member_month_key",
+        (
+            Lookup("cchg_identification_fact", "cchg_identification_key"),
+            Lookup("cchg_detail_dim", "cchg_detail_key"),
+            Lookup("cchg_category_dim", "primary_cchg_category_key", "cchg_category_key"),
+        ),
     ),
-    "member_pcp_month_fact": (
+    "member_pcp_month_fact": Fold(
         "member_pcp_month_fact",
-        ("provider_organization_dim", "provider_organization_key", "provider_organization_key"),
+        "member_key",
+        (Lookup("provider_organization_dim", "provider_organization_key"),),
     ),
-    "provider_history_dim": (
+    "provider_history_dim": Fold(
         "provider_history_dim",
-        ("specialty_dim", "primary_specialty_key", "specialty_key"),
-        ("zip_to_region", "physical_zip_code", "zip_code_name"),
+        "provider_history_key",
+        (
+            Lookup("specialty_dim", "primary_specialty_key", "specialty_key"),
+            Lookup("care_delivery_zip_to_region", "physical_zip_code", "zip_code_name"),
+        ),
     ),
-    "member_crm_case_fact": (
+    "member_crm_case_fact": Fold(
         "member_crm_case_fact",
-        ("member_crm_case_detail_dim", "member_crm_case_detail_key", "member_crm_case_detail_key"),
+        "member_crm_case_key",
+        (Lookup("member_crm_case_detail_dim", "member_crm_case_detail_key"),),
+    ),
+    "claim_line_fact": Fold(
+        "claim_line_keyed", "claim_number", (Lookup("claim_detail_dim", "claim_detail_key"),)
     ),
-    "claim_line_fact": ("claim_line_fact", ("claim_detail_dim", "claim_detail_key", "claim_detail_key")),
 }
 
 # The jobs take a value in one of these columns as proof that its lookup row exists.
@@ -55,20 +89,45 @@ _NULL_IF_UNMATCHED = ("provider_organization_key", "primary_specialty_key", "mem
 def from_normalized(
     spark: SparkSession, read: Callable[[str], DataFrame], rules: PlanRules = PlanRules()
 ) -> Warehouse:
-    """The warehouse whose normalised tables `read` gives by name, such as `spark.table`."""
-
-    def table(name: str) -> DataFrame:
-        base, *lookups = LOOKUPS.get(name, (name,))
-        rows = read(base)
-        for lookup, own_key, their_key in lookups:
-            found = read(lookup).withColumnRenamed(their_key, "_matched")
-            rows = rows.join(found, F.col(own_key) == F.col("_matched"), "left")
-            if own_key in _NULL_IF_UNMATCHED:
-                rows = rows.withColumn(own_key, F.col("_matched"))
+    """The warehouse whose normalised tables `read` gives by name."""
+
+    def widen(name: str, rows: DataFrame) -> DataFrame:
+        fold = FOLDS.get(name, Fold(name))
+        for table, key, their_key in fold.lookups:
+            found = read(table).withColumnRenamed(their_key or key, key).withColumn("_matched", F.col(key))
+            rows = join_lookup(rows, Dimension(found, key, "left"), [fold.spread_by])
+            if key in _NULL_IF_UNMATCHED:
+                rows = rows.withColumn(key, F.col("_matched"))
             rows = rows.drop("_matched")
         if name == "member_crm_case_fact":
             steps = read("member_crm_case_history_bridge").groupBy("member_crm_case_key")
             rows = rows.join(steps.agg(F.count("*").alias("history_length")), "member_crm_case_key", "left")
+        if name == "member_condition_fact":
+            rows = rows.drop(*(lookup.key for lookup in fold.lookups))
         return rows
 
-    return Warehouse(spark, table, rules)
+    return Warehouse(spark, lambda name: read(FOLDS.get(name, Fold(name)).base), rules, widen)
+
+
+def normalized_from_parquet(spark: SparkSession, location: str, rules: PlanRules = PlanRules()) -> Warehouse:
+    """The normalised tables under one folder. One without a file of its own is taken from its stack."""
+
+    @cache
+    def read(name: str) -> DataFrame:
+        own, schema = Folder(spark, location) / f"{name}.parquet", NORMALIZED_SCHEMAS[name]
+        if name not in STACKED_IN or own.exists():
+            return spark.read.schema(schema).parquet(own.path)
+        reader = spark.read.schema(f"table_name string, {schema}")
+        stack = reader.parquet(f"{location}/{STACKED_IN[name]}.parquet")
+        return stack.where(F.col("table_name") == name).drop("table_name")
+
+    return from_normalized(spark, read, rules)
+
+
+def normalized_from_catalog(spark: SparkSession, namespace: str, rules: PlanRules = PlanRules()) -> Warehouse:
+    """The normalised tables or views of one catalog namespace, held to their declared schemas."""
+
+    def read(name: str) -> DataFrame:
+        return spark.table(f"{namespace}.{name}").to(StructType.fromDDL(NORMALIZED_SCHEMAS[name]))
+
+    return from_normalized(spark, read, rules)

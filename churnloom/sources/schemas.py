@@ -84,3 +84,90 @@ TABLE_SCHEMAS = {
         quit_plan int, score double
     """,
 }
+
+# The tables of the normalised layout that grow, and may share a file in which `table_name` tells them apart.
+_LINKS = {
+    "eligibility_keyed": """
+        eligibility_key bigint, eligibility_detail_key bigint, from_date date, thru_date date,
+        primacy_order int
+    """,
+    "cchg_identification_bridge": "member_month_key bigint, cchg_identification_key bigint",
+    "cchg_identification_fact": """
+        cchg_identification_key bigint, cchg_detail_key bigint, primary_cchg_category_key bigint,
+        cchg_category_cnt int
+    """,
+    "member_crm_case_history_bridge": "member_crm_case_key bigint, history_step string",
+}
+
+# Its lookups, which may share a file likewise.
+_LOOKUPS = {
+    "product_dim": "product_key bigint, product_type_code int, product_type_name string, product_name string",
+    "age_gender_dim": """
+        age_gender_key bigint, age_years int, cms_age_range_code string, cms_age_range_desc string,
+        gender_code string
+    """,
+    "eligibility_detail_dim": """
+        eligibility_detail_key bigint, medical_coverage_flag string, pharmacy_coverage_flag string,
+        void_flag string, deleted_flag string
+    """,
+    "claim_detail_dim": "claim_detail_key bigint, claim_status_code int, claim_type_code int",
+    "county_dim": "county_key bigint, fips_county_code string",
+    "vw_datascience_svi": """
+        fips string, from_date date, thru_date date,
+        rpl_theme1 double, rpl_theme2 double, rpl_theme3 double, rpl_theme4 double, rpl_themes double
+    """,
+    "cchg_category_dim": """
+        cchg_category_key bigint, cchg_grouping_code int, cchg_grouping_desc string,
+        cchg_category_code int, cchg_category_desc string
+    """,
+    "cchg_detail_dim": """
+        cchg_detail_key bigint, cancer_severity_code int, cancer_severity_desc string,
+        cancer_active_code int, cancer_active_desc string,
+        copd_severity_code int, copd_severity_desc string,
+        diabetes_severity_code int, diabetes_severity_desc string,
+        hypertension_severity_code int, hypertension_severity_desc string,
+        high_opioid_usage_flag string, polypharmacy_status_flag string, frequent_er_flag string,
+        frequent_imaging_flag string, frequent_inpatient_admission_flag string,
+        comorbidity_flag string
+    """,
+    "specialty_dim": "specialty_key bigint, specialty_desc string",
+    "provider_organization_dim": """
+        provider_organization_key bigint, provider_organization_name string, organization_flag string
+    """,
+    "care_delivery_zip_to_region": "zip_code_name string, primary_region string",
+    "member_crm_case_detail_dim": "member_crm_case_detail_key bigint, case_kind_desc string",
+}
+
+STACKED_IN = dict.fromkeys(_LINKS, "warehouse_links") | dict.fromkeys(_LOOKUPS, "warehouse_lookups")
+
+_IN_BOTH_LAYOUTS = ("member_dim", "member_history_dim", "stored_features", "stored_scores")
+
+NORMALIZED_SCHEMAS = {
+    **{name: TABLE_SCHEMAS[name] for name in _IN_BOTH_LAYOUTS},
+    "member_month_keyed": """
+        member_month_key bigint, member_key bigint, member_history_key bigint, eligibility_key bigint,
+        product_key bigint, age_gender_key bigint, member_month_date date, member_month_year_month int,
+        member_month_status_desc string, primacy_order int
+    """,
+    "claim_line_keyed": """
+        claim_number string, member_history_key bigint, claim_detail_key bigint,
+        service_thru_date date, billed_amt decimal(18,2), member_denial_amt decimal(18,2),
+        net_allowed_amt decimal(18,2), load_date date
+    """,
+    "member_pcp_month_fact": """
+        member_key bigint, month_date date, month_date_key int,
+        practitioner_provider_history_key bigint, practice_provider_history_key bigint,
+        provider_organization_key bigint
+    """,
+    "provider_history_dim": """
+        provider_history_key bigint, provider_full_name string,
+        provider_type_code string, provider_type_desc string, primary_specialty_key bigint,
+        physical_zip_code string, physical_longitude double, physical_latitude double
+    """,
+    "member_crm_case_fact": """
+        member_crm_case_key bigint, member_key bigint, member_crm_case_detail_key bigint,
+        create_date_time timestamp_ntz
+    """,
+    **_LINKS,
+    **_LOOKUPS,
+}

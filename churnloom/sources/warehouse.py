@@ -19,11 +19,15 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The input tables by name, together with the rules for reading their codes."""
+    """The input tables by name, together with the rules for reading their codes.
+
+    `source` gives the rows that a table starts from, and `widen` joins to them whatever is kept apart.
+    """
 
     spark: SparkSession
-    table: Callable[[str], DataFrame]
+    source: Callable[[str], DataFrame]
     rules: PlanRules = PlanRules()
+    widen: Callable[[str, DataFrame], DataFrame] = lambda name, rows: rows
 
     @classmethod
     def from_parquet(
@@ -43,6 +47,14 @@ class Warehouse:
 
         return cls(spark, table, rules)
 
+    def table(self, name: str, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """A table in its wide form. `narrow` can drop rows by their own key before anything is joined."""
+        return self.widen(name, narrow(self.source(name)))
+
     def with_table(self, name: str, rows: DataFrame) -> Warehouse:
         """The same warehouse with other rows, such as a stream or one load, in a table's place."""
-        return replace(self, table=lambda wanted: rows if wanted == name else self.table(wanted))
+        return replace(
+            self,
+            source=lambda wanted: rows if wanted == name else self.source(wanted),
+            widen=lambda wanted, own: own if wanted == name else self.widen(wanted, own),
+        )

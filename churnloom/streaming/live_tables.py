@@ -51,9 +51,12 @@ def claim_changes(warehouse: Warehouse, window: ObservationWindow = SCORING_WIND
     """Members' claim features. Every line adds its amounts, and a claim's first line counts it."""
     outcomes = claims.settled(warehouse.rules)
     in_lookback = F.col(claims.SERVED).between(*warehouse.rules.claim_lookback(window))
-    lines = claims.member_lines(warehouse, outcomes, in_lookback)
-    amounts = lines.select("member_id", claims.STATUS, *claims.LINE_AMOUNTS)
-    new_claims = lines.select("member_id", claims.STATUS, "claim_number").dropna().dropDuplicates()
+    columns = ("member_id", claims.STATUS, "claim_number", *claims.LINE_AMOUNTS)
+    # Both branches read this one shuffle, so that a batch is scanned and joined once. Spark sees that
+    # they are the same only if the first branch of the union names its columns anew.
+    lines = claims.member_lines(warehouse, outcomes, in_lookback).select(*columns).repartition(*columns)
+    amounts = lines.toDF(*columns).drop("claim_number")
+    new_claims = lines.select("member_id", claims.STATUS, "claim_number").dropDuplicates()
     totals = (
         amounts.unionByName(new_claims, allowMissingColumns=True)
         .groupBy("member_id")

@@ -43,6 +43,10 @@ NEVER_NULL = {
         "result_set",
         "member_id",
     },
+    "member_month_keyed": {"member_month_key", "member_key", "member_month_date", "member_month_year_month"},
+    "claim_line_keyed": {"load_date"},
+    "warehouse_links": {"table_name"},
+    "warehouse_lookups": {"table_name"},
 }
 MAY_REPEAT = {
     "member_month_fact",
@@ -50,6 +54,10 @@ MAY_REPEAT = {
     "member_pcp_month_fact",
     "county_svi",
     "claim_line_fact",
+    "member_month_keyed",
+    "claim_line_keyed",
+    "warehouse_links",
+    "warehouse_lookups",
 }
 
 # Deliberately awkward text, made up for the tests.
@@ -62,7 +70,7 @@ def write_roughened_copy(source: Path, target: Path, share: float = 0.02) -> Non
     chance = random.Random(0)
     for name, protected in NEVER_NULL.items():
         table = pq.read_table(source / f"{name}.parquet")
-        if name == "member_month_fact":
+        if name in ("member_month_fact", "member_month_keyed"):
             # Rows with one key must stay copies of each other, so repeats are only added afterwards.
             table = table.take(np.unique(table["member_month_key"], return_index=True)[1])
         for place, field in enumerate(table.schema):

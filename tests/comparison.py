@@ -9,19 +9,15 @@ import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from churnloom.sources.schemas import TABLE_SCHEMAS
-
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
 def run_sql(sql: str, location: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The column names and types, as Spark would give them, and the rows of a DuckDB query."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(location, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(location).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         result = connection.sql(sql)
         kinds = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         return list(zip(result.columns, kinds)), result.fetchall()

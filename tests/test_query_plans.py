@@ -8,6 +8,10 @@ from churnloom.config import FIRST_WINDOW
 from churnloom.features import queries
 from churnloom.features.table import build_features
 from churnloom.sources.warehouse import Warehouse, read_table
+from churnloom.streaming.arrivals import Arrivals
+from churnloom.streaming.live_tables import claim_changes
+from churnloom.streaming.plain_sql import STREAM_CLAIM_TOTALS
+from tests.comparison import assert_matches_sql
 
 
 def plan_of(rows):
@@ -60,3 +64,16 @@ def test_a_table_partitioned_by_month_is_pruned(spark, samples, tmp_path):
 )
 def test_date_ranges_need_no_nested_loop_and_no_single_partition(spark, rough, as_if_large, query):
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Broadcast", plan_of(query(spark, rough)))
+
+
+def test_streamed_claims_are_scanned_once_and_never_shuffled_by_a_bare_hot_key(spark, rough, as_if_large):
+    lines = Arrivals(f"{rough}/claim_line_fact.parque[t]").stream(spark, "claim_line_fact")
+    totals = claim_changes(Warehouse.from_parquet(spark, rough).with_table("claim_line_fact", lines))
+    writer = totals.writeStream.format("memory").queryName("claim_totals").outputMode("update")
+    stream = writer.trigger(availableNow=True).start()
+    stream.awaitTermination()
+
+    plan = stream._jsq.streamingQuery().lastExecution().executedPlan().toString()
+    assert len(re.findall(r"FileScan parquet \[claim_number", plan)) == plan.count("SortMergeJoin") == 1
+    assert not re.search(r"hashpartitioning\(member_history_key#\w+, \d", plan)
+    assert_matches_sql(spark.table("claim_totals"), STREAM_CLAIM_TOTALS, rough)

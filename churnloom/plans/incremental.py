@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 import logging
+from itertools import groupby
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from churnloom.config import KEY
 from churnloom.features import claims
 from churnloom.operators.ordering import keep_first
 from churnloom.operators.reshape import normalize_types
 from churnloom.sources.folders import Folder
+from churnloom.sources.schemas import TABLE_SCHEMAS
+from churnloom.sources.scratch import stage
 from churnloom.sources.stored_table import StoredTable
 from churnloom.sources.warehouse import Warehouse
 
@@ -22,26 +27,44 @@ CLAIM_LOADS_PER_REWRITE = 5
 
 
 def update_claim_totals(warehouse: Warehouse, folder: Folder) -> DataFrame:
-    """Add the claim lines of load dates not applied yet, one batch per calendar year of loading.
+    """Add the claim lines not applied yet, one batch per calendar year of loading.
 
-    Late lines and reversals land in their month of service. The table records the load dates it has
-    taken in, so no line counts twice; a day's load must be complete before it is applied.
+    The warehouse may hold all lines so far or only a new delivery, and a day's load may come in parts.
+    Late lines and reversals land in their month of service. A line counts as often as the delivery that
+    has it most often, so a replay changes nothing.
+
+    A checksum per load date shows which dates have changed. A ledger of the applied lines' digests,
+    committed together with the totals, is read only for a date that has been applied before.
     """
     table = StoredTable(folder, claims.add_monthly_totals, CLAIM_LOADS_PER_REWRITE)
-    applied = table.progress or []
+    progress = table.progress or {"checksums": {}, "ledgers": {}}
     loaded = F.col("load_date")
-    lines = warehouse.table("claim_line_fact")
-    if applied:
-        lines = lines.where(f"load_date NOT IN ({', '.join(f'DATE {day!r}' for day in applied)})")
+    declared = StructType.fromDDL(TABLE_SCHEMAS["claim_line_fact"]).names
+    lines = warehouse.table("claim_line_fact").select(*declared)
+    lines = lines.withColumn("digest", F.unhex(F.md5(F.to_json(F.struct("*")))))
 
     def apply(batch: DataFrame) -> None:
-        table.merge(claims.monthly_totals(warehouse.with_table("claim_line_fact", batch)), applied)
+        table.merge(claims.monthly_totals(warehouse.with_table("claim_line_fact", batch)), progress)
+
+    checksum = F.concat_ws(" ", F.count("*"), F.sum(F.xxhash64("digest").cast("decimal(38)")))
+    days = sorted(lines.groupBy(loaded).agg(checksum).collect())
+    changed = [(day, own) for day, own in days if progress["checksums"].get(str(day)) != own]
+    for year, of_year in groupby(changed, lambda pair: str(pair[0].year)):
+        checksums = {str(day): own for day, own in of_year}
+        log.info("Applying the claim lines of %d load dates in %s", len(checksums), year)
+        on_those_days = f"load_date IN ({', '.join(f'DATE {day!r}' for day in checksums)})"
+        batch, ledgers = lines.where(on_those_days), progress["ledgers"].get(year, [])
+        if checksums.keys() & progress["checksums"].keys():
+            applied = folder.spark.read.parquet(*((folder / name).path for name in ledgers))
+            batch = stage(_beyond(batch, applied.where(on_those_days)))
 
-    batches = lines.groupBy(F.year(loaded)).agg(F.collect_set(loaded))
-    for year, days in sorted(batches.collect()):
-        log.info("Applying the claim lines of %d load dates in %d", len(days), year)
-        applied = sorted([*applied, *(day.isoformat() for day in days)])
-        apply(lines.where(loaded.between(min(days), max(days))))
+        ledger = f"ledger-{year}-{uuid4().hex}"
+        batch.select(loaded, "digest").write.parquet((folder / ledger).path)
+        progress = {
+            "checksums": progress["checksums"] | checksums,
+            "ledgers": progress["ledgers"] | {year: [*ledgers, ledger]},
+        }
+        apply(batch)
     if not table.exists():
         apply(lines)
     return table.read()
@@ -64,3 +87,11 @@ def update_training_rows(features: DataFrame, folder: Folder) -> DataFrame:
     if not table.exists():
         table.merge(features, merged)
     return table.read()
+
+
+def _beyond(lines: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The copies of each line beyond those that the ledger has."""
+    applied = ledger.groupBy("digest").agg(F.count("*").alias("applied"))
+    counted = lines.groupBy(*lines.columns).count().join(applied, "digest", "left")
+    copies = F.array_repeat(F.lit(1), (F.col("count") - F.coalesce("applied", F.lit(0))).cast("int"))
+    return counted.withColumn("copy", F.explode(copies)).select(*lines.columns)

@@ -28,7 +28,7 @@ class StoredTable:
         self,
         folder: Folder,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        max_parts: float = 1,
+        max_parts: int = 1,
     ) -> None:
         self.folder = folder
         self._combine = combine
@@ -66,6 +66,21 @@ class StoredTable:
         else:
             self._commit(head, [], self._combine(self._scan(head).unionByName(changes)), progress)
 
+    def append(self, rows: DataFrame, progress: Any = None) -> None:
+        """Add rows that need no combining, to a table that only ever grows.
+
+        Parts are joined like the digits of a counter in base `max_parts`. Their number, and how often a
+        row is rewritten, therefore grow only with the logarithm of the number of writes.
+        """
+        head = self._head()
+        number, joined = head["number"] + 1, 0
+        while number % self._max_parts == 0 and joined < len(head["parts"]):
+            number, joined = number // self._max_parts, joined + max(self._max_parts - 1, 1)
+        kept = head["parts"][: max(len(head["parts"]) - joined, 0)]
+        if latest := head["parts"][len(kept) :]:
+            rows = self._scan({**head, "parts": latest}).unionByName(rows)
+        self._commit(head, kept, rows, progress)
+
     def _head(self) -> dict[str, Any]:
         if self._known is None:
             names = self._commits.names("*.json")

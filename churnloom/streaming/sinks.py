@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -71,7 +70,7 @@ class AppendSink:
 
         def append(batch: DataFrame, number: int) -> None:
             if table.progress != number:
-                table.merge(prepare(batch), progress=number)
+                table.append(prepare(batch), progress=number)
 
         return _start(rows, "append", append, self.folder, every)
 
@@ -80,7 +79,7 @@ class AppendSink:
         return self._table().read()
 
     def _table(self) -> StoredTable:
-        return StoredTable(self.folder / "table", max_parts=math.inf)
+        return StoredTable(self.folder / "table", max_parts=BATCHES_PER_REWRITE)
 
 
 def _start(

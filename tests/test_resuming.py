@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from churnloom.config import FIRST_WINDOW, ObservationWindow
+from churnloom.features import claims
 from churnloom.plans import incremental
 from churnloom.plans import plain_sql as batch_sql
 from churnloom.plans.feature_store import FeatureStore
@@ -17,7 +18,7 @@ from churnloom.streaming import sinks
 from churnloom.streaming.arrivals import Arrivals
 from churnloom.streaming.live_tables import LIVE_TABLES
 from tests.builders import TinyWarehouse
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 
 class Stopped(Exception):
@@ -28,8 +29,8 @@ class Stopped(Exception):
 def interrupt(monkeypatch):
     """Make the second merge into any table fail once, either before or after it has been stored."""
 
-    def arrange(after_storing):
-        merge, calls = StoredTable.merge, []
+    def arrange(after_storing, method="merge"):
+        merge, calls = getattr(StoredTable, method), []
 
         def failing_merge(table, *arguments, **named):
             calls.append(table)
@@ -38,7 +39,7 @@ def interrupt(monkeypatch):
             if len(calls) == 2:
                 raise Stopped
 
-        monkeypatch.setattr(StoredTable, "merge", failing_merge)
+        monkeypatch.setattr(StoredTable, method, failing_merge)
         return calls
 
     return arrange
@@ -58,6 +59,26 @@ def test_claim_totals_resume_and_take_in_later_loads_of_the_same_year(spark, rou
     assert_matches_sql(totals, batch_sql.CLAIM_TOTALS_INCREMENTAL, rough)
 
 
+def test_deliveries_that_share_load_dates_add_up_and_replays_change_nothing(spark, rough, folder):
+    warehouse = Warehouse.from_parquet(spark, rough)
+    year = warehouse.table("claim_line_fact").where("year(load_date) = 2021")
+    one_half, other_half = (year.where(f"pmod(hash(billed_amt), 2) = {half}") for half in (0, 1))
+
+    def deliver(lines):
+        return incremental.update_claim_totals(
+            warehouse.with_table("claim_line_fact", lines), folder
+        ).collect()
+
+    def at_once(lines):
+        return claims.monthly_totals(warehouse.with_table("claim_line_fact", lines)).collect()
+
+    deliver(one_half)
+    expected = at_once(year)
+    for lines in (other_half, one_half, year):
+        assert_same_rows(deliver(lines), expected)
+    assert_same_rows(deliver(year.union(one_half)), at_once(year.union(one_half)))
+
+
 def test_training_rows_resume_with_windows_out_of_order(spark, rough, folder, interrupt):
     features = read_table(spark, rough, "stored_features")
     interrupt(after_storing=False)
@@ -116,7 +137,7 @@ def test_an_appended_batch_is_never_doubled(spark, rough, folder, tmp_path, inte
     assert arrivals.path == str(tmp_path / "member_dim.parquet")
 
     sink, stream = sinks.AppendSink(folder), arrivals.stream(spark, "member_dim")
-    interrupt(after_storing)
+    interrupt(after_storing, "append")
     with pytest.raises(StreamingQueryException):
         sink.start(stream, lambda batch: batch).awaitTermination()
     sink.start(stream, lambda batch: batch).awaitTermination()

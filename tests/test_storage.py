@@ -57,6 +57,15 @@ def test_merges_add_up_however_often_the_table_is_rewritten(spark, folder, max_p
     assert len(folder.names("part-*")) == 2
 
 
+def test_a_growing_table_keeps_its_notes_short(spark, folder):
+    table = StoredTable(folder, max_parts=3)
+    for number in range(10):
+        table.append(amounts(spark, ("a", number)))
+    notes = folder / "_commits"
+    assert [len(notes.read_note(name)["parts"]) for name in notes.names()] == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2]
+    assert sorted(row.amount for row in table.read().collect()) == list(range(10))
+
+
 def test_a_failed_merge_leaves_the_table_as_it_was(spark, folder):
     table = StoredTable(folder, add_up)
     table.merge(amounts(spark, ("a", 1)), progress="first")

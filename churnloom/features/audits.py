@@ -14,22 +14,30 @@ from churnloom.features.cohort import BY_ID
 from churnloom.operators.joins import join_blocks
 from churnloom.sources.warehouse import Warehouse
 
-# For each source table, its key columns and the tables whose first column they point to.
+_MEMBER = ("member_dim", "member_key")
+_ADDRESS = ("member_history_dim", "member_history_key")
+_PROVIDER = ("provider_history_dim", "provider_history_key")
+
+# For each source table, its key columns and the table and column that each points to.
 LINKS = {
-    "member_history_dim": {"member_key": "member_dim", "physical_county_key": "county_svi"},
+    "member_history_dim": {
+        "member_key": _MEMBER,
+        "member_id": ("member_dim", "member_id"),
+        "physical_county_key": ("county_svi", "county_key"),
+    },
     "member_month_fact": {
-        "member_key": "member_dim",
-        "member_history_key": "member_history_dim",
-        "eligibility_key": "eligibility_fact",
+        "member_key": _MEMBER,
+        "member_history_key": _ADDRESS,
+        "eligibility_key": ("eligibility_fact", "eligibility_key"),
     },
-    "member_condition_fact": {"member_month_key": "member_month_fact"},
+    "member_condition_fact": {"member_month_key": ("member_month_fact", "member_month_key")},
     "member_pcp_month_fact": {
-        "member_key": "member_dim",
-        "practitioner_provider_history_key": "provider_history_dim",
-        "practice_provider_history_key": "provider_history_dim",
+        "member_key": _MEMBER,
+        "practitioner_provider_history_key": _PROVIDER,
+        "practice_provider_history_key": _PROVIDER,
     },
-    "member_crm_case_fact": {"member_key": "member_dim"},
-    "claim_line_fact": {"member_history_key": "member_history_dim"},
+    "member_crm_case_fact": {"member_key": _MEMBER},
+    "claim_line_fact": {"member_history_key": _ADDRESS},
 }
 
 
@@ -60,9 +68,9 @@ def multiplied_members(warehouse: Warehouse, cohort: DataFrame) -> DataFrame:
     return members.where(F.greatest("cohort_rows", *variants) > 1)
 
 
-def _links_to(warehouse: Warehouse, target: str, sources: Sequence[tuple[str, str]]) -> DataFrame:
+def _links_to(warehouse: Warehouse, target: tuple[str, str], sources: Sequence[tuple[str, str]]) -> DataFrame:
     """Tally a target's keys together with their uses. A hot key is then one row, and nothing is joined."""
-    origins = [(target, warehouse.table(target).columns[0]), *sources]
+    origins = [target, *sources]
     keys = (
         warehouse.table(table).selectExpr(f"{column} AS key", f"{origin} AS origin")
         for origin, (table, column) in enumerate(origins)

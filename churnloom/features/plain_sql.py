@@ -76,8 +76,9 @@ cohort AS (
            COLUMNS('^rpl_'), h.esrd_flag AS member_esrd_flag,
            s.medical_coverage_flag AS part_c_flag, s.pharmacy_coverage_flag AS part_d_flag
     FROM (FROM eligible WHERE member_month_date = DATE '{year}-08-01') e
-    JOIN member_month_fact m USING (member_month_key)
-    JOIN eligibility_fact s USING (eligibility_key)
+    JOIN (SELECT *, age_years AS age FROM member_month_fact) m
+         USING (member_month_key, product_type_code, age)
+    JOIN (FROM eligibility_fact WHERE void_flag = 'N' AND deleted_flag = 'N') s USING (eligibility_key)
     JOIN homes h USING (member_history_key)
     LEFT JOIN (FROM county_svi WHERE DATE '{year}-08-01' BETWEEN from_date AND thru_date) r
            ON r.county_key = h.county
@@ -297,8 +298,8 @@ WAREHOUSE_LINK_AUDIT = " UNION ALL ".join(
     f"""SELECT '{table}' AS source_table, '{column}' AS source_column, count(*) AS row_count,
                count(*) - count({column}) AS null_rows, count(lost) AS unmatched_rows,
                count(DISTINCT lost) AS unmatched_keys
-        FROM (SELECT *, if({column} IN (SELECT #1 FROM {target}), NULL, {column}) AS lost
+        FROM (SELECT *, if({column} IN (SELECT {key} FROM {target}), NULL, {column}) AS lost
               FROM {table})"""
     for table, columns in LINKS.items()
-    for column, target in columns.items()
+    for column, (target, key) in columns.items()
 )

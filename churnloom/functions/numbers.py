@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,11 +11,6 @@ def nan_to_null(value: Column | str) -> Column:
     return F.nanvl(value, F.lit(None).cast("double"))
 
 
-def finite(value: Column) -> Column:
-    """The value, or null where it is NaN or infinite."""
-    return F.when(F.abs(value) < math.inf, value)
-
-
 def fallback_key(key: Column | str, other: Column | str, unknown: int = 0) -> Column:
     """The key, or `other` where the key is null or the warehouse's marker for unknown."""
     return F.coalesce(F.nullif(key, F.lit(unknown)), other)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import SparkSession
@@ -14,16 +16,20 @@ from churnloom.encoding.spec import MEMBER_SPEC, FeatureSpec
 from churnloom.features import audits, enrolment
 from churnloom.features.cohort import select_cohort
 from churnloom.models.learners import DEFAULT_MODEL_TYPE, LEARNERS
-from churnloom.models.search import MAX_SETTINGS
+from churnloom.models.search import MAX_SETTINGS, REFIT_METRICS
+from churnloom.operators.sampling import FOLDS, TEST_SHARE
 from churnloom.plans import incremental
 from churnloom.plans.backtest import backtest
 from churnloom.plans.feature_store import FeatureStore
 from churnloom.plans.holdout import report_holdout
+from churnloom.plans.review import review_runs
 from churnloom.plans.scoring import score_cohort
+from churnloom.plans.selection import select_model
 from churnloom.plans.training import TrainingPlan, prepare_training_set, train
 from churnloom.session import build_session
 from churnloom.sources.folders import Folder
 from churnloom.sources.keyed_files import write_tables
+from churnloom.sources.normalized import normalized_from_catalog, normalized_from_parquet
 from churnloom.sources.run_store import Run, RunStore
 from churnloom.sources.scratch import stage_as_table
 from churnloom.sources.warehouse import Warehouse
@@ -35,6 +41,8 @@ from churnloom.streaming.sinks import AppendSink
 Arguments = argparse.Namespace
 Parser = argparse.ArgumentParser
 
+_SHOWN_RUNS = 1000
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one subcommand, in the active Spark session if there is one."""
@@ -77,6 +85,16 @@ def _train(spark: SparkSession, arguments: Arguments) -> None:
     print(run.model_id)
 
 
+def _select(spark: SparkSession, arguments: Arguments) -> None:
+    """Compare model types on the archived features, store the best, and print its type and id."""
+    if strays := arguments.grids.keys() - set(arguments.model_types):
+        raise SystemExit(f"There are grids for types that are not compared: {', '.join(sorted(strays))}")
+    grids = {model_type: arguments.grids.get(model_type, {}) for model_type in arguments.model_types}
+    features = _warehouse(spark, arguments).table("stored_features")
+    selection = select_model(features, _store(spark, arguments), grids, _search_plan(spark, arguments))
+    print(selection.model_type, selection.model_id)
+
+
 def _score(spark: SparkSession, arguments: Arguments) -> None:
     """Score a cohort with a stored model, and print the run's id."""
     store, window = _store(spark, arguments), ObservationWindow(*arguments.window)
@@ -87,8 +105,15 @@ def _score(spark: SparkSession, arguments: Arguments) -> None:
 
 def _holdout(spark: SparkSession, arguments: Arguments) -> None:
     """Judge stored scoring runs against their labels. An id that is left out matches any."""
-    run = Run(arguments.model_type, arguments.model_id, arguments.run_date, arguments.run_id)
-    report_holdout(_store(spark, arguments), run, arguments.threshold).show(truncate=False)
+    store, run = _store(spark, arguments), _run(arguments)
+    lines = report_holdout(store, run, arguments.threshold, arguments.skip_unfinished)
+    lines.show(_SHOWN_RUNS, truncate=False)
+
+
+def _review(spark: SparkSession, arguments: Arguments) -> None:
+    """Check that stored runs' labels and scores pair, and judge each run at its model's threshold."""
+    lines = review_runs(_store(spark, arguments), _run(arguments), arguments.skip_unfinished)
+    lines.show(_SHOWN_RUNS, truncate=False)
 
 
 def _backtest(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,19 +148,25 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 def _stream_scores(spark: SparkSession, arguments: Arguments) -> None:
     """Score feature rows with a stored model as their files arrive."""
     store = _store(spark, arguments)
+    model = (arguments.model_type, _model_id(store, arguments))
+    threshold = store.threshold_of(*model) if arguments.threshold is None else arguments.threshold
+    if threshold is None:
+        raise SystemExit(f"Model {model[1]} has no threshold of its own")
     score_arrivals(
         Arrivals(arguments.arrivals, arguments.files_per_batch).stream(spark, "stored_features"),
-        store.model_files(arguments.model_type, _model_id(store, arguments)),
+        store.model_files(*model),
         AppendSink(Folder(spark, arguments.output)),
-        arguments.threshold,
+        threshold,
         arguments.every,
     ).awaitTermination()
 
 
 def _warehouse(spark: SparkSession, arguments: Arguments) -> Warehouse:
     if arguments.namespace:
-        return Warehouse.from_catalog(spark, arguments.namespace)
-    return Warehouse.from_parquet(spark, arguments.warehouse)
+        from_catalog = normalized_from_catalog if arguments.normalized else Warehouse.from_catalog
+        return from_catalog(spark, arguments.namespace)
+    from_parquet = normalized_from_parquet if arguments.normalized else Warehouse.from_parquet
+    return from_parquet(spark, arguments.warehouse)
 
 
 def _features_source(spark: SparkSession, arguments: Arguments) -> Warehouse | FeatureStore:
@@ -154,14 +185,28 @@ def _model_id(store: RunStore, arguments: Arguments) -> str:
     return model_id
 
 
+def _run(arguments: Arguments) -> Run:
+    return Run(arguments.model_type, arguments.model_id, arguments.run_date, arguments.run_id)
+
+
 def _plan(spark: SparkSession, arguments: Arguments) -> TrainingPlan:
-    return TrainingPlan(
+    return replace(
+        _search_plan(spark, arguments),
         model_type=arguments.model_type,
         first_window=ObservationWindow(*arguments.window),
         years=arguments.years,
+        grid=arguments.grid,
+    )
+
+
+def _search_plan(spark: SparkSession, arguments: Arguments) -> TrainingPlan:
+    return TrainingPlan(
         seed=arguments.seed,
         spec=FeatureSpec.load(Folder(spark, arguments.spec)) if arguments.spec else MEMBER_SPEC,
         max_settings=arguments.max_settings,
+        test_share=arguments.test_share,
+        folds=arguments.folds,
+        refit_metric=arguments.refit_metric,
     )
 
 
@@ -186,14 +231,20 @@ def _parser() -> Parser:
     command("training-set", _training_set, _tables, _window, _reuse, _output, _training)
     command("train", _train, _tables, _window, _reuse, _models, _training)
 
+    select = command("select", _select, _tables, _models, _search_controls)
+    select.add_argument("--model-types", nargs="+", choices=LEARNERS, default=list(LEARNERS))
+    select.add_argument(
+        "--grids",
+        type=json.loads,
+        default={},
+        help="JSON with a grid per type, or null for its whole grid; by default only its usual setting",
+    )
+
     score = command("score", _score, _tables, _window, _reuse, _models, _stored_model)
     score.add_argument("--run-date", type=date.fromisoformat, default=date.today())
 
-    holdout = command("holdout", _holdout, _models, _threshold)
-    holdout.add_argument("--model-type", choices=LEARNERS)
-    holdout.add_argument("--model-id")
-    holdout.add_argument("--run-date", type=date.fromisoformat)
-    holdout.add_argument("--run-id")
+    command("holdout", _holdout, _models, _runs, _threshold)
+    command("review", _review, _models, _runs)
 
     later = command("backtest", _backtest, _tables, _window, _reuse, _output, _training)
     _window(later, "--later-window")
@@ -210,6 +261,7 @@ def _tables(parser: Parser) -> None:
     place = parser.add_mutually_exclusive_group(required=True)
     place.add_argument("--warehouse", help="the folder that holds the tables as Parquet")
     place.add_argument("--namespace", help="the catalog namespace that holds the tables")
+    parser.add_argument("--normalized", action="store_true", help="lookups and bridges are separate tables")
 
 
 def _window(parser: Parser, option: str = "--window") -> None:
@@ -236,13 +288,35 @@ def _stored_model(parser: Parser) -> None:
 def _training(parser: Parser) -> None:
     parser.add_argument("--model-type", choices=LEARNERS, default=DEFAULT_MODEL_TYPE)
     parser.add_argument("--years", type=int, default=TRAINING_YEARS)
+    parser.add_argument(
+        "--grid", type=json.loads, help='such as {"max_depth": [2, 3]}, in place of the usual one'
+    )
+    _search_controls(parser)
+
+
+def _search_controls(parser: Parser) -> None:
+    parser.add_argument("--test-share", type=float, default=TEST_SHARE)
+    parser.add_argument("--folds", type=int, default=FOLDS)
+    parser.add_argument("--refit-metric", choices=REFIT_METRICS, default=REFIT_METRICS[0])
     parser.add_argument("--seed", type=int, default=DEFAULT_SEED)
     parser.add_argument("--max-settings", type=int, default=MAX_SETTINGS)
     parser.add_argument("--spec", help="a feature spec as a CSV file with the columns name and type")
 
 
+def _runs(parser: Parser) -> None:
+    parser.add_argument("--model-type", choices=LEARNERS)
+    parser.add_argument("--model-id")
+    parser.add_argument("--run-date", type=date.fromisoformat)
+    parser.add_argument("--run-id")
+    parser.add_argument("--skip-unfinished", action="store_true", help="by default such a run is refused")
+
+
 def _threshold(parser: Parser) -> None:
-    parser.add_argument("--threshold", type=float, default=OPERATING_THRESHOLD)
+    def threshold(text: str) -> float | None:
+        return None if text == "model" else float(text)
+
+    meaning = "a score, or 'model' for the one stored with the model"
+    parser.add_argument("--threshold", type=threshold, default=OPERATING_THRESHOLD, help=meaning)
 
 
 def _arrivals(parser: Parser) -> None:

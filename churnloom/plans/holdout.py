@@ -2,48 +2,94 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from churnloom.config import KEY, OPERATING_THRESHOLD, SCORE
+from churnloom.config import KEY, LABEL, OPERATING_THRESHOLD, SCORE
 from churnloom.evaluation import thresholds
 from churnloom.evaluation.curves import Sweep
+from churnloom.evaluation.usable import scored
 from churnloom.functions.numbers import ratio
 from churnloom.operators.joins import broadcast_if_small
-from churnloom.sources.keyed_files import OUTCOME_SCHEMAS, pair_by_key
-from churnloom.sources.run_store import Run, RunStore
-from churnloom.sources.scratch import stage, stage_as_table
+from churnloom.sources.keyed_files import OUTCOME_SCHEMAS
+from churnloom.sources.run_store import RUN_SCHEMA, Run, RunStore
+from churnloom.sources.scratch import local_table, stage, stage_as_table
 
 BY_RUN = ["run_id"]
 
 
 def import_runs(store: RunStore, scores: DataFrame) -> None:
-    """Lay out runs from a table of scores as the label and score files that scoring leaves."""
-    for name, schema in OUTCOME_SCHEMAS.items():
-        store.add_runs(name, schema, scores)
+    """Lay out runs from a table of scores as the label and score files that scoring leaves.
+
+    Each file gets the rows that have a usable value for it. Importing again completes an interrupted run.
+    """
+    usable = {"labels": scores.where(F.col(LABEL).isin(0, 1)), "scores": scored(scores)}
+    store.add_runs(scores, {name: (schema, usable[name]) for name, schema in OUTCOME_SCHEMAS.items()})
+
+
+def read_outcomes(store: RunStore, run: Run) -> DataFrame:
+    """Every key in the matching runs' files, with its label and score and any file it is `lacking`."""
+    labels, scores = (
+        store.read_table(name, schema, run).fillna({KEY: ""}).withColumn(f"in_{name}", F.lit(True))
+        for name, schema in OUTCOME_SCHEMAS.items()
+    )
+    lacking = F.when(F.isnull("in_labels"), "labels").when(F.isnull("in_scores"), "scores")
+    both = labels.join(scores, [KEY, *Run._fields], "full")
+    return both.withColumn("lacking", lacking).drop("in_labels", "in_scores")
 
 
 def read_run_scores(store: RunStore, run: Run) -> DataFrame:
-    """The labels and scores of the matching runs, paired by key."""
-    tables = [store.read_table(name, schema, run) for name, schema in OUTCOME_SCHEMAS.items()]
-    return pair_by_key(tables, within=Run._fields)
+    """The labels and scores of the matching runs, paired by key. An unfinished run is refused."""
+    store.finished_runs(run)
+    return read_outcomes(store, run).where("lacking IS NULL").drop("lacking")
+
+
+def unpaired_keys(outcomes: DataFrame) -> DataFrame:
+    """The keys that only one of a run's two files has."""
+    return outcomes.where("lacking IS NOT NULL").select(KEY, "lacking", *Run._fields)
+
+
+def run_thresholds(store: RunStore, runs: Sequence[Run]) -> DataFrame:
+    """The runs with their models' thresholds, or the operating threshold for a model that has none."""
+    own = {model: store.threshold_of(*model) for model in {run[:2] for run in runs}}
+    rows = [
+        (*run, OPERATING_THRESHOLD, "default") if own[run[:2]] is None else (*run, own[run[:2]], "model")
+        for run in runs
+    ]
+    return local_table(store.root.spark, rows, f"{RUN_SCHEMA}, threshold double, threshold_source string")
+
+
+def report_time() -> str:
+    """A name for a new report, by which reports sort in the order they were made."""
+    return datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
 
 
 def report_holdout(
-    store: RunStore, run: Run = Run(), threshold: float = OPERATING_THRESHOLD
+    store: RunStore,
+    run: Run = Run(),
+    threshold: float | None = OPERATING_THRESHOLD,
+    skip_unfinished: bool = False,
 ) -> DataFrame:
     """One line per matching run: its ROC AUC, and its results at the given and the best threshold.
 
-    The line, the ROC curve and the threshold grids are also written to a new report in each run's
-    folder.
+    A threshold of None stands for each model's own. An unfinished run is refused by name unless it is to
+    be skipped. The line, the ROC curve, the threshold grids and any keys that lack their label or score
+    are also written to a new report in each run's folder.
     """
-    scores = stage_as_table(read_run_scores(store, run).drop(KEY))
+    runs = broadcast_if_small(run_thresholds(store, store.finished_runs(run, skip_unfinished)))
+    ids = runs.select(*Run._fields)
+    outcomes = stage_as_table(read_outcomes(store, run).join(ids, ids.columns, "left_semi"))
+    scores = outcomes.where("lacking IS NULL")
     sweep = Sweep.of(scores, BY_RUN)
     confusion = stage(thresholds.confusion_grid(scores, BY_RUN))
 
-    above = F.col(SCORE) > threshold
+    if threshold is None:
+        sweep = replace(sweep, points=sweep.points.join(runs.select(*BY_RUN, "threshold").distinct(), BY_RUN))
+    above = F.col(SCORE) > (F.col("threshold") if threshold is None else threshold)
     flagged = F.sum(F.when(above, F.col("positives") + F.col("negatives")).otherwise(0))
     precision = ratio(F.sum(F.when(above, F.col("positives"))), flagged, if_empty=0.0)
     summary = sweep.summary(flagged.alias("flagged"), precision.alias("flagged_precision")).select(
@@ -63,8 +109,8 @@ def report_holdout(
         "confusion_grid": confusion,
         "precision_recall_grid": thresholds.with_rates(confusion).drop(*thresholds.CELLS, "f1"),
     }
-    runs = broadcast_if_small(stage(scores.select(*Run._fields).distinct()))
-    written_at = datetime.now(UTC).strftime("%Y%m%dT%H%M%S%f")
+    written_at = report_time()
     for name, rows in tables.items():
-        store.write_table(name, rows.join(runs, BY_RUN), report=written_at)
+        store.write_table(name, rows.join(ids, BY_RUN), report=written_at)
+    store.write_table("unpaired_keys", unpaired_keys(outcomes), report=written_at)
     return tables["summary"]

@@ -14,16 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from churnloom.config import FIRST_WINDOW, KEY, LABEL, SCORE, SCORING_WINDOW
 from churnloom.encoding.spec import MEMBER_SPEC, FeatureSpec
 from churnloom.evaluation.usable import in_set
-from churnloom.models.learners import DEFAULT_MODEL_TYPE
+from churnloom.models.learners import DEFAULT_MODEL_TYPE, LEARNERS
 from churnloom.operators.joins import broadcast_if_small
 from churnloom.operators.reshape import normalize_types
-from churnloom.plans import holdout, incremental
+from churnloom.plans import holdout, incremental, review
 from churnloom.plans.backtest import backtest
 from churnloom.plans.feature_store import FeatureStore
 from churnloom.plans.scoring import score_cohort
+from churnloom.plans.selection import select_model
 from churnloom.plans.training import TrainingPlan, prepare_training_set, train
 from churnloom.sources.folders import Folder
 from churnloom.sources.keyed_files import read_keyed, write_keyed
+from churnloom.sources.normalized import normalized_from_parquet
 from churnloom.sources.run_store import RunStore
 from churnloom.sources.schemas import TABLE_SCHEMAS
 from churnloom.sources.scratch import scratch_folder, shared_folder
@@ -39,6 +41,12 @@ def feature_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     return store.rebuild([FIRST_WINDOW]).drop("window_stop")
 
 
+def feature_table_from_normalized(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feature table, built and stored from the 23 normalised tables in place of the ten wide ones."""
+    store = FeatureStore(normalized_from_parquet(spark, sf_dir), scratch_folder(spark, "features"))
+    return store.rebuild([FIRST_WINDOW]).drop("window_stop")
+
+
 def feature_table_backfill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Build and store the feature table of four yearly windows, and read it back."""
     store = FeatureStore(Warehouse.from_parquet(spark, sf_dir), scratch_folder(spark, "features"))
@@ -60,6 +68,13 @@ def train_and_evaluate(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def select_churn_model(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Compare the four model types on one split and store the best; give every candidate's scores."""
+    features, store = read_table(spark, sf_dir, "stored_features"), RunStore(scratch_folder(spark, "models"))
+    selection = select_model(features, store, {model_type: {} for model_type in LEARNERS})
+    return selection.scored.join(broadcast_if_small(selection.candidates), "model_type")
+
+
 def score_future_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rank a later cohort by risk with the newest stored model, training one if there is none."""
     warehouse, store = Warehouse.from_parquet(spark, sf_dir), _model_store(spark, sf_dir)
@@ -77,6 +92,14 @@ def holdout_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return holdout.report_holdout(store)
 
 
+def stored_run_review(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store the archived runs and their models' thresholds, then review each run from the store alone."""
+    scores, store = read_table(spark, sf_dir, "stored_scores"), RunStore(scratch_folder(spark, "runs"))
+    review.import_thresholds(store, scores)
+    holdout.import_runs(store, in_set(scores, "future"))
+    return review.review_runs(store)
+
+
 def out_of_time_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Train on two years, score the next, and judge the test set's threshold on that later year."""
     warehouse, folder = Warehouse.from_parquet(spark, sf_dir), scratch_folder(spark, "backtest")

@@ -24,10 +24,10 @@ from churnloom.functions.text import row_key
 from churnloom.models import insight
 from churnloom.models.churn_model import ChurnModel
 from churnloom.models.classifiers import TreeEnsemble
-from churnloom.models.learners import DEFAULT_MODEL_TYPE, Grid, learner_for
-from churnloom.models.search import MAX_SETTINGS, search
+from churnloom.models.learners import DEFAULT_MODEL_TYPE, Grid
+from churnloom.models.search import MAX_SETTINGS, REFIT_METRICS, SearchResult, draw_settings, search
 from churnloom.operators.ordering import keep_first
-from churnloom.operators.sampling import stratified_split
+from churnloom.operators.sampling import FOLDS, TEST_SHARE, stratified_split
 from churnloom.plans.feature_store import FeatureStore, features_from
 from churnloom.session import run_together
 from churnloom.sources.csv_files import read_csv
@@ -44,7 +44,11 @@ BY_SET = ["result_set"]
 
 @dataclass(frozen=True)
 class TrainingPlan:
-    """What to train on and how. Without a `grid`, the model type's own is searched."""
+    """What to train on and how.
+
+    Without a `grid`, the model type's own is searched. `test_share` of the members are set aside, and the
+    setting with the best mean `refit_metric` over `folds` folds of the others is refitted on them all.
+    """
 
     model_type: str = DEFAULT_MODEL_TYPE
     first_window: ObservationWindow = FIRST_WINDOW
@@ -53,9 +57,27 @@ class TrainingPlan:
     spec: FeatureSpec = MEMBER_SPEC
     grid: Grid | None = None
     max_settings: int = MAX_SETTINGS
+    test_share: float = TEST_SHARE
+    folds: int = FOLDS
+    refit_metric: str = REFIT_METRICS[0]
 
     def __post_init__(self) -> None:
-        learner_for(self.model_type)
+        draw_settings(self.model_type, self.grid or {}, self.max_settings)
+        if not 0 < self.test_share < 1 or self.folds < 2 or self.refit_metric not in REFIT_METRICS:
+            raise ValueError(
+                "A plan needs a test share between 0 and 1, at least two folds, "
+                f"and a refit metric among {', '.join(REFIT_METRICS)}"
+            )
+
+    def search(self, training: DataFrame) -> SearchResult:
+        """Search this plan's model type on the given rows."""
+        settings = (self.grid, self.max_settings, self.spec, self.seed, self.folds, self.refit_metric)
+        return search(training, self.model_type, *settings)
+
+    def controls(self) -> dict[str, object]:
+        """How the search was run, for the record that is kept with a model."""
+        names = ("grid", "max_settings", "test_share", "folds", "refit_metric", "seed")
+        return {name: getattr(self, name) for name in names}
 
 
 @dataclass(frozen=True)
@@ -84,7 +106,7 @@ def prepare_training_set(
     """Stack the plan's yearly windows, split the members 80/20, and write both sets as CSV."""
     features = features_from(source, plan.first_window.yearly(plan.years))
     members = stage_as_table(latest_per_member(features, plan.spec))
-    rows = stratified_split(members, seed=plan.seed).select(
+    rows = stratified_split(members, plan.test_share, plan.seed).select(
         KEY, "window_stop", "result_set", *features.drop("window_stop").columns
     )
     balance = stage(distribution.class_balance(rows, BY_SET))
@@ -108,9 +130,7 @@ def train(
     log.info("Training %s model %s in %s", plan.model_type, model_id, folder.path)
 
     rows = prepare_training_set(source, folder, plan)
-    found = search(
-        in_set(rows, "train"), plan.model_type, plan.grid, plan.max_settings, plan.spec, plan.seed
-    )
+    found = plan.search(in_set(rows, "train"))
     scored = stage_as_table(found.model.score(rows))
     summary, *_ = run_together(
         folder.spark,
@@ -119,13 +139,14 @@ def train(
             lambda: _write_distributions(scored, folder),
             lambda: _write_importances(found.model, in_set(rows, "test"), folder, plan.seed),
             lambda: write_tables({"scores": scored.select(KEY, SCORE, *BY_SET)}, folder, BY_SET),
-            lambda: write_tables({"search": found.ranking}, folder),
+            lambda: write_tables({"search": found.ranking, "search_folds": found.per_fold}, folder),
             lambda: found.model.save(store.model_files(plan.model_type, model_id)),
         ],
     )
     _log_sets(summary)
     windows = [(str(each.start), str(each.stop)) for each in plan.first_window.yearly(plan.years)]
-    store.mark_trained(plan.model_type, model_id, windows=windows, seed=plan.seed)
+    store.save_threshold(plan.model_type, model_id, in_set(summary, "test").first().best_threshold)
+    store.mark_trained(plan.model_type, model_id, windows=windows, **plan.controls())
     return TrainingRun(model_id, scored, summary)
 
 

@@ -6,6 +6,7 @@ import json
 import re
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -53,6 +54,17 @@ class Folder:
         file_system, path = (self / pattern)._resolve()
         return sorted(entry.getPath().getName() for entry in file_system.globStatus(path) or [])
 
+    def matching(self) -> list[Folder]:
+        """Everything that is stored at this location, read as a glob pattern."""
+        file_system, path = self._resolve()
+        entries = file_system.globStatus(path) or []
+        return [Folder(self.spark, entry.getPath().toString()) for entry in entries]
+
+    def partition_values(self) -> dict[str, str]:
+        """The values that the `column=value` folders of this location stand for."""
+        pairs = (name.split("=", 1) for name in self.path.split("/") if "=" in name)
+        return {column: "" if value == _EMPTY_PARTITION else unquote(value) for column, value in pairs}
+
     def modified_at(self) -> int:
         """When this file or folder last changed, in milliseconds since 1970."""
         file_system, path = self._resolve()

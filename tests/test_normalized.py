@@ -1,14 +1,19 @@
 """A warehouse with separate lookups and bridges reads like one that has them folded in."""
 
+import re
 from datetime import datetime
 
 import pytest
 
+from churnloom import cli
+from churnloom.config import FIRST_WINDOW
 from churnloom.features import conditions
 from churnloom.features.contacts import monthly_contacts
-from churnloom.sources.normalized import from_normalized
+from churnloom.plans.feature_store import FeatureStore
+from churnloom.plans.plain_sql import FEATURE_TABLE_FROM_NORMALIZED
+from churnloom.sources.normalized import from_normalized, normalized_from_parquet
 from churnloom.sources.scratch import local_table
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows
 
 NOON = datetime(2020, 3, 3, 12)
 
@@ -39,7 +44,7 @@ TABLES = {
         [(1, 4, "01234"), (2, 99, "01234-5678")],
     ),
     "specialty_dim": ("specialty_key long, specialty_desc string", [(4, "Family medicine")]),
-    "zip_to_region": ("zip_code_name string, primary_region string", [("01234", "North")]),
+    "care_delivery_zip_to_region": ("zip_code_name string, primary_region string", [("01234", "North")]),
 }
 
 
@@ -62,3 +67,21 @@ def test_an_unknown_specialty_is_none_and_a_region_needs_the_exact_zip(warehouse
     providers = warehouse.table("provider_history_dim")
     rows = providers.select("provider_history_key", "primary_specialty_key", "primary_region").collect()
     assert_same_rows(rows, [(1, 4, "North"), (2, None, None)])
+
+
+def test_the_bridge_is_thinned_first_and_crowded_keys_are_salted(spark, rough, as_if_large):
+    large = normalized_from_parquet(spark, rough)
+    cohort = large.source("member_month_fact").where("member_month_date = '2020-08-01'")
+    plan = conditions.findings(large, cohort)._jdf.queryExecution().executedPlan().toString()
+    outermost_first = re.findall(r"Join \[(\w+)#[^\]]*\]", plan)
+    assert outermost_first == [
+        "primary_cchg_category_key", "cchg_detail_key", "cchg_identification_key", "_word"
+    ]
+    assert not re.search(r"hashpartitioning\((primary_cchg_category|cchg_detail)_key#\w+, \d", plan)
+
+
+def test_the_command_line_builds_features_from_the_normalised_tables(spark, rough, folder):
+    window = ["--window", str(FIRST_WINDOW.start), str(FIRST_WINDOW.stop)]
+    cli.main(["features", "--warehouse", rough, "--normalized", *window, "--output", folder.path])
+    stored = FeatureStore(normalized_from_parquet(spark, rough), folder).read([FIRST_WINDOW])
+    assert_matches_sql(stored.drop("window_stop"), FEATURE_TABLE_FROM_NORMALIZED, rough)

@@ -122,6 +122,7 @@ def test_training_leaves_its_data_and_evaluation(model_folder):
     sizes = {
         "class_balance": 2,
         "search": 2,
+        "search_folds": 6,
         "score_quantiles": 2,
         "score_histogram": 300,
         "curve_areas": 2,
@@ -176,10 +177,15 @@ def test_the_command_line_trains_a_kernel_model_on_a_spec_of_ones_own(rough, fea
     spec.write_text("name,type\nmember_id,\nage,interval\ncontact_count,count\nstate_code,nominal\n")
     inputs = ["--warehouse", rough, "--features", features.folder.path, "--models", str(tmp_path)]
     model = ["--model-type", "kernel_svm", "--max-settings", "2", "--spec", str(spec)]
-    cli.main(["train", *inputs, "--window", "2020-01-01", "2020-08-31", *model])
+    controls = [
+        "--grid", '{"gamma": [0.1, 0.2, 0.3], "landmarks": [30]}', "--folds", "2", "--test-share", "0.5"
+    ]
+    cli.main(["train", *inputs, "--window", "2020-01-01", "2020-08-31", *model, *controls])
 
     training = tmp_path / "model_type=kernel_svm" / f"model_id={capsys.readouterr().out.strip()}" / "training"
-    assert len(read(training, "search")) == 2
+    assert list(read(training, "search").landmarks) == [30, 30] and len(read(training, "search_folds")) == 4
+    tested, trained = (len(read(training, "labels", f"result_set={name}")) for name in ("test", "train"))
+    assert tested - trained in (0, 1)
     assert set(read(training, "feature_importances").feature) == {"age", "contact_count", "state_code"}
 
 
@@ -192,12 +198,14 @@ def test_the_command_line_keeps_stored_tables(spark, rough, folder):
     assert_matches_sql(StoredTable(folder / "rows").read(), TRAINING_ROWS_UPSERT, rough)
 
 
-def test_streamed_scores_equal_batch_scores(spark, rough, root, model_folder, folder):
+@pytest.mark.parametrize("option", [[], ["--threshold", "model"]])
+def test_streamed_scores_equal_batch_scores(spark, rough, root, result, folder, option):
     arrivals = ["--arrivals", Arrivals.replay(spark, rough, "stored_features").path, "--files-per-batch", "1"]
-    cli.main(["stream-scores", "--models", str(root), *arrivals, "--output", folder.path])
+    cli.main(["stream-scores", "--models", str(root), *arrivals, "--output", folder.path, *option])
 
     store = RunStore(Folder(spark, str(root)))
     model = ChurnModel.load(store.model_files(PLAN.model_type, store.newest_model(PLAN.model_type)))
     batch = model.score(read_table(spark, rough, "stored_features"))
-    expected = batch.selectExpr("features_id", "member_id", "quit_plan", "score", "int(score > 0.6576D)")
+    flagged = f"int(score > {result['test'].threshold if option else 0.6576}D)"
+    expected = batch.selectExpr("features_id", "member_id", "quit_plan", "score", flagged)
     assert sorted(AppendSink(folder).read().collect()) == sorted(expected.collect())

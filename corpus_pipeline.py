@@ -7,6 +7,8 @@ empty tables are treated as each operator's docstring says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from churnloom.llm.language_id import LanguageModel
 from churnloom.llm.quality_rules import apply_quality_rules
 from churnloom.llm.queries import packed_pieces
 from churnloom.llm.tables import read_corpus_table
+from churnloom.session import build_session
 from churnloom.sources.scratch import stage_as_table
 
 # A text stays if one language has this share of its words, which allows for text in two languages.
@@ -68,6 +71,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line, and store the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder to write to")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole `row`, whose columns no operator's output can then replace."""
     return docs.select("text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()

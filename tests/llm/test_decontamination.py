@@ -44,7 +44,7 @@ def test_the_closest_passage_is_exact(pattern, text):
 @pytest.mark.parametrize("recall", [0.95, 0.99])
 def test_the_target_recall_is_reached_at_the_most_edits_allowed(recall):
     chance = random.Random(4)
-    items = [words(size, size) for size in (5, 9, 15, 20, 31, 45, 60, 64, 65, 150)]
+    items = [words(size, f"item {size}") for size in (5, 9, 15, 20, 31, 45, 60, 64, 65, 150)]
     table = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
     index = BenchmarkIndex(table, ContaminationSetting(recall=recall))
 

@@ -66,12 +66,7 @@ def _components(documents: DataFrame, setting: JaccardSetting) -> DataFrame:
     """The rows of `jaccard_join`, with their `text_key` and a `component` number that is never null."""
     texts = documents.select(F.col("doc_id").cast("bigint"), "text", _text_key().alias("text_key"))
     with Workspace(documents.sparkSession, "jaccard") as work:
-        sliced = with_shingles(texts, setting.shingle_words, 1 - setting.percent / 100 + _SLICE_MARGIN)
-        rows = work.settle(sliced.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
-        totals = {"set_id": F.min("row_id"), "copies": F.count("*"), "first_doc": F.min("doc_id")}
-        sets = work.settle(summarize(rows, "fingerprint", "row_id", **totals))
-
-        unsettled = work.settle(_possibly_linked(rows, sets, setting))
+        rows, sets, unsettled = _screen(texts, setting, work)
         their_texts = thin_to_keys(texts.drop("doc_id"), unsettled, "text_key").dropDuplicates(["text_key"])
         whole = with_shingles(their_texts.join(unsettled, "text_key"), setting.shingle_words)
         whole = work.settle(whole.select("set_id", "copies", "n_shingles", "shingles"))
@@ -100,22 +95,31 @@ def _components(documents: DataFrame, setting: JaccardSetting) -> DataFrame:
         )
 
 
-def _possibly_linked(rows: DataFrame, sets: DataFrame, setting: JaccardSetting) -> DataFrame:
-    """The sets whose slice leaves open that they have a partner, with the `text_key` of one text each."""
-    firsts = rows.withColumnRenamed("row_id", "set_id").join(sets.select("set_id", "copies"), "set_id")
-    own_shingles = (
-        firsts.select("set_id", F.explode("shingles").alias("shingle"))
-        .groupBy("shingle")
-        .agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
-        .where("holders = 1")
-        .groupBy("set_id")
-        .agg(F.count("*").alias("own"))
-    )
-    return (
-        firsts.join(own_shingles, "set_id", "left")
-        .where((F.col("n_shingles") > 0) & (F.coalesce("own", F.lit(0)) <= setting.slack()))
-        .select("set_id", "copies", "text_key")
-    )
+def _screen(texts: DataFrame, setting: JaccardSetting, work: Workspace) -> tuple[DataFrame, ...]:
+    """The numbered rows, their distinct sets, and those sets whose slice leaves open that they link."""
+    sliced = with_shingles(texts, setting.shingle_words, 1 - setting.percent / 100 + _SLICE_MARGIN)
+    # The slices are the largest table of the join, and no later step needs them.
+    with Workspace(texts.sparkSession, "slices") as briefly:
+        rows = briefly.settle(sliced.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
+        totals = {"set_id": F.min("row_id"), "copies": F.count("*"), "first_doc": F.min("doc_id")}
+        sets = work.settle(summarize(rows, "fingerprint", "row_id", **totals))
+
+        # A shingle is a set's own if the set has its first row, and it has no more rows than the set.
+        own_shingles = (
+            rows.select("row_id", F.explode("shingles").alias("shingle"))
+            .groupBy("shingle")
+            .agg(F.min("row_id").alias("set_id"), F.count("*").alias("copies"))
+            .groupBy("set_id", "copies")
+            .agg(F.count("*").alias("own"))
+        )
+        unsettled = (
+            rows.withColumnRenamed("row_id", "set_id")
+            .join(sets.select("set_id", "copies"), "set_id")
+            .join(own_shingles, ["set_id", "copies"], "left")
+            .where((F.col("n_shingles") > 0) & (F.coalesce("own", F.lit(0)) <= setting.slack()))
+            .select("set_id", "copies", "text_key")
+        )
+        return work.settle(rows.drop("shingles")), sets, work.settle(unsettled)
 
 
 def _verify(sets: DataFrame, candidates: Candidates, setting: JaccardSetting) -> DataFrame:

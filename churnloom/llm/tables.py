@@ -13,5 +13,9 @@ CORPUS_SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Read `<location>/<name>.parquet`, a file or a folder."""
-    return spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
+    """Read `<location>/<name>.parquet`, a file or a folder.
+
+    Documents in a single file may be a single row group, so they are spread before the work on them.
+    """
+    rows = spark.read.schema(CORPUS_SCHEMAS[name]).parquet(f"{location}/{name}.parquet")
+    return rows.hint("rebalance") if name == "documents" and len(rows.inputFiles()) == 1 else rows

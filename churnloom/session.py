@@ -82,3 +82,7 @@ def share(spark: SparkSession, value: Shared) -> Callable[[], Shared]:
         return held["value"]
 
     return fetch
+
+
+# Classes that travel with tasks may refer to `share`.
+send_with_tasks(__name__)

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from churnloom.models.classifiers import FittedSettings
-from churnloom.models.growing import BoostingSetting, GrowingEnsemble
+from churnloom.models.growing import BoostingSetting, GrowingEnsemble, Growth
 from churnloom.models.histograms import CELL_BYTES, Cuts, Histogrammer, Rules, Step, add_histograms
 from churnloom.models.matrix import Block, RowBlocks, TrainingMatrix, partition_count
 from churnloom.operators.quantiles import equal_count_cuts
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # The most histogram bytes that a pass may collect. Beyond that, executors choose the splits and send those.
 GATHERED_BYTES = 64 << 20
 
+# With more rows than this in a task, measuring guesses costs more than the passes that they save.
+GUESSING_ROWS = 20_000
+
 # Until the blocks are rewritten, every pass repeats the steps since then. This bounds the rows moved by that.
 _REPEATED_ROWS = 1 << 17
 _STEPS_PER_UPDATE = (4, 32)
@@ -84,33 +87,64 @@ def candidate_cuts(matrix: TrainingMatrix, min_rows: int, bins: int = BoostingSe
 
 
 class _Grove:
-    """The ensembles on one matrix, and the steps that its stored blocks have not taken yet."""
+    """The ensembles on one matrix, and the steps that its stored blocks have not taken yet.
+
+    Where a pass is mostly waiting, two stand-ins are measured beside each tree that is at its root. One
+    has already split the root at a guessed cut: if the exact sums confirm the guess, the tree gains a
+    second level from the same pass. The other draws like the next tree, and so makes the next guess.
+    """
 
     def __init__(self, matrix: TrainingMatrix, groups: Sequence[Sequence[BoostingSetting]]) -> None:
-        self.matrix = matrix
+        self.matrix, self.rows_per_task = matrix, matrix.size / partition_count(matrix.size)
         min_rows = min(group[0].fewest_leaf_rows for group in groups)
         self.cuts = candidate_cuts(matrix, min_rows, groups[0][0].bins)
         self.growing, self.grown, self.steps = [GrowingEnsemble(group, matrix) for group in groups], [], []
+        self._guesses = len(groups) == 1 and self.rows_per_task <= GUESSING_ROWS
 
     def orders(self) -> tuple:
         """What the next pass needs, as plain values: the pending steps, the rules and the open nodes."""
-        numbers = [[getattr(each.rules, name) for each in self.growing] for name in Rules._fields[:-1]]
-        draws = np.array([each.draw for each in self.growing], np.uint64)
-        return list(self.steps), (*np.array(numbers, float), draws), [each.open for each in self.growing]
-
-    def most_bytes(self) -> int:
-        """A bound on the histograms of one task in the next pass."""
-        return CELL_BYTES * (len(self.cuts.slot) + 1) * sum(len(each.open) for each in self.growing)
+        steps, count = list(self.steps), len(self.growing)
+        wanted = [(each.rules, each.draw(), each.open) for each in self.growing]
+        if self._guesses and count:
+            guessed = [each.root_guess if each.is_at_root else None for each in self.growing]
+            splits = [(count + number, 1, cut) for number, cut in enumerate(guessed) if cut is not None]
+            steps.append(_step([*range(count)] * 3, splits, [], []))
+            for each, cut in zip(self.growing, guessed):
+                wanted.append((each.rules, each.draw(), [] if cut is None else [2, 3]))
+            wanted += [(each.rules, each.draw(1), [1] if each.is_at_root else []) for each in self.growing]
+        numbers = [[getattr(rules, name) for rules, _, _ in wanted] for name in Rules._fields[:-1]]
+        draws = np.array([draw for _, draw, _ in wanted], np.uint64)
+        return steps, (*np.array(numbers, float), draws), [nodes for _, _, nodes in wanted]
 
     def deepen(self, best_splits: Sequence[tuple]) -> None:
         """Take in one pass's splits."""
-        per_ensemble = defaultdict(list)
-        for number, *split in best_splits:
-            per_ensemble[number].append(split)
+        found, roots, count = defaultdict(list), {}, len(self.growing)
+        for number, node, cut, gain, *sums in best_splits:
+            found[number].append((node, cut, gain, *sums))
+            if node == 1 and gain > 0:
+                roots[number] = cut
+        confirmed = {
+            number for number, each in enumerate(self.growing) if each.root_guess == roots.get(number, -1)
+        }
+        for number, each in enumerate(self.growing):
+            if each.is_at_root:
+                each.root_guess = roots.get(2 * count + number)
+
+        source = self._take_step({number: found[number] for number in range(count)})
+        second_levels = {
+            place: [split for split in found[count + number] if split[0] in each.open]
+            for place, (number, each) in enumerate(zip(source, self.growing))
+            if number in confirmed and not each.is_at_root
+        }
+        if second_levels:
+            self._take_step(second_levels)
+
+    def _take_step(self, found: Mapping[int, Sequence[tuple]]) -> list[int]:
+        """Deepen the ensembles whose splits are given, and say which one each ensemble now was before."""
         before, self.growing = self.growing, []
         source, splits, leaves, values = [], [], [], []
         for number, ensemble in enumerate(before):
-            for growth in ensemble.deepen(per_ensemble[number]):
+            for growth in ensemble.deepen(found[number]) if number in found else [Growth(ensemble, [], {})]:
                 if growth.ensemble.is_complete:
                     self.grown.append(growth.ensemble)
                     continue
@@ -119,8 +153,14 @@ class _Grove:
                 values += growth.values.values()
                 source.append(number)
                 self.growing.append(growth.ensemble)
-        tables = np.array(splits, int).reshape(-1, 3), np.array(leaves, int).reshape(-1, 2)
-        self.steps.append(tuple(Step(np.array(source, int), *tables, np.array(values))))
+        if source:
+            self.steps.append(_step(source, splits, leaves, values))
+        return source
+
+
+def _step(source: list[int], splits: list[tuple], leaves: list[tuple], values: list[float]) -> tuple:
+    tables = np.array(splits, int).reshape(-1, 3), np.array(leaves, int).reshape(-1, 2)
+    return tuple(Step(np.array(source, int), *tables, np.array(values)))
 
 
 class _Tasks:
@@ -129,14 +169,11 @@ class _Tasks:
     def __init__(self, workers: Sequence[Histogrammer]) -> None:
         self.workers = workers
 
-    def advance(self, grove: int, block: Block, orders: Sequence[tuple]) -> Block:
-        return self.workers[grove].advance(block, orders[grove][0])
-
     def measure(self, grove: int, block: Block, orders: Sequence[tuple], apart: bool) -> Iterator[tuple]:
         """Histograms by grove and, if they are to be summed `apart`, by ensemble."""
-        _, rules, open_nodes = orders[grove]
+        worker, (steps, rules, open_nodes) = self.workers[grove], orders[grove]
         if open_nodes:
-            parts = self.workers[grove].measure(self.advance(grove, block, orders), Rules(*rules), open_nodes)
+            parts = worker.measure(worker.advance(block, steps), Rules(*rules), open_nodes)
             for number, part in enumerate(parts if apart else [np.concatenate(list(parts))]):
                 yield (grove, number), part
 
@@ -154,17 +191,20 @@ def _grow(groves: Sequence[_Grove]) -> None:
         (grove.matrix, partial(worker.bin_rows, bases=np.array([each.base for each in grove.growing])))
         for grove, worker in zip(groves, local.workers)
     ]
-    rows_per_task = max(grove.matrix.size / partition_count(grove.matrix.size) for grove in groves)
+    rows_per_task = max(grove.rows_per_task for grove in groves)
 
     def store_steps() -> None:
-        orders = [grove.orders() for grove in groves]
-        blocks.update(lambda grove, block: tasks().advance(grove, block, orders))
+        pending = [list(grove.steps) for grove in groves]
+        blocks.update(lambda grove, block: tasks().workers[grove].advance(block, pending[grove]))
         for grove in groves:
             grove.steps.clear()
 
     def find_splits() -> dict[tuple[int, int], list[tuple]]:
         orders = [grove.orders() for grove in groves]
-        apart = sum(grove.most_bytes() * count for grove, count in zip(groves, blocks.tasks)) > GATHERED_BYTES
+        cells = [
+            sum(map(len, nodes)) * (worker.total + 1) for worker, (*_, nodes) in zip(local.workers, orders)
+        ]
+        apart = bool(CELL_BYTES * np.dot(cells, blocks.tasks) > GATHERED_BYTES)
 
         def measure(grove: int, block: Block) -> Iterator[tuple]:
             return tasks().measure(grove, block, orders, apart)
@@ -181,7 +221,7 @@ def _grow(groves: Sequence[_Grove]) -> None:
         while ensembles := max(len(grove.growing) for grove in groves):
             passes += 1
             most_steps = np.clip(_REPEATED_ROWS / (ensembles * rows_per_task), *_STEPS_PER_UPDATE)
-            if len(groves[0].steps) >= most_steps:
+            if max(len(grove.steps) for grove in groves) >= most_steps:
                 store_steps()
             found = find_splits()
             for number, grove in enumerate(groves):

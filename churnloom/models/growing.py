@@ -81,6 +81,7 @@ class GrowingEnsemble:
         self._least_cap = min(setting.leaf_cap for setting in settings)
         self._draws = np.random.default_rng(matrix.seed).integers(2**64, size=self._size, dtype=np.uint64) | 1
         self._trees: tuple[np.ndarray, ...] = ()
+        self.root_guess: int | None = None
         self._start_tree()
 
     @property
@@ -89,9 +90,13 @@ class GrowingEnsemble:
         return len(self._trees) >= self._size
 
     @property
-    def draw(self) -> np.uint64:
-        """The random number behind the growing tree's rows and slots."""
-        return self._draws[len(self._trees)]
+    def is_at_root(self) -> bool:
+        """Whether the growing tree has yet to make its first split."""
+        return self.open == [1]
+
+    def draw(self, ahead: int = 0) -> np.uint64:
+        """The random number behind the rows and slots of the growing tree, or of one so far after it."""
+        return self._draws.take(len(self._trees) + ahead, mode="clip")
 
     def deepen(self, best_splits: Iterable[Sequence[float]]) -> list[Growth]:
         """Split the open nodes. Settings whose leaf caps now matter go on as ensembles of their own."""

@@ -121,9 +121,11 @@ class Histogrammer:
     def measure(
         self, block: Block, rules: Rules, open_nodes: Sequence[Sequence[int]]
     ) -> Iterator[np.ndarray]:
-        """Each ensemble's histogram over its open nodes."""
+        """The histogram of each ensemble that has open nodes."""
         labels, counts, passed = block["labels"], block["counts"], block["passed"].astype(np.intp)
         for ensemble, (wanted, unit) in enumerate(zip(open_nodes, rules.unit)):
+            if not wanted:
+                continue
             chance = sigmoid(block["margins"][ensemble])
             units = np.where(labels, rules.positive_weight[ensemble], 1) / unit
             # Both sums share one 64-bit integer, so one scatter adds them both.

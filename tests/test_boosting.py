@@ -3,6 +3,7 @@
 import math
 import pickle
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -115,6 +116,20 @@ def test_partitioning_and_company_change_no_bit_of_a_model(matrix, local_rows, m
     assert np.array_equal(scores_of(together, vectors), alone)
 
 
+@pytest.mark.parametrize(
+    "settings", [[SAMPLED], [CAPPED, replace(CAPPED, max_leaves=2)], [BoostingSetting(3, 1, 0.01)]]
+)
+def test_guessing_roots_saves_passes_and_changes_no_bit_of_a_model(matrix, local_rows, monkeypatch, settings):
+    def fit():
+        with mock.patch.object(RowBlocks, "gather", autospec=True, side_effect=RowBlocks.gather) as passes:
+            return scores_of(fit_boosting(matrix, settings), local_rows[0]), passes.call_count
+
+    guessed, fewer = fit()
+    monkeypatch.setattr(boosting, "GUESSING_ROWS", 0)
+    plain, passes = fit()
+    assert np.array_equal(guessed, plain) and fewer <= (0.7 if settings == [SAMPLED] else 1) * passes
+
+
 def test_large_histograms_are_never_collected(matrix, monkeypatch):
     limit = 2 * matrix.rows.rdd.getNumPartitions() * CELL_BYTES * len(candidate_cuts(matrix, 1).slot)
     collect, sizes = RDD.collect, []
@@ -139,7 +154,7 @@ def test_a_fit_survives_losing_its_cached_blocks(spark, matrix, local_rows, monk
     add_up, passes = RowBlocks.gather, iter(range(1000))
 
     def lose_blocks_first(blocks, *arguments):
-        if next(passes) in (7, 21):
+        if next(passes) in (4, 11):
             for cached in spark.sparkContext._jsc.getPersistentRDDs().keySet():
                 spark.sparkContext._jsc.sc().env().blockManager().removeRdd(cached)
         return add_up(blocks, *arguments)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ send_with_tasks(__name__)
 # One salt per bit of a 64-bit mask.
 SALTS = 64
 
+_STEPS_PER_DOUBLING = 64
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -54,11 +56,18 @@ def with_totals(rows: DataFrame, key: str, spread_by: str, **totals: Column) ->
     return join_summary(rows, summarize(rows, key, spread_by, **totals), key, spread_by)
 
 
-def sample_texts(rows: DataFrame, max_rows: int, seed: int) -> DataFrame:
-    """At most `max_rows` distinct rows for fitting a model, each with the hash `lot` that drew it."""
-    drawn = rows.withColumn("text", whole_text()).withColumn("lot", F.xxhash64(F.lit(seed), *rows.columns))
-    last_lot = drawn.select("lot").distinct().orderBy("lot").limit(max_rows).agg(F.max("lot")).first()[0]
-    return drawn.where(F.col("lot") <= F.lit(last_lot)).dropDuplicates(["lot"])
+def sample_rows(rows: DataFrame, max_rows: int, seed: int, rarity: Column | float = 1.0) -> DataFrame:
+    """At most `max_rows` distinct rows for fitting a model, each with the hash `lot` that drew it.
+
+    A row's chance is in inverse proportion to its `rarity`. Counting the draws on a fine logarithmic scale
+    shows where to cut, so no task has to merge the lowest draws of all the others.
+    """
+    step = F.floor(_STEPS_PER_DOUBLING * F.log2((F.abs(F.col("lot").cast("double")) + 1) * rarity))
+    drawn = rows.withColumn("lot", F.xxhash64(F.lit(seed), *rows.columns)).withColumn("_step", step)
+    counts = sorted(drawn.select("_step", "lot").distinct().groupBy("_step").count().collect())
+    reached = zip(accumulate(count for _, count in counts), (own for own, _ in counts))
+    last_step = max((own for total, own in reached if total <= max_rows), default=None)
+    return drawn.where(F.col("_step") <= F.lit(last_step)).drop("_step").distinct()
 
 
 class Workspace:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from churnloom.config import DEFAULT_SEED
 from churnloom.llm.batches import bounds_of, ranges, with_text_columns
 from churnloom.llm.crf import forward_backward
+from churnloom.llm.frames import sample_rows
 from churnloom.llm.words import Words, gram_hashes, mix, of_letters
 from churnloom.session import send_with_tasks, share
 
@@ -177,15 +178,11 @@ def _sample_passages(documents: DataFrame, setting: LanguageSetting) -> pa.Table
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"`lang` has more than {MAX_LANGUAGES} values")
     size_of = F.create_map(*(F.lit(value) for row in sizes for value in row)).cast("map<string, double>")
-    lot = F.xxhash64(F.lit(setting.seed), "text")
-    start = F.pmod(lot, F.greatest(F.length("text") - setting.passage_chars + 1, F.lit(1))) + 1
-    passages = labelled.select(
-        "lang",
-        F.substring("text", start.cast("int"), setting.passage_chars).alias("text"),
-        (F.abs(lot.cast("double")) * size_of[F.col("lang")]).alias("draw"),
-    )
-    usable = passages.where(F.col("text").rlike(r"\p{L}"))
-    return usable.orderBy("draw", "lang").limit(setting.max_training_rows).toArrow()
+    starts = F.greatest(F.length("text") - setting.passage_chars + 1, F.lit(1))
+    passage = F.substring("text", F.pmod(F.hash("text"), starts) + 1, setting.passage_chars)
+    usable = labelled.withColumn("text", passage).where(F.col("text").rlike(r"\p{L}"))
+    sample = sample_rows(usable, setting.max_training_rows, setting.seed, rarity=size_of[F.col("lang")])
+    return sample.toArrow().sort_by("lot")
 
 
 def _lexicons(hashes: np.ndarray, labels: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

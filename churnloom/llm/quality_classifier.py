@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from churnloom.config import DEFAULT_SEED
 from churnloom.llm.batches import BATCH_BYTES, slices_by_size, with_text_columns
-from churnloom.llm.frames import sample_texts
+from churnloom.llm.frames import sample_rows, whole_text
 from churnloom.llm.label_model import LabelModel
 from churnloom.llm.quality_rules import RULES, Rule, votes_of
 from churnloom.llm.text_signals import with_signals
@@ -60,7 +60,7 @@ class QualityClassifier:
         """
         votes = votes_of(labellers)
         label_model = LabelModel.fit(with_signals(documents.select("text")), votes)
-        sample = sample_texts(documents.select("text"), max_training_rows, seed)
+        sample = sample_rows(documents.select(whole_text().alias("text")), max_training_rows, seed)
         sample = sample.repartition(math.ceil(max_training_rows / _ROWS_PER_TRAINING_TASK))
         labelled = with_signals(sample).select("text", label_model.posterior(votes).alias("posterior"))
         examples = stage(_as_vectors(labelled))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from churnloom.config import DEFAULT_SEED
 from churnloom.llm.batches import bounds_of, with_text_columns
-from churnloom.llm.frames import sample_texts
+from churnloom.llm.frames import sample_rows, whole_text
 from churnloom.llm.lexicon import LOOK_ALIKES, MIN_STRENGTH, Lexicon, learn_lexicons, terms_of, unmasked_words
 from churnloom.llm.words import Words
 from churnloom.session import send_with_tasks, share
@@ -164,14 +164,10 @@ class ToxicityModel:
 def _examples(documents: DataFrame, labels: DataFrame, setting: ToxicitySetting) -> DataFrame:
     """The sampled rows of `text`, `label` and `fold`. The labels are cut to the bound, then broadcast."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
-    drawn = (
-        known.groupBy("doc_id")
-        .agg(F.max("toxic").cast("int").alias("label"))
-        .orderBy(F.xxhash64(F.lit(setting.seed), "doc_id"))
-        .limit(setting.max_training_rows)
-    )
-    labelled = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "label")
-    sample = sample_texts(labelled, setting.max_training_rows, setting.seed)
+    known = known.groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
+    drawn = F.broadcast(sample_rows(known, setting.max_training_rows, setting.seed))
+    labelled = documents.select("doc_id", whole_text().alias("text")).join(drawn, "doc_id")
+    sample = sample_rows(labelled.select("text", "label"), setting.max_training_rows, setting.seed)
     tasks = math.ceil(setting.max_training_rows / _ROWS_PER_TASK)
     dealt = sample.repartitionById(tasks, F.hash("lot")).sortWithinPartitions("lot")
     return stage(dealt.select("text", "label", F.pmod("lot", _FOLDS).alias("fold")))

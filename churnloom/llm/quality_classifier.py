@@ -34,7 +34,8 @@ send_with_tasks(__name__)
 
 FEATURE_BITS = 16
 
-_ROWS_PER_TRAINING_TASK = 2500
+# Every task shuffles a dense gradient at each step of the fit, so the sample is given to few of them.
+_ROWS_PER_TRAINING_TASK = 4000
 
 
 @dataclass(frozen=True)

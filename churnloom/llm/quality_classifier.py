@@ -32,7 +32,7 @@ from churnloom.sources.scratch import stage
 
 send_with_tasks(__name__)
 
-FEATURE_BITS = 16
+FEATURE_BITS = 14
 
 # Every task shuffles a dense gradient at each step of the fit, so the sample is given to few of them.
 _ROWS_PER_TRAINING_TASK = 4000

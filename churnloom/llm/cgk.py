@@ -20,6 +20,9 @@ send_with_tasks(__name__)
 KEYS_PER_WALK = 4
 SYMBOLS_PER_KEY = 3
 
+# In a shorter window, half a walk has too few different symbols to tell items apart.
+_LEAST_HALVED_WINDOW = 14
+
 _TRIALS = 2000
 _WALKS_PER_TRIAL = 8
 _MAX_WALKS = 2048
@@ -37,8 +40,9 @@ class Sketcher:
     def for_recall(cls, window: int, edits: int, recall: float, seed: int) -> Sketcher:
         """As many walks as it takes to find this share of the windows that are `edits` apart.
 
-        The known bounds are far too loose to set the number by, so it is measured on random edits. An
-        unchanged window is always found, and one with fewer edits more often than `recall`.
+        The known bounds are far too loose to set the number by, so it is measured, both on scattered
+        edits and on one deleted run, after which walks take longest to fall back into step. An unchanged
+        window is always found, and one with fewer edits more often than `recall`.
         """
         random = np.random.default_rng([seed, window])
         steps = SYMBOLS_PER_KEY * -(-2 * window // SYMBOLS_PER_KEY)
@@ -47,16 +51,20 @@ class Sketcher:
         part = steps // SYMBOLS_PER_KEY
         samples = random.integers(part, size=(_MAX_WALKS, KEYS_PER_WALK, SYMBOLS_PER_KEY))
         samples += part * np.arange(SYMBOLS_PER_KEY)
+        if window >= _LEAST_HALVED_WINDOW:
+            # Each half of the walk has a key of its own, which outlasts a run of edits in the other half.
+            samples[:, :2] = (samples[:, :2] + [[0], [steps]]) // 2
 
-        originals = random.integers(2**64, size=(_TRIALS, window), dtype=np.uint64)
-        edited, missed = _edit(originals, edits, random), np.arange(_TRIALS) * window
+        originals = random.integers(2**64, size=(2, _TRIALS, window), dtype=np.uint64)
+        edited = np.stack([_edit(originals[0], edits, random), _delete_run(originals[1], edits, random)])
+        missed = np.arange(0, originals.size, window)
         # Two standard errors of the measurement are kept in hand.
         allowed_misses = _TRIALS * (1 - recall) - 2 * np.sqrt(_TRIALS * recall * (1 - recall))
         for walks in range(_WALKS_PER_TRIAL, _MAX_WALKS + 1, _WALKS_PER_TRIAL):
             latest = cls(window, *(values[walks - _WALKS_PER_TRIAL : walks] for values in (coins, samples)))
             agree = latest.keys(originals.ravel(), missed) == latest.keys(edited.ravel(), missed)
             missed = missed[~agree.any(axis=0)]
-            if len(missed) <= max(allowed_misses, 0):
+            if np.bincount(missed // originals[0].size).max(initial=0) <= max(allowed_misses, 0):
                 return cls(window, coins[:walks].copy(), samples[:walks].copy())
         raise ValueError(f"A recall of {recall} is out of reach for {edits} edits in {window} words")
 
@@ -98,3 +106,16 @@ def _edit(windows: np.ndarray, edits: int, random: np.random.Generator) -> np.nd
     order = np.argsort(np.hstack([~present, np.zeros(windows.shape, bool)]), axis=1, kind="stable")
     symbols = np.hstack([doubled.reshape(rows, -1), fresh[:, width:]])
     return np.take_along_axis(symbols, order[:, :width], axis=1)
+
+
+def _delete_run(windows: np.ndarray, edits: int, random: np.random.Generator) -> np.ndarray:
+    """Each row without a run of `edits` symbols, refilled to its width.
+
+    A search tries every window of a text, so this is the one in which the longer remnant keeps its place.
+    """
+    rows, width = windows.shape
+    before, after = random.integers(2**64, size=(2, rows, edits), dtype=np.uint64)
+    first = random.integers(width - edits + 1, size=(rows, 1))
+    places = np.arange(width) - edits * (2 * first < width - edits)
+    places += edits * (places >= first)
+    return np.take_along_axis(np.hstack([before, windows, after]), edits + places, axis=1)

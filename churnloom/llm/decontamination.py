@@ -24,7 +24,7 @@ from churnloom.llm.batches import bounds_of, ranges, with_text_columns
 from churnloom.llm.cgk import Sketcher
 from churnloom.llm.edit_distance import closest_passage
 from churnloom.llm.frames import whole_text
-from churnloom.llm.words import HashFilter, Words, gram_hashes, of_letters_and_digits
+from churnloom.llm.words import HashFilter, Words, gram_hashes, mix, of_letters_and_digits
 from churnloom.operators.ordering import running_totals
 from churnloom.session import send_with_tasks, share
 from churnloom.sources.scratch import stage, stage_as_table
@@ -39,14 +39,17 @@ _GRAM_SIZES = (2, 3)
 _BATCH_BYTES = 1 << 19
 _CELLS_PER_SKETCH = 1 << 19
 
+# What a window reads before the first text of a batch. Zeros would end its walks.
+_LEAD_IN = mix(np.arange(1, MAX_WINDOW // 2, dtype=np.uint64))
+
 
 @dataclass(frozen=True)
 class ContaminationSetting:
     """A passage matches an item if it is within `edit_percent` of the item's words in edits.
 
     Items of under `min_item_words` occur by chance and match nothing. Unchanged passages are always
-    found, and those with the most edits allowed with probability `recall`. A block of the benchmark has
-    at most `block_bytes` of text, plus its last item.
+    found, and those with the most edits allowed, scattered or in one run, with probability `recall`. A block
+    of the benchmark has at most `block_bytes` of text, plus its last item.
     """
 
     edit_percent: int = 20
@@ -130,21 +133,30 @@ class BenchmarkIndex:
         return found
 
     def _candidates(self, words: Words) -> dict[tuple[int, int], set[int]]:
-        """Per text and item with a common key, the words at which the item would start."""
+        """Per text and item with a common key, the words at which the item would start.
+
+        An item that has lost its first words starts before the text does. Windows may therefore overhang
+        a text at either end, and count for the text that has their middle word.
+        """
+        if not len(words.hashes):
+            return {}
+        symbols = np.concatenate([_LEAD_IN, words.hashes])
         known = {
-            size: bounds_of(grams.may_hold(gram_hashes(words.hashes, size)))
+            size: bounds_of(grams.may_hold(gram_hashes(symbols, size)))
             for size, grams in self._known_grams.items()
         }
         guesses = defaultdict(set)
         for sketcher, edits in self._searches:
             for starts in _parts(_possible_starts(known, sketcher.window, edits), sketcher):
-                keys = sketcher.keys(words.hashes, starts)
+                keys = sketcher.keys(symbols, starts)
                 likely = np.nonzero(self._known_keys.may_hold(keys))
                 first, stop = (np.searchsorted(self._keys, keys[likely], side) for side in ("left", "right"))
                 pairs = np.repeat(starts[likely[1]], stop - first) * len(self._piece_items)
                 pairs += self._key_pieces[ranges(first, stop - first)]
                 start, piece = np.divmod(np.unique(pairs), len(self._piece_items))
-                places = (words.owners[start], self._piece_items[piece], start - self._piece_offsets[piece])
+                start -= len(_LEAD_IN)
+                owner = words.owners.take(start + sketcher.window // 2, mode="clip")
+                places = (owner, self._piece_items[piece], start - self._piece_offsets[piece])
                 for text, item, guess in np.column_stack(places).tolist():
                     guesses[text, item].add(guess)
         return guesses

@@ -63,6 +63,40 @@ def test_the_target_recall_is_reached_at_the_most_edits_allowed(recall):
     assert len(found_at_limit) > 250 and sum(found_at_limit) / len(found_at_limit) >= recall
 
 
+def index_of(items):
+    table = pa.table({"item_id": range(len(items)), "text": [" ".join(item) for item in items]})
+    return BenchmarkIndex(table, ContaminationSetting())
+
+
+def share_found(matches, edits):
+    """The share of texts that match the item of their own number alone, at this distance."""
+    found = [[(match[0], match[3]) for match in own] for own in matches]
+    return sum(own == [(number, edits)] for number, own in enumerate(found)) / len(found)
+
+
+@pytest.mark.parametrize("size", [5, 10, 16, 30, 60, 150])
+def test_an_item_cut_off_by_the_start_or_end_of_a_text_is_found(size):
+    items = [[f"w{number}x{place}" for place in range(size)] for number in range(100)]
+    index, lost = index_of(items), size // 5
+    for kept in (slice(lost, None), slice(-lost)):
+        texts = pa.array([" ".join(item[kept]) for item in items])
+        alone = [index.matches(texts[place : place + 1])[0] for place in range(len(texts))]
+        assert min(share_found(alone, lost), share_found(index.matches(texts), lost)) >= 0.95
+    assert index.matches(pa.array(["", "!"])) == [[], []]
+
+
+@pytest.mark.parametrize("size", [10, 15, 19, 30, 47, 60])
+@pytest.mark.parametrize(("deletes", "inserts"), [(True, False), (False, True), (True, True)])
+def test_the_target_recall_holds_for_edits_in_one_run(size, deletes, inserts):
+    items = [[f"w{number}x{place}" for place in range(size)] for number in range(300)]
+    edits, texts = size // 5, []
+    for number, item in enumerate(items):
+        first = edits + number % (size - 2 * edits)
+        changed = item[:first] + ["new"] * edits * inserts + item[first + edits * deletes :]
+        texts.append(" ".join(words(9, number) + changed + words(9, -number)))
+    assert share_found(index_of(items).matches(pa.array(texts)), edits) >= 0.95
+
+
 def test_spans_ignore_case_and_punctuation_and_blocks_change_nothing(spark):
     first, second = (" ".join(words(20, seed)) for seed in "ab")
     loud = first.upper().replace(" ", ",\n ")

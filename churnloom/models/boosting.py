@@ -212,9 +212,8 @@ def _grow(groves: Sequence[_Grove]) -> None:
         def add(histograms: Sequence[np.ndarray]) -> np.ndarray:
             return tasks().add(histograms)
 
-        if apart:
-            return blocks.reduce(measure, add, lambda key, total: tasks().choose(key, total, orders))
-        return {key: local.choose(key, total, orders) for key, total in blocks.gather(measure, add).items()}
+        add_up = blocks.reduce if apart else blocks.gather
+        return add_up(measure, add, lambda key, total: tasks().choose(key, total, orders))
 
     passes = 0
     with RowBlocks(sources) as blocks:

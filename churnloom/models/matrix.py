@@ -31,6 +31,7 @@ Block = dict[str, Any]
 Prepare = Callable[[Vectors, np.ndarray, np.ndarray], Block]
 Measure = Callable[[int, Block], Iterable[tuple[Hashable, np.ndarray]]]
 Add = Callable[[Sequence[np.ndarray]], np.ndarray]
+Finish = Callable[[Any, np.ndarray], Any]
 
 BLOCK_ROWS = 1 << 14
 MAX_PARTITION_ROWS = 500_000
@@ -101,20 +102,20 @@ class RowBlocks:
     def __exit__(self, *_: object) -> None:
         self._release(keep=0)
 
-    def gather(self, measure: Measure, add: Add) -> dict[Hashable, np.ndarray]:
-        """The blocks' parts added up by key, for totals that are known to be small.
+    def gather(self, measure: Measure, add: Add, finish: Finish = lambda _, total: total) -> dict:
+        """Like `reduce`, for totals that are known to be small.
 
         The parts of a few tasks are collected as they are, which spares a shuffle.
         """
         if max(self.tasks) > _RESULTS_PER_REDUCER:
-            return self.reduce(measure, add, lambda _, total: total)
+            return self.reduce(measure, add, finish)
         parts = defaultdict(list)
         for key, part in self._measured(measure, add).collect():
             parts[key].append(part)
         self._release(keep=1)
-        return {key: add(own) for key, own in parts.items()}
+        return {key: finish(key, add(own)) for key, own in parts.items()}
 
-    def reduce(self, measure: Measure, add: Add, finish: Callable[[Any, np.ndarray], Any]) -> dict:
+    def reduce(self, measure: Measure, add: Add, finish: Finish) -> dict:
         """Add up the blocks' parts by key on executors, and fetch only what `finish` makes of each total.
 
         With many tasks the parts pass through levels of reducers, none of which gets more than a few.
@@ -122,7 +123,7 @@ class RowBlocks:
         parts, senders = self._measured(measure, add), max(self.tasks)
         while (senders := math.ceil(senders / _RESULTS_PER_REDUCER)) > 1:
             parts = _added_in_lanes(parts, add, senders)
-        totals = parts.groupByKey(max(self.tasks), _checksum)
+        totals = parts.groupByKey(sum(self.tasks), _checksum)
         finished = totals.map(lambda own: (own[0], finish(own[0], add(list(own[1]))))).collectAsMap()
         self._release(keep=1)
         return finished

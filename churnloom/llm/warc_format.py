@@ -3,7 +3,8 @@
 An archive is a row of records, each plain or inside a gzip member. A record passes if its header parses,
 it ends where its length says, its block matches its digest, and its member's checksum holds. After a
 failed check the reader searches, from the next byte on, for a gzip header or a version line at which
-everything passes again. The bytes in between are reported as a gap.
+everything passes again. The bytes in between are reported as a gap. Within a member, which may hold a
+whole archive, it first searches the inflated bytes in the same way.
 """
 
 from __future__ import annotations
@@ -42,7 +43,10 @@ class Record(NamedTuple):
 
 
 class Gap(NamedTuple):
-    """Bytes of the archive that were quarantined, and the first check that failed on them."""
+    """Bytes of the archive that were quarantined, and a check that failed on them.
+
+    A gap "inside a gzip member" has that member's `offset`, and its `length` counts inflated bytes.
+    """
 
     offset: int
     length: int
@@ -71,11 +75,11 @@ def salvage(file: pa.NativeFile, max_record_bytes: int) -> Iterator[Record | Gap
     while position < archive.size:
         stream = _Stream(archive, position)
         try:
-            for record in stream.records(max_record_bytes):
+            for found in stream.records(max_record_bytes):
                 if gap:
                     yield gap
                 gap = None
-                yield record
+                yield found
             position = stream.end
         except Damage as damage:
             gap = gap or Gap(position, 0, str(damage))
@@ -118,17 +122,43 @@ class _Stream:
         self._inflater = zlib.decompressobj(wbits=31) if is_member else None
         self._pending = bytearray()
 
-    def records(self, max_bytes: int) -> Iterator[Record]:
+    def records(self, max_bytes: int) -> Iterator[Record | Gap]:
         """The records here. A member's last one is released only once the member's checksum has held."""
+        if self._inflater is None:
+            yield self._next_record(max_bytes)
+            self.end -= len(self._pending)
+            return
         more = True
         while more:
-            record = self._next_record(max_bytes)
-            if self._inflater is None:
-                self.end, more = self.end - len(self._pending), False
-            else:
-                more = self._fill(1)
+            gap, record = self._next_in_member(max_bytes)
+            more = self._fill(1)
+            if gap:
+                yield gap._replace(problem=f"{gap.problem}, inside a gzip member")
             yield record
 
+    def _next_in_member(self, max_bytes: int) -> tuple[Gap | None, Record]:
+        """The member's next sound record, and the gap before it if there is one."""
+        gap = None
+        while True:
+            try:
+                return gap, self._next_record(max_bytes)
+            except Damage as damage:
+                gap = gap or Gap(self._offset, 0, str(damage))
+            if (skipped := self._skip_to_version_line()) is None:
+                raise Damage(gap.problem)
+            gap = gap._replace(length=gap.length + skipped)
+
+    def _skip_to_version_line(self) -> int | None:
+        """Drop the bytes before the next version line and count them, or give None if there is no other."""
+        skipped = 0
+        while not (found := _VERSION_LINE.search(self._pending, 1)):
+            skipped += max(len(self._pending) - _LONGEST_START, 0)
+            del self._pending[:-_LONGEST_START]
+            if not self._fill(len(self._pending) + 1):
+                return None
+        del self._pending[: found.start()]
+        return skipped + found.start()
+
     def _next_record(self, max_bytes: int) -> Record:
         self._fill(_LONGEST_START)
         if not _VERSION_LINE.match(self._pending):

@@ -75,6 +75,20 @@ def test_the_records_before_the_break_of_one_long_member_are_saved():
     assert blocks == [*BLOCKS[:3], BLOCKS[0]] and len(gaps) == 1
 
 
+@settings(deadline=None, max_examples=300)
+@given(data=st.data())
+def test_a_bad_record_inside_one_long_member_costs_no_later_record(data):
+    victim = data.draw(st.integers(0, len(RECORDS) - 2))
+    own = RECORDS[victim]
+    place = data.draw(st.integers(1, len(own) - 1))
+    overlong = own.replace(b"Content-Length: ", b"Content-Length: 9")
+    spoiled = data.draw(st.sampled_from([own[:place], own[place:], overlong]))
+    member = gzip.compress(b"".join([*RECORDS[:victim], spoiled, *RECORDS[victim + 1 :]]), compresslevel=1)
+    blocks, (gap,) = read(MEMBERS[0] + member + MEMBERS[4])
+    assert blocks == [BLOCKS[0], *BLOCKS[:victim], *BLOCKS[victim + 1 :], BLOCKS[4]]
+    assert gap[:2] == (len(MEMBERS[0]), len(spoiled)) and gap.problem.endswith("inside a gzip member")
+
+
 @pytest.mark.parametrize("options", [{}, {"gzip_level": None, "archive_bytes": 1}])
 def test_pages_read_back_with_each_payload_stored_once(spark, folder, options):
     long, tricky = prose(40_000, 2), "é\r\n\r\nWARC/1.1\r\n"

@@ -188,6 +188,13 @@ def test_shuffle_importances_equal_shuffling_the_raw_column(spark, models, later
     assert found["plan"][1:4] == pytest.approx((baseline, np.mean(drops), np.std(drops)))
 
 
+def test_rows_are_paired_with_donors_without_being_broadcast(models, later, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1g"})
+    encoded = models["kernel_svm"].encoder.transform(later)
+    plan = insight.pair_with_donors(encoded, 2, seed=9)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [place" in plan and "BroadcastHashJoin [place" not in plan
+
+
 def test_quality_at_all_trees_is_that_of_the_model(models, later):
     model = models["boosted_trees"]
     curve = insight.quality_by_trees(model, later.withColumn("result_set", F.lit("later")), [10, 100])

@@ -7,7 +7,7 @@ from unittest import mock
 
 import numpy as np
 import pytest
-from pyspark import RDD
+from pyspark import RDD, SparkContext
 
 from churnloom.encoding.encoder import FeatureEncoder
 from churnloom.encoding.vectors import Vectors
@@ -166,6 +166,17 @@ def test_a_fit_survives_losing_its_cached_blocks(spark, matrix, local_rows, monk
     assert set(spark.sparkContext._jsc.getPersistentRDDs().keySet()) <= cached_before
 
 
+def test_a_pass_has_no_more_tasks_than_the_cluster_has_cores(matrix, local_rows, monkeypatch):
+    expected = scores_of(fit_boosting(matrix, [WEIGHTED]), local_rows[0])
+    monkeypatch.setattr(row_blocks, "MAX_PARTITION_ROWS", 300)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    scattered = replace(matrix, rows=matrix.rows.repartition(5))
+    with mock.patch.object(RowBlocks, "gather", autospec=True, side_effect=RowBlocks.gather) as passes:
+        _, fitted = fit_boosting_together([scattered, scattered], [WEIGHTED])
+    assert passes.call_args.args[0].tasks == [2, 2]
+    assert np.array_equal(scores_of(fitted, local_rows[0]), expected)
+
+
 def test_no_tree_exceeds_its_cap_on_leaves(matrix):
     (trees,) = fit_boosting(matrix, [BoostingSetting(8, 6, 0.2, max_leaves=10)]).classifiers
     assert np.add.reduceat(trees.slot < 0, trees.roots).tolist() == [10] * 8

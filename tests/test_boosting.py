@@ -177,6 +177,20 @@ def test_a_pass_has_no_more_tasks_than_the_cluster_has_cores(matrix, local_rows,
     assert np.array_equal(scores_of(fitted, local_rows[0]), expected)
 
 
+def test_tasks_send_sums_only_for_the_drawn_slots(matrix, monkeypatch):
+    gather, totals = RowBlocks.gather, []
+
+    def recording(blocks, measure, add, finish):
+        return gather(blocks, measure, add, lambda key, total: totals.append(total) or finish(key, total))
+
+    monkeypatch.setattr(RowBlocks, "gather", recording)
+    monkeypatch.setattr(boosting, "GUESSING_ROWS", 0)
+    fit_boosting(matrix, [replace(SAMPLED, trees=1, max_depth=1)])
+    slots = candidate_cuts(matrix, SAMPLED.fewest_leaf_rows).slot
+    cuts = totals[0][:, 0] % (len(slots) + 1)
+    assert 0 < len(set(slots[cuts[:-1]])) <= math.ceil(SAMPLED.slot_share * matrix.encoder.width)
+
+
 def test_no_tree_exceeds_its_cap_on_leaves(matrix):
     (trees,) = fit_boosting(matrix, [BoostingSetting(8, 6, 0.2, max_leaves=10)]).classifiers
     assert np.add.reduceat(trees.slot < 0, trees.roots).tolist() == [10] * 8

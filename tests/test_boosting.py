@@ -3,7 +3,9 @@
 import math
 import pickle
 from dataclasses import replace
+from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -191,6 +193,15 @@ def test_tasks_send_sums_only_for_the_drawn_slots(matrix, monkeypatch):
     assert 0 < len(set(slots[cuts[:-1]])) <= math.ceil(SAMPLED.slot_share * matrix.encoder.width)
 
 
+def test_a_fit_keeps_only_its_newest_checkpoint(matrix, monkeypatch):
+    monkeypatch.setattr(boosting, "_STEPS_PER_UPDATE", (1, 1))
+    monkeypatch.setattr(row_blocks, "_UPDATES_PER_CHECKPOINT", 1)
+    with mock.patch.object(RDD, "checkpoint", autospec=True, side_effect=RDD.checkpoint) as written:
+        fit_boosting(matrix, [WEIGHTED])
+    *older, newest = (Path(urlparse(own.args[0].getCheckpointFile()).path) for own in written.call_args_list)
+    assert newest.exists() and older and not any(path.exists() for path in older)
+
+
 def test_no_tree_exceeds_its_cap_on_leaves(matrix):
     (trees,) = fit_boosting(matrix, [BoostingSetting(8, 6, 0.2, max_leaves=10)]).classifiers
     assert np.add.reduceat(trees.slot < 0, trees.roots).tolist() == [10] * 8

@@ -1,6 +1,7 @@
 """All four model types on rows with a planted signal, judged on rows that they have not seen."""
 
 import math
+import time
 from dataclasses import replace
 
 import numpy as np
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from churnloom.encoding.encoder import FeatureEncoder
 from churnloom.encoding.vectors import Vectors
-from churnloom.models import insight, newton, svm
+from churnloom.models import forest, insight, newton, svm
 from churnloom.models import search as searching
 from churnloom.models.calibration import calibrate_scores
 from churnloom.models.churn_model import ChurnModel
@@ -149,6 +150,21 @@ def test_every_row_gives_a_held_out_margin_at_any_size(scaled, monkeypatch):
     assert counts == [600]
 
 
+def test_large_forests_are_grown_one_at_a_time(scaled, monkeypatch):
+    events = []
+
+    def grow(*_):
+        events.append("start")
+        time.sleep(0.3)
+        events.append("end")
+
+    monkeypatch.setattr(forest, "_grow", grow)
+    seemingly_huge = replace(scaled, negatives=scaled.negatives * 10**6, positives=scaled.positives * 10**6)
+    settings = [forest.ForestSetting(min_leaf_rows=rows) for rows in (1, 2)]
+    LEARNERS["random_forest"].fit_each([seemingly_huge, seemingly_huge], settings)
+    assert events == ["start", "end"] * 4
+
+
 def test_a_fit_that_does_not_converge_is_never_returned(scaled, monkeypatch):
     monkeypatch.setattr(newton, "MAX_PASSES", 2)
     with pytest.raises(newton.NotConverged):

@@ -202,6 +202,23 @@ def test_a_fit_keeps_only_its_newest_checkpoint(matrix, monkeypatch):
     assert newest.exists() and older and not any(path.exists() for path in older)
 
 
+def test_all_passes_together_collect_a_bounded_amount(matrix, local_rows, monkeypatch):
+    collect, sizes = RDD.collect, []
+
+    def measured(rdd):
+        sizes.append(len(pickle.dumps(result := collect(rdd))))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    setting = replace(WEIGHTED, trees=8)
+    expected = scores_of(fit_boosting(matrix, [setting]), local_rows[0])
+    limit = sum(sizes) // 4
+    sizes.clear()
+    monkeypatch.setattr(boosting, "GATHERED_BYTES_PER_FIT", limit)
+    assert np.array_equal(scores_of(fit_boosting(matrix, [setting]), local_rows[0]), expected)
+    assert sum(sizes) < limit + 500 * len(sizes)
+
+
 def test_no_tree_exceeds_its_cap_on_leaves(matrix):
     (trees,) = fit_boosting(matrix, [BoostingSetting(8, 6, 0.2, max_leaves=10)]).classifiers
     assert np.add.reduceat(trees.slot < 0, trees.roots).tolist() == [10] * 8

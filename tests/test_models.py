@@ -1,11 +1,13 @@
 """All four model types on rows with a planted signal, judged on rows that they have not seen."""
 
 import math
+import pickle
 import time
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from churnloom.encoding.encoder import FeatureEncoder
@@ -165,6 +167,19 @@ def test_large_forests_are_grown_one_at_a_time(scaled, monkeypatch):
     assert events == ["start", "end"] * 4
 
 
+def test_kernel_fits_fetch_steps_and_no_hessians(scaled, monkeypatch):
+    collect, sizes = RDD.collect, []
+
+    def measured(rdd):
+        sizes.append(len(pickle.dumps(result := collect(rdd))))
+        return result
+
+    monkeypatch.setattr(RDD, "collect", measured)
+    settings = [KernelSetting(0.1, 0.1), KernelSetting(0.01, 0.1)]
+    fit_kernel_machines(scaled, settings)
+    assert max(sizes) < len(settings) * 3 * 8 * KernelSetting.landmarks
+
+
 def test_a_fit_that_does_not_converge_is_never_returned(scaled, monkeypatch):
     monkeypatch.setattr(newton, "MAX_PASSES", 2)
     with pytest.raises(newton.NotConverged):

@@ -19,6 +19,7 @@ from churnloom.features.cohort import BY_ID
 from churnloom.functions.dates import month_start
 from churnloom.functions.sketches import distinct_sketch
 from churnloom.operators.joins import Dimension, join_star
+from churnloom.operators.partitions import aggregation_partitions
 from churnloom.operators.reshape import per_window
 from churnloom.sources.warehouse import Warehouse
 
@@ -139,16 +140,19 @@ def rolling_totals(warehouse: Warehouse, snapshots: Snapshots) -> DataFrame:
     additive, so only a member's few monthly sums fan out, and they do so after the last shuffle.
     """
     outcomes = settled(warehouse.rules)
+    partitions = aggregation_partitions(warehouse.table("claim_line_fact"))
     claim_history = Window.partitionBy("member_id", STATUS, "claim_number").orderBy("enters")
     counted_until = F.add_months(F.lag("enters").over(claim_history), snapshots.lookback_months)
     monthly = (
         _lines_in_view(warehouse, snapshots)
+        .repartition(partitions, "member_id", STATUS, "claim_number", "enters")
         .groupBy("member_id", STATUS, "claim_number", "enters")
         .agg(*_summed_amounts())
+        .repartition(partitions, "member_id", STATUS, "claim_number")
         .withColumn("counts_from", F.greatest("enters", counted_until))
         .groupBy("member_id", STATUS, "enters", "counts_from")
         .agg(F.count("claim_number").alias("claims"), *_summed_amounts())
-        .repartition("member_id")
+        .repartition(partitions, "member_id")
     )
     claims = F.when(F.col("snapshot_month") >= F.col("counts_from"), F.col("claims"))
     totals = (

@@ -7,6 +7,7 @@ import pytest
 from churnloom.config import FIRST_WINDOW
 from churnloom.features import queries
 from churnloom.features.table import build_features
+from churnloom.operators import partitions
 from churnloom.sources.warehouse import Warehouse, read_table
 from churnloom.streaming.arrivals import Arrivals
 from churnloom.streaming.live_tables import claim_changes
@@ -66,6 +67,14 @@ def test_date_ranges_need_no_nested_loop_and_no_single_partition(spark, rough, a
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Broadcast", plan_of(query(spark, rough)))
 
 
+def test_rolling_claims_are_aggregated_in_tasks_of_bounded_size(spark, rough, monkeypatch):
+    lines = read_table(spark, rough, "claim_line_fact").count()
+    monkeypatch.setattr(partitions, "AGGREGATED_ROWS_PER_TASK", 1)
+    plan = plan_of(queries.rolling_claim_lookback(spark, rough))
+    assert len(re.findall(rf"hashpartitioning\(member_id.*, {lines}\), REPARTITION_BY_NUM", plan)) == 3
+    assert "Aggregate" not in plan.rpartition("REPARTITION_BY_NUM")[2]
+
+
 def test_streamed_claims_are_scanned_once_and_never_shuffled_by_a_bare_hot_key(spark, rough, as_if_large):
     lines = Arrivals(f"{rough}/claim_line_fact.parque[t]").stream(spark, "claim_line_fact")
     totals = claim_changes(Warehouse.from_parquet(spark, rough).with_table("claim_line_fact", lines))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from churnloom.config import LABEL, PlanRules
 from churnloom.functions.dates import valid_on
 from churnloom.operators.joins import Dimension, flag_absent, join_star
+from churnloom.operators.partitions import aggregation_partitions
 from churnloom.sources.warehouse import Warehouse
 
 MONTH = "member_month_date"
@@ -115,10 +116,13 @@ def monthly_key_labels(warehouse: Warehouse, months: DataFrame) -> DataFrame:
             F.lit(0).alias(LABEL),
         ),
     )
+    eligible = eligible_rows(warehouse, months, _version_periods(warehouse))
+    rows = eligible.select("member_id", "member_key", F.inline(roles))
+    if not months.isStreaming:
+        # A group has about two rows, so aggregating ahead of the shuffle would only fill a task's memory.
+        rows = rows.repartition(aggregation_partitions(months), "snapshot_month", "member_id")
     return (
-        eligible_rows(warehouse, months, _version_periods(warehouse))
-        .select("member_id", "member_key", F.inline(roles))
-        .groupBy("snapshot_month", "member_id", "member_key")
+        rows.groupBy("snapshot_month", "member_id", "member_key")
         .agg(F.bool_or("in_cohort").alias("in_cohort"), F.min(LABEL).alias(LABEL))
         .where("in_cohort")
         .drop("in_cohort")

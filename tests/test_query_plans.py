@@ -75,6 +75,13 @@ def test_rolling_claims_are_aggregated_in_tasks_of_bounded_size(spark, rough, mo
     assert "Aggregate" not in plan.rpartition("REPARTITION_BY_NUM")[2]
 
 
+def test_monthly_labels_are_aggregated_in_tasks_of_bounded_size(spark, rough, monkeypatch):
+    months = read_table(spark, rough, "member_month_fact").count()
+    monkeypatch.setattr(partitions, "AGGREGATED_ROWS_PER_TASK", 1)
+    plan = plan_of(queries.monthly_churn_rate(spark, rough))
+    assert re.findall(r"Exchange hashpartitioning\(.*member_id.*, (\d+)\)", plan) == [str(months)]
+
+
 def test_streamed_claims_are_scanned_once_and_never_shuffled_by_a_bare_hot_key(spark, rough, as_if_large):
     lines = Arrivals(f"{rough}/claim_line_fact.parque[t]").stream(spark, "claim_line_fact")
     totals = claim_changes(Warehouse.from_parquet(spark, rough).with_table("claim_line_fact", lines))

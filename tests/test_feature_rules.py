@@ -198,4 +198,4 @@ def test_enrolment_rules_can_be_changed(spark, warehouse):
 def test_an_empty_warehouse_has_no_features_and_no_broken_links(spark):
     empty = TinyWarehouse().open(spark)
     assert build_features(empty, [FIRST_WINDOW]).count() == 0
-    assert [row[2:] for row in audits.broken_links(empty).collect()] == [(0, 0, 0, 0)] * 11
+    assert [row[2:] for row in audits.broken_links(empty).collect()] == [(0, 0, 0, 0)] * 12

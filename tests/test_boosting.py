@@ -219,6 +219,20 @@ def test_all_passes_together_collect_a_bounded_amount(matrix, local_rows, monkey
     assert sum(sizes) < limit + 500 * len(sizes)
 
 
+def test_blocks_are_filled_whatever_the_size_of_arrow_batches(matrix, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
+    single = replace(matrix, rows=matrix.rows.coalesce(1))
+
+    def lots_by_block(*block_rows):
+        with RowBlocks([(single, lambda vectors, labels, lots: {"lots": lots})], *block_rows) as blocks:
+            return list(blocks.gather(lambda _, block: [(block["lots"][0], block["lots"])], sum).values())
+
+    (whole,) = lots_by_block()
+    parts = lots_by_block(400)
+    assert list(map(len, parts)) == [400, 400, 400, 300]
+    assert np.concatenate(parts).tolist() == whole.tolist() == single.rows.toArrow()["lot"].to_pylist()
+
+
 def test_no_tree_exceeds_its_cap_on_leaves(matrix):
     (trees,) = fit_boosting(matrix, [BoostingSetting(8, 6, 0.2, max_leaves=10)]).classifiers
     assert np.add.reduceat(trees.slot < 0, trees.roots).tolist() == [10] * 8

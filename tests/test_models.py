@@ -16,7 +16,7 @@ from churnloom.models import forest, insight, newton, svm
 from churnloom.models import search as searching
 from churnloom.models.calibration import calibrate_scores
 from churnloom.models.churn_model import ChurnModel
-from churnloom.models.classifiers import sigmoid
+from churnloom.models.classifiers import sigmoid, squared_distances
 from churnloom.models.learners import LEARNERS
 from churnloom.models.matrix import TrainingMatrix
 from churnloom.models.search import cross_validate, draw_settings, search
@@ -180,6 +180,19 @@ def test_kernel_fits_fetch_steps_and_no_hessians(scaled, monkeypatch):
     assert max(sizes) < len(settings) * 3 * 8 * KernelSetting.landmarks
 
 
+def test_rare_terms_get_no_dense_column_and_still_count_in_distances():
+    chance, rows = np.random.default_rng(5), np.arange(900).repeat(3)
+    terms = chance.integers((2, 5, 200), (5, 200, 5000), (900, 3)).ravel()
+    vectors = Vectors(chance.normal(size=(900, 2)), rows, terms, chance.integers(1, 4, len(rows)) * 1.0)
+    vectors.numbers[1:, 1] = 0
+    slots = np.union1d([0, 1], terms[rows < 256])
+    landmarks = vectors.columns(slots)[:256]
+    index = svm._LandmarkIndex.of(slots, landmarks, numbers=2)
+    assert index.common.tolist() == [0, 1, 2, 3, 4]
+    expected = squared_distances(vectors, slots, landmarks)
+    assert np.abs(index.squared_distances(vectors) - expected).max() < 1e-12
+
+
 def test_a_fit_that_does_not_converge_is_never_returned(scaled, monkeypatch):
     monkeypatch.setattr(newton, "MAX_PASSES", 2)
     with pytest.raises(newton.NotConverged):

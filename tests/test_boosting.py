@@ -219,6 +219,20 @@ def test_all_passes_together_collect_a_bounded_amount(matrix, local_rows, monkey
     assert sum(sizes) < limit + 500 * len(sizes)
 
 
+def test_a_long_fit_collects_its_sums_compressed_and_without_loss(matrix):
+    chance, cells = np.random.default_rng(2), np.arange(30_000)
+    part = np.column_stack([cells, chance.integers(1 << 20, size=len(cells)), chance.integers(-9999, cells)])
+
+    def measure(*_):
+        return [("full", part), ("empty", part[:0])]
+
+    with RowBlocks([(matrix, lambda *_: {})]) as blocks:
+        blocks.gather(measure, sum)
+        plain_bytes, totals = blocks.gathered_bytes, blocks.gather(measure, sum)
+    assert np.array_equal(totals["full"], part * blocks.tasks[0]) and totals["empty"].shape == (0, 3)
+    assert blocks.gathered_bytes - plain_bytes < plain_bytes / 3
+
+
 def test_blocks_are_filled_whatever_the_size_of_arrow_batches(matrix, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 70})
     single = replace(matrix, rows=matrix.rows.coalesce(1))

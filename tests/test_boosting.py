@@ -247,6 +247,14 @@ def test_blocks_are_filled_whatever_the_size_of_arrow_batches(matrix, configure)
     assert np.concatenate(parts).tolist() == whole.tolist() == single.rows.toArrow()["lot"].to_pylist()
 
 
+def test_cached_blocks_are_not_unpacked_again_in_every_pass(matrix, monkeypatch):
+    monkeypatch.setattr(boosting, "_STEPS_PER_UPDATE", (1, 1))
+    with mock.patch.object(RDD, "persist", autospec=True, side_effect=RDD.persist) as cached:
+        fit_boosting(matrix, [replace(WEIGHTED, trees=1)])
+    levels = [own.args[1] for own in cached.call_args_list]
+    assert len(levels) == 2 and all(level.deserialized and level.useDisk for level in levels)
+
+
 def test_no_tree_exceeds_its_cap_on_leaves(matrix):
     (trees,) = fit_boosting(matrix, [BoostingSetting(8, 6, 0.2, max_leaves=10)]).classifiers
     assert np.add.reduceat(trees.slot < 0, trees.roots).tolist() == [10] * 8

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnloom.config import ObservationWindow
 from churnloom.features.cohort import BY_KEY, cohort_keys
 from churnloom.functions.dates import month_start, on_days
+from churnloom.operators.joins import shuffle_if_long
 from churnloom.operators.reshape import per_window
 from churnloom.sources.warehouse import Warehouse
 
@@ -26,7 +27,7 @@ def cohort_contacts(
     return (
         cases.groupBy(*BY_KEY)
         .agg(F.sum("contacts").alias("contacts"))
-        .join(cohort_keys(cohort), BY_KEY)
+        .join(shuffle_if_long(cohort_keys(cohort)), BY_KEY)
         .select(*BY_KEY, (F.col("contacts") * F.col("cohort_rows")).alias("contact_count"))
     )
 
